@@ -70,22 +70,26 @@ def count_by(df: DataFrame, period: Column, *, keys: Sequence[str] = (), name: s
 
 def with_baseline(series: DataFrame, next_period: NextPeriod, *, period: str = "period_start",
                   value: str = "event_count", keys: Sequence[str] = (),
-                  baseline: str = "baseline") -> DataFrame:
+                  baseline: str = "baseline", carry: Sequence[str] = ()) -> DataFrame:
     """Attach to each row the value of its baseline period (null when that period has no row).
 
     ``series`` must have at most one row per (keys..., period). ``next_period`` maps a period
-    to the period it is the baseline of (for week-over-week: ``p + 7 days``).
+    to the period it is the baseline of (for week-over-week: ``p + 7 days``). Columns named in
+    ``carry`` are kept from the row itself.
     """
-    vtype = series.schema[value].dataType
+    types = {f.name: f.dataType for f in series.schema.fields}
     p, v = F.col(period), F.col(value)
-    none = F.lit(None).cast(vtype)
+
+    def none(name: str):
+        return F.lit(None).cast(types[name])
+
     both = F.array(
-        F.struct(p.alias("p"), v.alias("v"), none.alias("b")),
-        F.struct(next_period(p).alias("p"), none.alias("v"), v.alias("b")),
+        F.struct(p.alias("p"), v.alias("v"), none(value).alias("b"), *[F.col(c).alias(c) for c in carry]),
+        F.struct(next_period(p).alias("p"), none(value).alias("v"), v.alias("b"), *[none(c).alias(c) for c in carry]),
     )
     shifted = series.select(*keys, F.explode(both).alias("_x"))
     merged = shifted.groupBy(*keys, F.col("_x.p").alias(period)).agg(
-        F.max("_x.v").alias(value), F.max("_x.b").alias(baseline)
+        F.max("_x.v").alias(value), F.max("_x.b").alias(baseline), *[F.max(f"_x.{c}").alias(c) for c in carry]
     )
     return merged.where(F.col(value).isNotNull())
 

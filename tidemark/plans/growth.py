@@ -21,6 +21,7 @@ from tidemark.operators.series import (
     next_quarter,
     next_week,
     next_year,
+    running_total,
     with_growth,
 )
 from tidemark.plans.sql import DAILY_CTE, EVENT_TIME_SQL, IS_CREATION_SQL
@@ -110,3 +111,57 @@ SELECT a.grain, a.p AS period_start, a.n AS event_count,
        (a.n - coalesce(b.n, a.n)) / CAST(coalesce(b.n, a.n) AS DOUBLE) AS growth_rate
 FROM g a LEFT JOIN g b ON b.grain = a.grain AND b.p = CASE WHEN a.grain = 'month'
     THEN CAST(a.p - INTERVAL 1 MONTH AS DATE) ELSE CAST(a.p - INTERVAL 7 DAY AS DATE) END"""
+
+
+def daily_growth_distinct_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Creations per UTC day counted once per event id, so re-deliveries do not inflate counts,
+    with week-over-week growth."""
+    ids = creations(spark, tables_dir).select("event_day", "id").where(F.col("id").isNotNull()).distinct()
+    return with_growth(count_by(ids, F.col("event_day")), next_week)
+
+
+def rolling_7day_creations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each day with creations: the total over that day and the 6 before it, the total over
+    the 7 days before those, and the growth between them (0.0 when the earlier total is 0).
+
+    Each daily count is sent to the 14 days whose windows contain it, and one aggregation
+    sums them, so both windows come from one distributed pass over the daily series.
+    """
+    daily = daily_counts(spark, tables_dir)
+    fanned = daily.select(F.col("period_start").alias("_d"), "event_count",
+                          F.explode(F.sequence(F.lit(0), F.lit(13))).alias("_k"))
+    sums = fanned.groupBy(F.date_add("_d", F.col("_k")).alias("period_start")).agg(
+        F.sum(F.when(F.col("_k") <= 6, F.col("event_count")).otherwise(F.lit(0))).alias("window_count"),
+        F.sum(F.when(F.col("_k") >= 7, F.col("event_count")).otherwise(F.lit(0))).alias("prior_count"),
+        F.max(F.col("_k") == 0).alias("_has"),
+    )
+    w, p = F.col("window_count"), F.col("prior_count")
+    return sums.where("_has").select(
+        "period_start", w.cast("long").alias("window_count"), p.cast("long").alias("prior_count"),
+        F.when(p > 0, (w - p) / p).otherwise(F.lit(0.0)).alias("growth_rate"))
+
+
+def cumulative_repo_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Creations per day and the running total up to and including each day."""
+    return running_total(daily_counts(spark, tables_dir), total="cumulative_count")
+
+
+DAILY_GROWTH_DISTINCT_EVENTS_SQL = f"""WITH creations AS (
+    SELECT id, CAST({EVENT_TIME_SQL} AS DATE) AS d FROM activity WHERE {IS_CREATION_SQL}
+), daily AS (SELECT d, count(DISTINCT id)::BIGINT AS n FROM creations WHERE d IS NOT NULL GROUP BY d)
+SELECT a.d AS period_start, a.n AS event_count,
+       (a.n - coalesce(b.n, a.n)) / CAST(coalesce(b.n, a.n) AS DOUBLE) AS growth_rate
+FROM daily a LEFT JOIN daily b ON b.d = a.d - INTERVAL 7 DAY"""
+
+ROLLING_7DAY_CREATIONS_SQL = f"""WITH {DAILY_CTE}, w AS (
+    SELECT a.d,
+           coalesce(sum(b.n) FILTER (WHERE b.d BETWEEN a.d - 6 AND a.d), 0)::BIGINT AS window_count,
+           coalesce(sum(b.n) FILTER (WHERE b.d BETWEEN a.d - 13 AND a.d - 7), 0)::BIGINT AS prior_count
+    FROM daily a LEFT JOIN daily b ON b.d BETWEEN a.d - 13 AND a.d GROUP BY a.d)
+SELECT d AS period_start, window_count, prior_count,
+       CASE WHEN prior_count > 0 THEN (window_count - prior_count) / CAST(prior_count AS DOUBLE) ELSE 0.0 END
+           AS growth_rate
+FROM w"""
+
+CUMULATIVE_REPO_COUNT_SQL = f"""WITH {DAILY_CTE}
+SELECT d AS period_start, n AS event_count, (sum(n) OVER (ORDER BY d))::BIGINT AS cumulative_count FROM daily"""
