@@ -99,7 +99,7 @@ def archive_hour(name: Column | str) -> Column:
     """
     stem = archive_stem(name)
     day = F.try_to_date(F.regexp_extract(stem, ARCHIVE_STEM_REGEX, 1), "yyyy-MM-dd")
-    hour = F.regexp_extract(stem, ARCHIVE_STEM_REGEX, 2).cast("int")
+    hour = F.regexp_extract(stem, ARCHIVE_STEM_REGEX, 2).try_cast("int")
     ok = stem.rlike(ARCHIVE_STEM_REGEX) & day.isNotNull() & hour.between(0, 23)
     return F.when(ok, hour_of(day, hour))
 
