@@ -123,3 +123,39 @@ def archive_line_events(archive_lines: DataFrame) -> DataFrame:
     archive as ``source_file``."""
     named = archive_lines.select(landing_name("source_url").alias("source_file"), "line")
     return parse_events(named)
+
+
+def manifest_files(spark: SparkSession, manifest: DataFrame, path: str = "path",
+                   rebase: tuple[str, str] | None = None) -> list[str]:
+    """Resolve a manifest of paths and globs to the distinct files they match.
+
+    Entries are trimmed; blank ones are ignored; an entry matching nothing contributes
+    nothing (one bad entry does not fail the scan); a file matched by several entries is
+    listed once. ``rebase`` = (old_prefix, new_prefix) maps entries onto another root, for
+    example a mirror of the landing zone. The manifest is a short list of paths, read to the
+    driver as any path list handed to a reader is.
+    """
+    from tidemark.sources.files import glob_files
+
+    entries = [(r[0] or "").strip() for r in manifest.select(path).collect()]
+    files: set[str] = set()
+    for e in entries:
+        if not e:
+            continue
+        if rebase and e.startswith(rebase[0]):
+            e = rebase[1] + e[len(rebase[0]):]
+        files.update(glob_files(spark, e))
+    return sorted(files)
+
+
+def scan_manifest(spark: SparkSession, manifest: DataFrame, path: str = "path",
+                  rebase: tuple[str, str] | None = None) -> DataFrame:
+    """Read only the archives a manifest lists; one row per file with its line count and
+    repository creations."""
+    from tidemark.functions.events import is_repository_creation
+
+    files = manifest_files(spark, manifest, path, rebase)
+    events = read_archives(spark, files, EVENT_SCHEMA)
+    return events.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(is_repository_creation(), F.lit(1))).alias("creations"))

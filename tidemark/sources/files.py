@@ -39,3 +39,25 @@ def existing(spark: SparkSession, paths: Iterable[str]) -> list[str]:
         if p not in seen and path_exists(spark, p):
             seen[p] = None
     return list(seen)
+
+
+def partition_bytes(spark: SparkSession, root: str, column: str) -> dict[str, int]:
+    """Bytes on disk per ``column=value`` partition folder directly under ``root``."""
+    fs, hroot = _fs_path(spark, root)
+    sizes: dict[str, int] = {}
+    if not fs.exists(hroot):
+        return sizes
+    prefix = column + "="
+    for status in fs.listStatus(hroot):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            sizes[name[len(prefix):]] = int(fs.getContentSummary(status.getPath()).getLength())
+    return sizes
+
+
+def file_count(spark: SparkSession, root: str) -> int:
+    """Number of files below ``root`` (recursively, counted by the file system in one call)."""
+    fs, hroot = _fs_path(spark, root)
+    if not fs.exists(hroot):
+        return 0
+    return int(fs.getContentSummary(hroot).getFileCount())
