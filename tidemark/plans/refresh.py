@@ -138,3 +138,35 @@ SELECT id,
            + to_hours(CAST(regexp_extract(a, '-(\\d{1,2})[.]json$', 1) AS INTEGER))) AS first_hour,
        count(*)::BIGINT AS archives, bool_or(is_new) AS in_new
 FROM p GROUP BY id"""
+
+
+def incremental_refresh(spark: SparkSession, tables_dir: str, work_root: str | None = None) -> DataFrame:
+    """Daily refresh: store history's creation counts, land the new archives' lines, recount
+    their archive days, merge them into the stored counts and re-derive every grain.
+
+    The result equals a backfill over history plus the new events. ``work_root`` (by default
+    a new folder below the checkpoint folder) receives the landing table, the counts store
+    and the series; rerunning with the same inputs and folder rewrites the same rows.
+    """
+    from tidemark.plans import pipelines
+
+    root = work_root or pipelines.fresh_work_root(spark, "refresh")
+    pipelines.store_history(spark, read_table(spark, tables_dir, ACTIVITY), root)
+    days = pipelines.land_lines(spark, read_table(spark, tables_dir, ARCHIVE_LINES), root)
+    return pipelines.refresh(spark, root, days)
+
+
+COMBINED_SERIES_SQL = f"""WITH {_COMBINED}, s AS (
+    SELECT 'day' AS grain, d AS p, n FROM all_daily
+    UNION ALL SELECT 'week', CAST(date_trunc('week', d) AS DATE), n FROM all_daily
+    UNION ALL SELECT 'month', CAST(date_trunc('month', d) AS DATE), n FROM all_daily
+), g AS (SELECT grain, p, sum(n)::BIGINT AS n FROM s GROUP BY 1, 2)
+SELECT a.grain, a.p AS period_start, a.n AS event_count,
+       (a.n - coalesce(b.n, a.n)) / CAST(coalesce(b.n, a.n) AS DOUBLE) AS growth_rate
+FROM g a LEFT JOIN g b ON b.grain = a.grain AND b.p = CASE WHEN a.grain = 'month'
+    THEN CAST(a.p - INTERVAL 1 MONTH AS DATE) ELSE CAST(a.p - INTERVAL 7 DAY AS DATE) END"""
+
+COMBINED_DAILY_GROWTH_SQL = f"""WITH {_COMBINED}
+SELECT a.d AS period_start, a.n AS event_count,
+       (a.n - coalesce(b.n, a.n)) / CAST(coalesce(b.n, a.n) AS DOUBLE) AS growth_rate
+FROM all_daily a LEFT JOIN all_daily b ON b.d = a.d - INTERVAL 7 DAY"""
