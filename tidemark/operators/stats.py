@@ -8,18 +8,22 @@ from pyspark.sql import functions as F
 
 def trailing_median(dense: DataFrame, days: int, *, period: str = "period_start", value: str = "event_count",
                     out: str = "baseline_median") -> DataFrame:
-    """For each day, the exact median of ``value`` over the ``days`` preceding days.
+    """For each day of ``dense`` with ``days`` predecessors, its value and the exact median of
+    ``value`` over the ``days`` preceding days.
 
-    ``dense`` must have a row for every calendar day. Each day's value is sent to the ``days``
-    later days whose windows hold it and one aggregation takes the median per day, so the
-    work is spread by day with no ordering of the whole series in one task. Only days with
-    a full window (``days`` predecessors in ``dense``) get a row.
+    ``dense`` must have a row for every calendar day. Each day's value is sent to itself
+    (offset 0) and to the ``days`` later days whose windows hold it, and one aggregation per
+    day takes the median of the offsets 1..``days``: the work is spread by day, with no
+    ordering of the whole series in one task.
     """
     fanned = dense.select(F.col(value).alias("_v"),
-                          F.explode(F.sequence(F.lit(1), F.lit(days))).alias("_k"), F.col(period).alias("_d"))
+                          F.explode(F.sequence(F.lit(0), F.lit(days))).alias("_k"), F.col(period).alias("_d"))
+    before = F.col("_k") >= 1
     med = fanned.groupBy(F.date_add("_d", F.col("_k")).alias(period)).agg(
-        F.median("_v").alias(out), F.count(F.lit(1)).alias("_n"))
-    return med.where(F.col("_n") == days).drop("_n")
+        F.max(F.when(~before, F.col("_v"))).alias(value),
+        F.median(F.when(before, F.col("_v"))).alias(out),
+        F.count(F.when(before, F.lit(1))).alias("_n"))
+    return med.where((F.col("_n") == days) & F.col(value).isNotNull()).drop("_n")
 
 
 def iso_weekday(day) -> F.Column:

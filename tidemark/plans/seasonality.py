@@ -70,8 +70,7 @@ def anomalous_days(spark: SparkSession, tables_dir: str, window: int = ANOMALY_W
     dense = dense_daily(daily_counts(spark, tables_dir))
     med = trailing_median(dense, window)
     m, c = F.col("baseline_median"), F.col("event_count")
-    return (dense.join(med, "period_start")
-            .where((m > 0) & (F.abs(c - m) > F.lit(threshold) * m))
+    return (med.where((m > 0) & (F.abs(c - m) > F.lit(threshold) * m))
             .select("period_start", "event_count", "baseline_median", ((c - m) / m).alias("deviation")))
 
 
