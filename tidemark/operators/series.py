@@ -141,19 +141,24 @@ def grain_growth(daily: DataFrame, grains: Sequence[str] = ("day", "week", "mont
         "grain", "period_start", value, "growth_rate")
 
 
-def calendar(series: DataFrame, *, period: str = "period_start", keys: Sequence[str] = ()) -> DataFrame:
-    """Every calendar day from the first through the last day of a daily series (per key).
+def calendar(series: DataFrame, *, period: str = "period_start", value: str = "event_count",
+             keys: Sequence[str] = ()) -> DataFrame:
+    """Every calendar day from the first through the last day with a positive value (per key).
 
-    The calendar is bounded by the span of days, not by the data volume.
+    The calendar is bounded by the span of days, not by the data volume. Its bounds are read
+    from the series itself (not re-derived from the raw rows), so a plan that also joins the
+    series shares one aggregation and one scan of the input.
     """
-    bounds = series.groupBy(*keys).agg(F.min(period).alias("_lo"), F.max(period).alias("_hi"))
+    has = F.col(value) > 0
+    bounds = series.groupBy(*keys).agg(F.min(F.when(has, F.col(period))).alias("_lo"),
+                                       F.max(F.when(has, F.col(period))).alias("_hi"))
     return bounds.select(*keys, F.explode(F.sequence("_lo", "_hi")).alias(period))
 
 
 def dense_daily(series: DataFrame, *, period: str = "period_start", value: str = "event_count",
                 keys: Sequence[str] = ()) -> DataFrame:
     """A daily series with the days between its first and last day filled with zero."""
-    days = calendar(series, period=period, keys=keys)
+    days = calendar(series, period=period, value=value, keys=keys)
     return (days.join(series, [*keys, period], "left")
             .select(*keys, period, F.coalesce(F.col(value), F.lit(0)).cast("long").alias(value)))
 
@@ -172,6 +177,8 @@ def running_total(series: DataFrame, *, period: str = "period_start", value: str
     before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (s.groupBy(*keys, "_blk").agg(F.sum(value).alias("_t"))
                .select(*keys, "_blk", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off")))
+    # A left join keeps the two branches' aggregations identical (an inner join would push an
+    # inferred not-null filter into one of them only), so they share one scan and shuffle.
     return (s.withColumn("_in", F.sum(value).over(inside))
-            .join(offsets, [*keys, "_blk"])
-            .select(*keys, period, value, (F.col("_in") + F.col("_off")).cast("long").alias(total)))
+            .join(offsets, [*keys, "_blk"], "left")
+            .select(*keys, period, value, (F.col("_in") + F.coalesce(F.col("_off"), F.lit(0))).cast("long").alias(total)))

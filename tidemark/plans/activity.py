@@ -148,12 +148,18 @@ def repeated_event_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per archive day, events landed in an archive hour later than their own hour, and the
-    largest lateness in whole hours."""
-    events = with_event_time(_activity(spark, tables_dir)).where(F.col("event_time").isNotNull())
-    hours = events.select(utc_hour_start("event_time").alias("event_hour"), archive_hour("source_file").alias("ah"))
-    late = hours.where(F.col("event_hour") < F.col("ah")).withColumn("late", utc_hours_between("event_hour", "ah"))
+    largest lateness in whole hours.
+
+    Rows are first counted per (archive, event hour), so archive names are parsed once per
+    aggregated row instead of once per event.
+    """
+    events = with_event_time(_activity(spark, tables_dir))
+    per_hour = (events.groupBy("source_file", utc_hour_start("event_time").alias("event_hour"))
+                .agg(F.count(F.lit(1)).alias("n")).where(F.col("event_hour").isNotNull())
+                .withColumn("ah", archive_hour("source_file")))
+    late = per_hour.where(F.col("event_hour") < F.col("ah")).withColumn("late", utc_hours_between("event_hour", "ah"))
     return late.groupBy(utc_date("ah").alias("source_day")).agg(
-        F.count(F.lit(1)).alias("late_rows"), F.max("late").alias("max_late_hours"))
+        F.sum("n").cast("long").alias("late_rows"), F.max("late").alias("max_late_hours"))
 
 
 def creation_share_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,17 +50,27 @@ def growth_from_stored_history(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def refresh_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Days whose count or growth changes once the new archives are merged into history."""
-    combined = history_and_new_daily(spark, tables_dir).withColumn(
-        "old_count", F.when(F.col("stored") > 0, F.col("stored").cast("long")))
-    old = with_baseline(combined.where(F.col("old_count").isNotNull()).select("period_start", "old_count"),
-                        next_week, value="old_count", baseline="_ob")
-    new = with_baseline(combined.select("period_start", "event_count"), next_week, baseline="_nb")
-    joined = new.join(old, "period_start", "left").select(
-        "period_start", "old_count", F.col("event_count").alias("new_count"),
-        growth_rate("old_count", "_ob").alias("old_growth"), growth_rate("event_count", "_nb").alias("new_growth"))
+    """Days whose count or growth changes once the new archives are merged into history.
+
+    The old series (history only) and the new one (history plus new archives) are stacked as
+    one series keyed by version, so both get their baselines from a single shift-and-merge
+    and each input is scanned once.
+    """
+    combined = history_and_new_daily(spark, tables_dir)
+    versions = F.array(
+        F.struct(F.lit("old").alias("version"), F.when(F.col("stored") > 0, F.col("stored")).alias("n")),
+        F.struct(F.lit("new").alias("version"), F.col("event_count").alias("n")))
+    stacked = (combined.select("period_start", F.explode(versions).alias("_v"))
+               .select("period_start", "_v.version", F.col("_v.n").cast("long").alias("n"))
+               .where(F.col("n").isNotNull()))
+    based = with_baseline(stacked, next_week, value="n", keys=["version"], baseline="_b")
+    rated = based.withColumn("g", growth_rate("n", "_b"))
+    old, new = F.col("version") == "old", F.col("version") == "new"
+    wide = rated.groupBy("period_start").agg(
+        F.max(F.when(old, F.col("n"))).alias("old_count"), F.max(F.when(new, F.col("n"))).alias("new_count"),
+        F.max(F.when(old, F.col("g"))).alias("old_growth"), F.max(F.when(new, F.col("g"))).alias("new_growth"))
     changed = (~F.col("old_count").eqNullSafe(F.col("new_count"))) | (~F.col("old_growth").eqNullSafe(F.col("new_growth")))
-    return joined.where(changed)
+    return wide.where(changed).select("period_start", "old_count", "new_count", "old_growth", "new_growth")
 
 
 def latest_day(spark: SparkSession, tables_dir: str) -> DataFrame:

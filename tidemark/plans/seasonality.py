@@ -79,7 +79,7 @@ def creation_trend_forecast(spark: SparkSession, tables_dir: str, change_day: da
     """Fit trend and weekday seasonality to daily creations before ``change_day`` and compare the
     forecast with the actual counts from ``change_day`` through ``end_day``."""
     daily = daily_counts(spark, tables_dir).where(F.col("period_start") <= F.lit(end_day))
-    first = daily.agg(F.min("period_start").alias("_lo"))
+    first = daily.agg(F.min(F.when(F.col("event_count") > 0, F.col("period_start"))).alias("_lo"))
     days = first.select(F.explode(F.sequence("_lo", F.lit(end_day))).alias("period_start"))
     dense = days.join(daily, "period_start", "left").select(
         "period_start", F.coalesce("event_count", F.lit(0)).cast("long").alias("event_count"))
