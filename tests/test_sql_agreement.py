@@ -4,7 +4,18 @@ and on the odd tables (nulls, repeated rows, repeated keys)."""
 import pytest
 
 from tests.compare import assert_matches_sql, tables_dir
-from tidemark.plans import activity, breakdowns, creations, growth, ledger, publish, refresh, report, seasonality
+from tidemark.plans import (
+    activity,
+    breakdowns,
+    creations,
+    growth,
+    ledger,
+    publish,
+    quality,
+    refresh,
+    report,
+    seasonality,
+)
 
 JOBS = [
     (creations.creation_events, creations.CREATION_EVENTS_SQL),
@@ -37,6 +48,8 @@ JOBS = [
     (seasonality.weekday_profile, seasonality.WEEKDAY_PROFILE_SQL),
     (seasonality.policy_change_effect, seasonality.POLICY_CHANGE_EFFECT_SQL),
     (seasonality.anomalous_days, seasonality.ANOMALOUS_DAYS_SQL),
+    (seasonality.hourly_profile_monthly, seasonality.HOURLY_PROFILE_MONTHLY_SQL),
+    (quality.archive_completeness_daily, quality.ARCHIVE_COMPLETENESS_DAILY_SQL),
     (ledger.ledger_hours, ledger.LEDGER_HOURS_SQL),
     (ledger.high_water_mark, ledger.HIGH_WATER_MARK_SQL),
     (ledger.pending_hours, ledger.PENDING_HOURS_SQL),

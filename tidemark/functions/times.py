@@ -60,6 +60,11 @@ def utc_hour_start(ts: Column | str) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
 
 
+def hour_of_day(ts: Column | str) -> Column:
+    """The UTC hour of day (0-23) of an instant."""
+    return F.pmod(_floor_div(F.unix_micros(_col(ts)), MICROS_PER_HOUR), F.lit(24)).cast("int")
+
+
 def utc_hours_between(earlier: Column | str, later: Column | str) -> Column:
     """Whole hours from one hour start to another (both ``TIMESTAMP``)."""
     diff = F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))

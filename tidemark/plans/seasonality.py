@@ -13,11 +13,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.times import month_start
+from tidemark.functions.times import hour_of_day, month_start
 from tidemark.operators.series import count_by, dense_daily, growth_rate, next_week, with_baseline
 from tidemark.operators.stats import fit_trend_with_weekdays, iso_weekday, trailing_median
 from tidemark.plans.growth import creations, daily_counts
-from tidemark.plans.sql import DAILY_CTE
+from tidemark.plans.sql import DAILY_CTE, EVENT_TIME_SQL, IS_CREATION_SQL
 
 # The day the platform's policy change took effect, and the window compared on each side.
 POLICY_CHANGE_DAY = date(2019, 1, 7)
@@ -134,3 +134,34 @@ ANOMALOUS_DAYS_SQL = f"""WITH {_DENSE}, w AS (
            min(d) OVER () AS first_day FROM dense)
 SELECT d AS period_start, n AS event_count, CAST(m AS DOUBLE) AS baseline_median, (n - m) / m AS deviation
 FROM w WHERE d >= first_day + 28 AND m > 0 AND abs(n - m) > 0.5 * m"""
+
+
+def hourly_profile_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean repository creations per UTC hour of day in each month.
+
+    The days considered are every calendar day from the first through the last creation day
+    (days without creations count as zero); each month's mean divides its creations at that
+    hour by its considered days.
+    """
+    c = creations(spark, tables_dir).where(F.col("event_day").isNotNull())
+    per_hour = c.groupBy(month_start("event_day").alias("period_start"),
+                         hour_of_day("event_time").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    days = dense_daily(daily_counts(spark, tables_dir)).groupBy(month_start("period_start").alias("period_start")).agg(
+        F.count(F.lit(1)).cast("int").alias("days"))
+    hours = F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")
+    grid = days.select("period_start", "days", hours)
+    return (grid.join(per_hour, ["period_start", "hour"], "left")
+            .select("period_start", F.col("hour").cast("int").alias("hour"), "days",
+                    (F.coalesce(F.col("n"), F.lit(0)) / F.col("days")).alias("mean_count")))
+
+
+HOURLY_PROFILE_MONTHLY_SQL = f"""WITH {_DENSE}, days AS (
+    SELECT CAST(date_trunc('month', d) AS DATE) AS m, CAST(count(*) AS INTEGER) AS days FROM dense GROUP BY 1),
+hrs AS (SELECT CAST(date_trunc('month', d) AS DATE) AS m, hour(date_trunc('hour', {EVENT_TIME_SQL})) AS h,
+               count(*) AS n
+        FROM (SELECT *, CAST({EVENT_TIME_SQL} AS DATE) AS d FROM activity WHERE {IS_CREATION_SQL})
+        WHERE d IS NOT NULL GROUP BY 1, 2)
+SELECT days.m AS period_start, CAST(g.h AS INTEGER) AS hour, days.days,
+       coalesce(hrs.n, 0) / CAST(days.days AS DOUBLE) AS mean_count
+FROM days CROSS JOIN (SELECT unnest(range(0, 24)) AS h) g
+LEFT JOIN hrs ON hrs.m = days.m AND hrs.h = g.h"""
