@@ -33,17 +33,18 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and job scratch data.
+    """The shared folder for checkpoints and job scratch data.
 
-    Jobs that must cut lineage or stage files write below this folder. It has to be on
-    storage every executor can reach; it is never replaced by a machine-local folder.
+    This is the folder the cluster names in ``spark.checkpoint.dir`` (or one already set on
+    the SparkContext). Only when neither is set does the library set its own, below the
+    session's warehouse folder, which is also storage the cluster configures for all
+    executors. It is never a machine-local temporary folder.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
-            path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
-    return path
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        path = f"{warehouse.rstrip('/')}/_tidemark_checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
+    return sc.getCheckpointDir()
