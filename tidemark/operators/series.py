@@ -56,6 +56,17 @@ GRAINS: dict[str, tuple[Callable[[Column], Column], NextPeriod]] = {
 }
 
 
+def after_aggregation(cond: Column, count: Column | str) -> Column:
+    """``cond`` for use right after an aggregation, tied to the aggregated ``count`` (> 0).
+
+    Catalyst pushes a filter that references only grouping keys below the aggregation, where
+    it re-evaluates the key expression (a regex over an archive name, a time parse) once per
+    input row. Referencing the count keeps the filter after the aggregation, once per group.
+    """
+    c = F.col(count) if isinstance(count, str) else count
+    return F.when(cond, c > F.lit(0))
+
+
 def count_by(df: DataFrame, period: Column, *, keys: Sequence[str] = (), name: str = "period_start",
              value: str = "event_count") -> DataFrame:
     """Count rows per (keys..., period); rows whose period is null are left out.
@@ -65,7 +76,7 @@ def count_by(df: DataFrame, period: Column, *, keys: Sequence[str] = (), name: s
     dropped after the aggregation, so the time is parsed once per row.
     """
     counted = df.groupBy(*keys, period.alias(name)).agg(F.count(F.lit(1)).alias(value))
-    return counted.where(F.col(name).isNotNull())
+    return counted.where(after_aggregation(F.col(name).isNotNull(), value))
 
 
 def with_baseline(series: DataFrame, next_period: NextPeriod, *, period: str = "period_start",
@@ -157,10 +168,14 @@ def calendar(series: DataFrame, *, period: str = "period_start", value: str = "e
 
 def dense_daily(series: DataFrame, *, period: str = "period_start", value: str = "event_count",
                 keys: Sequence[str] = ()) -> DataFrame:
-    """A daily series with the days between its first and last day filled with zero."""
-    days = calendar(series, period=period, value=value, keys=keys)
-    return (days.join(series, [*keys, period], "left")
-            .select(*keys, period, F.coalesce(F.col(value), F.lit(0)).cast("long").alias(value)))
+    """A daily series with the days between its first and last day filled with zero.
+
+    The zero-valued calendar is unioned with the series and summed per day (no join), so the
+    plan reads the series' aggregation once and shares it with the calendar bounds.
+    """
+    days = calendar(series, period=period, value=value, keys=keys).withColumn(value, F.lit(0).cast("long"))
+    both = series.select(*keys, period, F.col(value).cast("long").alias(value)).unionByName(days)
+    return both.groupBy(*keys, period).agg(F.sum(value).cast("long").alias(value))
 
 
 def running_total(series: DataFrame, *, period: str = "period_start", value: str = "event_count",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.events import is_repository_creation
 from tidemark.functions.times import archive_hour, month_start, utc_date, utc_hour_start, utc_hours_between, week_start
 from tidemark.operators.events import normalize_events, select_creations, with_event_time
-from tidemark.operators.series import count_by, next_week, with_baseline, with_growth
+from tidemark.operators.series import after_aggregation, count_by, next_week, with_baseline, with_growth
 from tidemark.plans.sql import CREATIONS_CTE, EVENT_TIME_SQL, IS_CREATION_SQL
 from tidemark.sources.tables import ACTIVITY, read_table
 
@@ -58,7 +58,7 @@ def approx_daily_creators(spark: SparkSession, tables_dir: str, rsd: float = 0.0
         F.count(F.lit(1)).alias("event_count"),
         F.approx_count_distinct("actor.id", rsd).alias("creators"),
     )
-    return out.where(F.col("period_start").isNotNull())
+    return out.where(after_aggregation(F.col("period_start").isNotNull(), "event_count"))
 
 
 def approx_monthly_active_repos(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -68,15 +68,15 @@ def approx_monthly_active_repos(spark: SparkSession, tables_dir: str, rsd: float
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("repo.id", rsd).alias("active_repos"),
     )
-    return out.where(F.col("period_start").isNotNull())
+    return out.where(after_aggregation(F.col("period_start").isNotNull(), "rows"))
 
 
 def actor_concentration_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month, the busiest account's share of all activity (ties go to the smaller id)."""
     events = with_event_time(_activity(spark, tables_dir))
-    per_actor = (events.where(F.col("event_day").isNotNull())
-                 .groupBy(month_start("event_day").alias("period_start"), F.col("actor.id").alias("actor_id"))
+    per_actor = (events.groupBy(month_start("event_day").alias("period_start"), F.col("actor.id").alias("actor_id"))
                  .agg(F.count(F.lit(1)).alias("n")))
+    per_actor = per_actor.where(after_aggregation(F.col("period_start").isNotNull(), "n"))
     # The largest (n, -id) is the busiest account, smaller id first on ties.
     best = F.max(F.struct(F.col("n"), (-F.col("actor_id")).alias("neg_id"), F.col("actor_id")))
     per_month = per_actor.groupBy("period_start").agg(F.sum("n").alias("events"), best.alias("_top"))
@@ -107,9 +107,10 @@ def top_k_per_group(df: DataFrame, group: str, order: list, k: int, slices: int
 
 def top_creating_actors_monthly(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Per month, the ``k`` accounts that created the most repositories, ties by smaller id."""
-    c = select_creations(_activity(spark, tables_dir)).where(F.col("event_day").isNotNull())
+    c = select_creations(_activity(spark, tables_dir))
     per_actor = c.groupBy(month_start("event_day").alias("period_start"), F.col("actor.id").alias("actor_id")).agg(
         F.min("actor.login").alias("login"), F.count(F.lit(1)).alias("creations"))
+    per_actor = per_actor.where(after_aggregation(F.col("period_start").isNotNull(), "creations"))
     ranked = top_k_per_group(per_actor, "period_start", [F.desc("creations"), F.asc("actor_id")], k,
                              slice_key=F.col("actor_id"))
     return ranked.select("period_start", F.col("rank").cast("int").alias("rank"), "actor_id", "login", "creations")
@@ -155,9 +156,9 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     events = with_event_time(_activity(spark, tables_dir))
     per_hour = (events.groupBy("source_file", utc_hour_start("event_time").alias("event_hour"))
-                .agg(F.count(F.lit(1)).alias("n")).where(F.col("event_hour").isNotNull())
-                .withColumn("ah", archive_hour("source_file")))
-    late = per_hour.where(F.col("event_hour") < F.col("ah")).withColumn("late", utc_hours_between("event_hour", "ah"))
+                .agg(F.count(F.lit(1)).alias("n")).withColumn("ah", archive_hour("source_file")))
+    late = (per_hour.where(after_aggregation(F.col("event_hour") < F.col("ah"), "n"))
+            .withColumn("late", utc_hours_between("event_hour", "ah")))
     return late.groupBy(utc_date("ah").alias("source_day")).agg(
         F.sum("n").cast("long").alias("late_rows"), F.max("late").alias("max_late_hours"))
 
@@ -167,7 +168,8 @@ def creation_share_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = normalize_events(_activity(spark, tables_dir))
     daily = events.groupBy(F.col("event_day").alias("period_start")).agg(
         F.count(F.lit(1)).alias("events"), F.count(F.when(F.col("is_creation"), F.lit(1))).alias("creations")
-    ).where(F.col("period_start").isNotNull()).withColumn("share", F.col("creations") / F.col("events"))
+    ).where(after_aggregation(F.col("period_start").isNotNull(), "events")).withColumn(
+        "share", F.col("creations") / F.col("events"))
     based = with_baseline(daily, next_week, value="share", baseline="_s", carry=["events", "creations"])
     return based.select("period_start", "events", "creations", "share",
                         (F.col("share") - F.coalesce(F.col("_s"), F.col("share"))).alias("share_change"))

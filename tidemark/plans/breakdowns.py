@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.events import CREATION_TYPES, REPOSITORY, creation_kind, is_creation_type
 from tidemark.functions.times import month_start
 from tidemark.operators.events import select_creations, with_event_time
-from tidemark.operators.series import count_by, next_month, next_week, with_growth
+from tidemark.operators.series import after_aggregation, count_by, next_month, next_week, with_growth
 from tidemark.plans.sql import EVENT_TIME_SQL
 from tidemark.sources.tables import ACTIVITY, read_table
 
@@ -52,7 +52,8 @@ def payload_version_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(F.col("_o") & ~F.col("_r"), F.lit(1))).alias("by_object"),
         F.count(F.when(F.col("_r") & F.col("_o"), F.lit(1))).alias("by_both"),
     )
-    return out.where(F.col("period_start").isNotNull())
+    return out.where(after_aggregation(F.col("period_start").isNotNull(), F.col("by_ref_type") + F.col("by_object")
+                                       + F.col("by_both")))
 
 
 def _keyed_growth_sql(key_expr: str, key_name: str, period_expr: str, where: str, shift: str) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import archive_hour
+from tidemark.operators.series import after_aggregation
 from tidemark.sources import ledger as L
 from tidemark.sources.tables import ACTIVITY, INGEST_LEDGER, read_table
 from tidemark.plans.growth import daily_counts
@@ -50,9 +51,9 @@ def interior_gap_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ledger_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours recorded in the ledger but never landed, and hours landed but never recorded."""
     recorded = L.recorded_hours(_ledger(spark, tables_dir)).withColumn("_rec", F.lit(True))
-    landed = (read_table(spark, tables_dir, ACTIVITY).select("source_file").distinct()
-              .select(archive_hour("source_file").alias("source_hour"))
-              .where(F.col("source_hour").isNotNull()).distinct().withColumn("_land", F.lit(True)))
+    files = read_table(spark, tables_dir, ACTIVITY).groupBy("source_file").agg(F.count(F.lit(1)).alias("_n"))
+    named = files.where(after_aggregation(archive_hour("source_file").isNotNull(), "_n"))
+    landed = named.select(archive_hour("source_file").alias("source_hour")).distinct().withColumn("_land", F.lit(True))
     both = recorded.join(landed, "source_hour", "full_outer")
     status = (F.when(F.col("_rec") & F.col("_land").isNull(), F.lit("recorded_not_landed"))
               .when(F.col("_land") & F.col("_rec").isNull(), F.lit("landed_not_recorded")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import archive_hour, utc_date
-from tidemark.operators.series import dense_daily
+from tidemark.operators.series import after_aggregation, dense_daily
 from tidemark.sources.tables import ACTIVITY, read_table
 
 HOURS_PER_DAY = 24
@@ -19,7 +19,7 @@ def archive_completeness_daily(spark: SparkSession, tables_dir: str) -> DataFram
     names are parsed once per archive."""
     per_file = read_table(spark, tables_dir, ACTIVITY).groupBy("source_file").agg(F.count(F.lit(1)).alias("n"))
     per_day = (per_file.withColumn("source_day", utc_date(archive_hour("source_file")))
-               .where(F.col("source_day").isNotNull())
+               .where(after_aggregation(F.col("source_day").isNotNull(), "n"))
                .groupBy("source_day").agg(F.count(F.lit(1)).alias("archives"), F.sum("n").alias("rows")))
     dense = dense_daily(per_day.select("source_day", "archives"), period="source_day", value="archives")
     return (dense.join(per_day.select("source_day", "rows"), "source_day", "left")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import hour_of_day, month_start
-from tidemark.operators.series import count_by, dense_daily, growth_rate, next_week, with_baseline
+from tidemark.operators.series import after_aggregation, count_by, dense_daily, growth_rate, next_week, with_baseline
 from tidemark.operators.stats import fit_trend_with_weekdays, iso_weekday, trailing_median
 from tidemark.plans.growth import creations, daily_counts
 from tidemark.plans.sql import DAILY_CTE, EVENT_TIME_SQL, IS_CREATION_SQL
@@ -51,12 +51,12 @@ def weekday_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def policy_change_effect(spark: SparkSession, tables_dir: str, change_day: date = POLICY_CHANGE_DAY,
                          window: int = POLICY_WINDOW_DAYS) -> DataFrame:
     """Mean daily creations in the ``window`` days before and from ``change_day``, and their ratio."""
-    c = creations(spark, tables_dir)
-    start, d = F.lit(change_day), F.col("event_day")
+    daily = daily_counts(spark, tables_dir)
+    start, d, n = F.lit(change_day), F.col("period_start"), F.col("event_count")
     in_before = (d >= F.date_sub(start, window)) & (d < start)
     in_after = (d >= start) & (d < F.date_add(start, window))
-    totals = c.where(in_before | in_after).agg(
-        F.count(F.when(in_before, F.lit(1))).alias("_b"), F.count(F.when(in_after, F.lit(1))).alias("_a"))
+    totals = daily.agg(F.coalesce(F.sum(F.when(in_before, n)), F.lit(0)).alias("_b"),
+                       F.coalesce(F.sum(F.when(in_after, n)), F.lit(0)).alias("_a"))
     before, after = F.col("_b") / F.lit(float(window)), F.col("_a") / F.lit(float(window))
     return totals.select(
         F.lit(window).cast("int").alias("window_days"), before.alias("before_mean"), after.alias("after_mean"),
@@ -143,9 +143,10 @@ def hourly_profile_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     (days without creations count as zero); each month's mean divides its creations at that
     hour by its considered days.
     """
-    c = creations(spark, tables_dir).where(F.col("event_day").isNotNull())
+    c = creations(spark, tables_dir)
     per_hour = c.groupBy(month_start("event_day").alias("period_start"),
                          hour_of_day("event_time").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    per_hour = per_hour.where(after_aggregation(F.col("period_start").isNotNull(), "n"))
     days = dense_daily(daily_counts(spark, tables_dir)).groupBy(month_start("period_start").alias("period_start")).agg(
         F.count(F.lit(1)).cast("int").alias("days"))
     hours = F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")
