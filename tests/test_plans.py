@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import tables_dir
 from tests.rows import event, write_archives
-from tidemark.plans import activity, growth, refresh, seasonality
+from tidemark.plans import activity, growth, quality, refresh, seasonality
 from tidemark.sources import landing
 
 
@@ -32,7 +32,8 @@ def test_flagship_scans_once_with_pushed_filters(spark):
 
 
 @pytest.mark.parametrize("job", [seasonality.weekday_profile, seasonality.anomalous_days, growth.cumulative_repo_count,
-                                 seasonality.series_gap_days, seasonality.creation_trend_forecast])
+                                 seasonality.series_gap_days, seasonality.creation_trend_forecast,
+                                 seasonality.hourly_profile_monthly, quality.archive_completeness_daily])
 def test_series_reuse_keeps_one_scan(spark, job):
     assert _scans(_final_plan(job(spark, tables_dir("sf0.001")))) == 1
 

@@ -167,15 +167,18 @@ def calendar(series: DataFrame, *, period: str = "period_start", value: str = "e
 
 
 def dense_daily(series: DataFrame, *, period: str = "period_start", value: str = "event_count",
-                keys: Sequence[str] = ()) -> DataFrame:
-    """A daily series with the days between its first and last day filled with zero.
+                keys: Sequence[str] = (), also: Sequence[str] = ()) -> DataFrame:
+    """A daily series with the days between its first and last day (with a positive ``value``)
+    filled with zero; columns in ``also`` are zero-filled alongside ``value``.
 
     The zero-valued calendar is unioned with the series and summed per day (no join), so the
     plan reads the series' aggregation once and shares it with the calendar bounds.
     """
-    days = calendar(series, period=period, value=value, keys=keys).withColumn(value, F.lit(0).cast("long"))
-    both = series.select(*keys, period, F.col(value).cast("long").alias(value)).unionByName(days)
-    return both.groupBy(*keys, period).agg(F.sum(value).cast("long").alias(value))
+    cols = [value, *also]
+    days = calendar(series, period=period, value=value, keys=keys).select(
+        *keys, period, *[F.lit(0).cast("long").alias(c) for c in cols])
+    both = series.select(*keys, period, *[F.col(c).cast("long").alias(c) for c in cols]).unionByName(days)
+    return both.groupBy(*keys, period).agg(*[F.sum(c).cast("long").alias(c) for c in cols])
 
 
 def running_total(series: DataFrame, *, period: str = "period_start", value: str = "event_count",

@@ -21,11 +21,9 @@ def archive_completeness_daily(spark: SparkSession, tables_dir: str) -> DataFram
     per_day = (per_file.withColumn("source_day", utc_date(archive_hour("source_file")))
                .where(after_aggregation(F.col("source_day").isNotNull(), "n"))
                .groupBy("source_day").agg(F.count(F.lit(1)).alias("archives"), F.sum("n").alias("rows")))
-    dense = dense_daily(per_day.select("source_day", "archives"), period="source_day", value="archives")
-    return (dense.join(per_day.select("source_day", "rows"), "source_day", "left")
-            .select("source_day", F.col("archives").cast("int").alias("archives"),
-                    (F.lit(HOURS_PER_DAY) - F.col("archives")).cast("int").alias("missing_hours"),
-                    F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows")))
+    dense = dense_daily(per_day, period="source_day", value="archives", also=["rows"])
+    return dense.select("source_day", F.col("archives").cast("int").alias("archives"),
+                        (F.lit(HOURS_PER_DAY) - F.col("archives")).cast("int").alias("missing_hours"), "rows")
 
 
 ARCHIVE_COMPLETENESS_DAILY_SQL = """WITH f AS (

@@ -144,16 +144,21 @@ def hourly_profile_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     hour by its considered days.
     """
     c = creations(spark, tables_dir)
-    per_hour = c.groupBy(month_start("event_day").alias("period_start"),
-                         hour_of_day("event_time").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
-    per_hour = per_hour.where(after_aggregation(F.col("period_start").isNotNull(), "n"))
-    days = dense_daily(daily_counts(spark, tables_dir)).groupBy(month_start("period_start").alias("period_start")).agg(
+    day_hours = c.groupBy("event_day", hour_of_day("event_time").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    day_hours = day_hours.where(after_aggregation(F.col("event_day").isNotNull(), "n"))
+    per_hour = day_hours.groupBy(month_start("event_day").alias("period_start"), "hour").agg(F.sum("n").alias("n"))
+    daily = day_hours.groupBy(F.col("event_day").alias("period_start")).agg(F.sum("n").alias("event_count"))
+    days = dense_daily(daily).groupBy(month_start("period_start").alias("period_start")).agg(
         F.count(F.lit(1)).cast("int").alias("days"))
     hours = F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")
-    grid = days.select("period_start", "days", hours)
-    return (grid.join(per_hour, ["period_start", "hour"], "left")
-            .select("period_start", F.col("hour").cast("int").alias("hour"), "days",
-                    (F.coalesce(F.col("n"), F.lit(0)) / F.col("days")).alias("mean_count")))
+    grid = days.select("period_start", hours, "days", F.lit(0).cast("long").alias("n"))
+    counts = per_hour.select("period_start", "hour", F.lit(None).cast("int").alias("days"),
+                             F.col("n").cast("long").alias("n"))
+    # A union and one aggregation (not a join) keeps every branch on one scan of the events.
+    both = grid.unionByName(counts).groupBy("period_start", "hour").agg(
+        F.max("days").alias("days"), F.sum("n").alias("n"))
+    return both.select("period_start", F.col("hour").cast("int").alias("hour"), "days",
+                       (F.col("n") / F.col("days")).alias("mean_count"))
 
 
 HOURLY_PROFILE_MONTHLY_SQL = f"""WITH {_DENSE}, days AS (
