@@ -58,3 +58,11 @@ def test_landing_read_prunes_days(spark, scratch_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(source_day" in plan and "2019-02-02" in plan
     assert df.count() == 2
+
+
+def test_archive_names_are_parsed_after_aggregation(spark):
+    """The archive-name regex must not be pushed into the scan, where it would run per row."""
+    for job in (activity.late_arrivals, quality.archive_completeness_daily):
+        plan = job(spark, tables_dir("sf0.001"))._jdf.queryExecution().sparkPlan().toString()
+        scan_lines = [line for line in plan.splitlines() if "FileScan parquet" in line]
+        assert scan_lines and not any("regexp" in line.lower() for line in scan_lines)

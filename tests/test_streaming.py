@@ -4,7 +4,7 @@ import os
 
 from pyspark.errors import StreamingQueryException
 
-from tests.rows import as_json_line, event, growth_rows
+from tests.rows import as_json_line, growth_rows
 from tidemark.streaming import daily_counts, watermarked
 
 

@@ -19,7 +19,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.times import MICROS_PER_DAY, month_start, quarter_start, week_start
+from tidemark.functions.times import MICROS_PER_DAY, month_start, week_start
 
 NextPeriod = Callable[[Column], Column]
 

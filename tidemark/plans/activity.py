@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.events import is_repository_creation
 from tidemark.functions.times import archive_hour, month_start, utc_date, utc_hour_start, utc_hours_between, week_start
 from tidemark.operators.events import normalize_events, select_creations, with_event_time
 from tidemark.operators.series import after_aggregation, count_by, next_week, with_baseline, with_growth

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.functions.labels import count_label, percent_label
 from tidemark.plans.growth import CREATION_SERIES_SQL, creation_series

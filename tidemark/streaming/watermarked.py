@@ -2,7 +2,7 @@
 
 Each day is emitted once, when the watermark (the latest event time seen minus the allowed
 lateness) has passed the end of the day; events arriving later than that are not counted
-(that is the watermark's contract). Use ``tidemark.streaming.daily_counts`` when no event
+(that is what a watermark guarantees). Use ``tidemark.streaming.daily_counts`` when no event
 may be dropped. Output goes to a Parquet file sink, which is exactly-once across restarts.
 """
 
