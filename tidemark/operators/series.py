@@ -105,6 +105,50 @@ def with_baseline(series: DataFrame, next_period: NextPeriod, *, period: str = "
     return merged.where(F.col(value).isNotNull())
 
 
+def count_with_growth(df: DataFrame, period: Column, next_period: NextPeriod, *, keys: Sequence[str] = (),
+                      name: str = "period_start", value: str = "event_count",
+                      rate: str = "growth_rate", weight: Column | None = None) -> DataFrame:
+    """Count rows (or sum a positive ``weight``) per (keys..., period) and add
+    period-over-period growth in one aggregation.
+
+    Each row counts once for its own period and once as baseline for the period it serves,
+    so the count and the baseline come out of the same (partially map-side) aggregation:
+    one shuffle for the whole series. A baseline of 0 means the baseline period has no row.
+    Rows whose period is null are left out.
+    """
+    w = F.lit(1) if weight is None else weight
+    zero = F.lit(0)
+    both = F.array(F.struct(period.alias("p"), w.alias("c"), zero.alias("b")),
+                   F.struct(next_period(period).alias("p"), zero.alias("c"), w.alias("b")))
+    counted = (df.select(*keys, F.explode(both).alias("_x"))
+               .groupBy(*keys, F.col("_x.p").alias(name))
+               .agg(F.sum("_x.c").cast("long").alias(value), F.sum("_x.b").cast("long").alias("_b")))
+    kept = counted.where(after_aggregation(F.col(name).isNotNull(), value))
+    return kept.select(*keys, name, value,
+                       growth_rate(value, F.when(F.col("_b") > 0, F.col("_b"))).alias(rate))
+
+
+def grains_with_growth(df: DataFrame, day: Column, grains: Sequence[str] = ("day", "week", "month"), *,
+                       value: str = "event_count", weight: Column | None = None) -> DataFrame:
+    """Every grain's series with growth, as (grain, period_start, value, growth_rate) rows, from
+    one aggregation: each row (or weighted row) is counted for its day, week and month and as
+    baseline for the periods those serve. Coarser periods are therefore exact sums of days."""
+    w = F.lit(1) if weight is None else weight
+    zero = F.lit(0)
+    items = []
+    for g in grains:
+        to_period, nxt = GRAINS[g]
+        p = to_period(day)
+        items.append(F.struct(F.lit(g).alias("g"), p.alias("p"), w.alias("c"), zero.alias("b")))
+        items.append(F.struct(F.lit(g).alias("g"), nxt(p).alias("p"), zero.alias("c"), w.alias("b")))
+    counted = (df.select(F.explode(F.array(*items)).alias("_x"))
+               .groupBy(F.col("_x.g").alias("grain"), F.col("_x.p").alias("period_start"))
+               .agg(F.sum("_x.c").cast("long").alias(value), F.sum("_x.b").cast("long").alias("_b")))
+    kept = counted.where(after_aggregation(F.col("period_start").isNotNull(), value))
+    return kept.select("grain", "period_start", value,
+                       growth_rate(value, F.when(F.col("_b") > 0, F.col("_b"))).alias("growth_rate"))
+
+
 def growth_rate(value: Column | str, baseline: Column | str) -> Column:
     """``(value - b) / b`` with ``b`` the baseline, or the value itself when there is none."""
     v = F.col(value) if isinstance(value, str) else value
@@ -120,36 +164,10 @@ def with_growth(series: DataFrame, next_period: NextPeriod, *, period: str = "pe
     return based.select(*keys, period, value, growth_rate(value, "_baseline").alias(rate))
 
 
-def roll_up(daily: DataFrame, grains: Sequence[str] = ("day", "week", "month"), *,
-            day: str = "period_start", value: str = "event_count") -> DataFrame:
-    """Sum a daily series into several grains at once, as (grain, period_start, value) rows.
-
-    Coarser grains are sums of daily counts, so one scan of the events feeds every grain.
-    """
-    items = F.array(*[
-        F.struct(F.lit(g).alias("grain"), GRAINS[g][0](F.col(day)).alias("period_start"), F.col(value).alias("v"))
-        for g in grains
-    ])
-    return (daily.select(F.explode(items).alias("_x"))
-            .groupBy(F.col("_x.grain").alias("grain"), F.col("_x.period_start").alias("period_start"))
-            .agg(F.sum("_x.v").cast("long").alias(value)))
-
-
-def next_period_of_grain(p: Column) -> Column:
-    """Baseline shift for a multi-grain series with a ``grain`` column."""
-    g = F.col("grain")
-    expr = None
-    for name, (_, nxt) in GRAINS.items():
-        expr = F.when(g == name, nxt(p)) if expr is None else expr.when(g == name, nxt(p))
-    return expr
-
-
 def grain_growth(daily: DataFrame, grains: Sequence[str] = ("day", "week", "month"), *,
                  value: str = "event_count") -> DataFrame:
-    """Every grain's series with its growth, from one daily series."""
-    rolled = roll_up(daily, grains, value=value)
-    return with_growth(rolled, next_period_of_grain, keys=["grain"], value=value).select(
-        "grain", "period_start", value, "growth_rate")
+    """Every grain's series with its growth, from one daily series (positive counts)."""
+    return grains_with_growth(daily, F.col("period_start"), grains, value=value, weight=F.col(value))
 
 
 def calendar(series: DataFrame, *, period: str = "period_start", value: str = "event_count",

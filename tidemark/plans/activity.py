@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.times import archive_hour, month_start, utc_date, utc_hour_start, utc_hours_between, week_start
 from tidemark.operators.events import normalize_events, select_creations, with_event_time
-from tidemark.operators.series import after_aggregation, count_by, next_week, with_baseline, with_growth
+from tidemark.operators.series import after_aggregation, count_with_growth, next_week
 from tidemark.plans.sql import CREATIONS_CTE, EVENT_TIME_SQL, IS_CREATION_SQL
 from tidemark.sources.tables import ACTIVITY, read_table
 
@@ -26,24 +26,20 @@ def _activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, ACTIVITY)
 
 
-def distinct_per_period(df: DataFrame, period, key, *, value: str) -> DataFrame:
-    """Exact number of distinct ``key`` values per period (null periods and keys left out)."""
-    pairs = df.select(period.alias("period_start"), key.alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    return count_by(pairs, F.col("period_start"), value=value)
-
-
 def daily_active_actors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct accounts active per UTC day, any event type, with week-over-week growth."""
     events = with_event_time(_activity(spark, tables_dir))
-    series = distinct_per_period(events, F.col("event_day"), F.col("actor.id"), value="active_actors")
-    return with_growth(series, next_week, value="active_actors")
+    pairs = events.select(F.col("event_day").alias("d"), F.col("actor.id").alias("_k")).where(
+        F.col("_k").isNotNull()).distinct()
+    return count_with_growth(pairs, F.col("d"), next_week, value="active_actors")
 
 
 def weekly_active_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct repositories with any activity per Monday-start week, with week-over-week growth."""
     events = with_event_time(_activity(spark, tables_dir))
-    series = distinct_per_period(events, week_start("event_day"), F.col("repo.id"), value="active_repos")
-    return with_growth(series, next_week, value="active_repos")
+    pairs = events.select(week_start("event_day").alias("w"), F.col("repo.id").alias("_k")).where(
+        F.col("_k").isNotNull()).distinct()
+    return count_with_growth(pairs, F.col("w"), next_week, value="active_repos")
 
 
 def approx_daily_creators(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -165,13 +161,19 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def creation_share_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Creations as a share of all events per UTC day, with the change against 7 days earlier."""
     events = normalize_events(_activity(spark, tables_dir))
-    daily = events.groupBy(F.col("event_day").alias("period_start")).agg(
-        F.count(F.lit(1)).alias("events"), F.count(F.when(F.col("is_creation"), F.lit(1))).alias("creations")
-    ).where(after_aggregation(F.col("period_start").isNotNull(), "events")).withColumn(
-        "share", F.col("creations") / F.col("events"))
-    based = with_baseline(daily, next_week, value="share", baseline="_s", carry=["events", "creations"])
-    return based.select("period_start", "events", "creations", "share",
-                        (F.col("share") - F.coalesce(F.col("_s"), F.col("share"))).alias("share_change"))
+    # Each event counts for its day and, as baseline, for the day a week later: one aggregation.
+    e, c = F.lit(1), F.when(F.col("is_creation"), F.lit(1)).otherwise(F.lit(0))
+    zero = F.lit(0)
+    both = F.array(F.struct(F.col("event_day").alias("p"), e.alias("e"), c.alias("c"), zero.alias("be"), zero.alias("bc")),
+                   F.struct(F.date_add("event_day", 7).alias("p"), zero.alias("e"), zero.alias("c"), e.alias("be"),
+                            c.alias("bc")))
+    daily = (events.select(F.explode(both).alias("_x")).groupBy(F.col("_x.p").alias("period_start"))
+             .agg(*[F.sum(f"_x.{k}").cast("long").alias(k) for k in ("e", "c", "be", "bc")]))
+    daily = daily.where(after_aggregation(F.col("period_start").isNotNull(), "e"))
+    share = F.col("c") / F.col("e")
+    base = F.when(F.col("be") > 0, F.col("bc") / F.col("be")).otherwise(share)
+    return daily.select("period_start", F.col("e").alias("events"), F.col("c").alias("creations"),
+                        share.alias("share"), (share - base).alias("share_change"))
 
 
 DAILY_ACTIVE_ACTORS_SQL = f"""WITH e AS (SELECT CAST({EVENT_TIME_SQL} AS DATE) AS d, actor.id AS a FROM activity),

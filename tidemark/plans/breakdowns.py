@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.events import CREATION_TYPES, REPOSITORY, creation_kind, is_creation_type
 from tidemark.functions.times import month_start
 from tidemark.operators.events import select_creations, with_event_time
-from tidemark.operators.series import after_aggregation, count_by, next_month, next_week, with_growth
+from tidemark.operators.series import after_aggregation, count_with_growth, next_month, next_week
 from tidemark.plans.sql import EVENT_TIME_SQL
 from tidemark.sources.tables import ACTIVITY, read_table
 
@@ -18,8 +18,7 @@ def daily_growth_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily event counts for every event type (exact text, null type left out), each with
     week-over-week growth."""
     events = with_event_time(read_table(spark, tables_dir, ACTIVITY).where(F.col("type").isNotNull()))
-    series = count_by(events, F.col("event_day"), keys=["type"])
-    return with_growth(series, next_week, keys=["type"])
+    return count_with_growth(events, F.col("event_day"), next_week, keys=["type"])
 
 
 def creation_kind_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,8 +27,7 @@ def creation_kind_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = read_table(spark, tables_dir, ACTIVITY)
     rows = with_event_time(df.where(F.col("type").isin(list(CREATION_TYPES)) & F.col("payload").isNotNull())
                            .withColumn("kind", creation_kind()).where(F.col("kind").isNotNull()))
-    series = count_by(rows, F.col("event_day"), keys=["kind"])
-    return with_growth(series, next_week, keys=["kind"])
+    return count_with_growth(rows, F.col("event_day"), next_week, keys=["kind"])
 
 
 def creations_by_owner_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,8 +35,7 @@ def creations_by_owner_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
     'user'), each with month-over-month growth."""
     c = select_creations(read_table(spark, tables_dir, ACTIVITY)).withColumn(
         "owner_kind", F.when(F.col("org").isNotNull(), F.lit("organisation")).otherwise(F.lit("user")))
-    series = count_by(c, month_start("event_day"), keys=["owner_kind"])
-    return with_growth(series, next_month, keys=["owner_kind"])
+    return count_with_growth(c, month_start("event_day"), next_month, keys=["owner_kind"])
 
 
 def payload_version_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

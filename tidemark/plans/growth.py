@@ -15,14 +15,14 @@ from tidemark.functions.times import month_start, quarter_start, utc_hour_start,
 from tidemark.operators.events import select_creations
 from tidemark.operators.series import (
     count_by,
-    grain_growth,
+    count_with_growth,
+    grains_with_growth,
     next_day_same_hour,
     next_month,
     next_quarter,
     next_week,
     next_year,
     running_total,
-    with_growth,
 )
 from tidemark.plans.sql import DAILY_CTE, EVENT_TIME_SQL, IS_CREATION_SQL
 from tidemark.sources.tables import ACTIVITY, read_table
@@ -39,39 +39,38 @@ def daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Creations per UTC day, with growth against the same weekday one week earlier."""
-    return with_growth(daily_counts(spark, tables_dir), next_week)
+    return count_with_growth(creations(spark, tables_dir), F.col("event_day"), next_week)
 
 
 def weekly_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Creations per Monday-start week, with growth against the previous week."""
-    return with_growth(count_by(creations(spark, tables_dir), week_start("event_day")), next_week)
+    return count_with_growth(creations(spark, tables_dir), week_start("event_day"), next_week)
 
 
 def monthly_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Creations per calendar month (UTC), with growth against the previous month."""
-    return with_growth(count_by(creations(spark, tables_dir), month_start("event_day")), next_month)
+    return count_with_growth(creations(spark, tables_dir), month_start("event_day"), next_month)
 
 
 def quarterly_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Creations per calendar quarter, with growth against the previous quarter."""
-    return with_growth(count_by(creations(spark, tables_dir), quarter_start("event_day")), next_quarter)
+    return count_with_growth(creations(spark, tables_dir), quarter_start("event_day"), next_quarter)
 
 
 def yearly_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Creations per month, with growth against the same month one year earlier."""
-    return with_growth(count_by(creations(spark, tables_dir), month_start("event_day")), next_year)
+    return count_with_growth(creations(spark, tables_dir), month_start("event_day"), next_year)
 
 
 def hourly_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Creations per UTC hour, with growth against the same hour one day earlier."""
-    hours = count_by(creations(spark, tables_dir), utc_hour_start("event_time"))
-    return with_growth(hours, next_day_same_hour)
+    return count_with_growth(creations(spark, tables_dir), utc_hour_start("event_time"), next_day_same_hour)
 
 
 def creation_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day, Monday-week and month series with growth, as (grain, period_start, ...) rows,
     all rolled up from one daily aggregation."""
-    return grain_growth(daily_counts(spark, tables_dir))
+    return grains_with_growth(creations(spark, tables_dir), F.col("event_day"))
 
 
 DAILY_GROWTH_SQL = f"""WITH {DAILY_CTE}
@@ -117,7 +116,7 @@ def daily_growth_distinct_events(spark: SparkSession, tables_dir: str) -> DataFr
     """Creations per UTC day counted once per event id, so re-deliveries do not inflate counts,
     with week-over-week growth."""
     ids = creations(spark, tables_dir).select("event_day", "id").where(F.col("id").isNotNull()).distinct()
-    return with_growth(count_by(ids, F.col("event_day")), next_week)
+    return count_with_growth(ids, F.col("event_day"), next_week)
 
 
 def rolling_7day_creations(spark: SparkSession, tables_dir: str) -> DataFrame:
