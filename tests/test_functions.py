@@ -98,3 +98,12 @@ def test_percent_label(spark, rate, label):
 def test_count_label(spark):
     assert _one(spark, count_label, 1234567, "v BIGINT") == "1,234,567"
     assert _one(spark, count_label, 7, "v BIGINT") == "7"
+
+
+def test_json_string_field_only_takes_strings(spark):
+    from tidemark.sources.archives import json_string_field
+
+    # Made-up lines: string id, numeric id, object id, no id, truncated, blank.
+    lines = ['{"id": "12"}', '{"id": 12}', '{"id": {"a": 1}}', '{"x": 1}', '{"id": "1', ""]
+    df = spark.createDataFrame([(x,) for x in lines], "line STRING").select(json_string_field("line", "$.id").alias("i"))
+    assert [r.i for r in df.collect()] == ["12", None, None, None, None, None]

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.labels import count_label
-from tidemark.functions.times import archive_hour
+from tidemark.functions.times import archive_hour, landing_name
 from tidemark.operators.events import select_creations
 from tidemark.operators.series import count_by, growth_rate, next_week, with_baseline
 from tidemark.plans.sql import EVENT_TIME_SQL, IS_CREATION_SQL
-from tidemark.sources.archives import archive_line_events
+from tidemark.sources.archives import archive_line_events, json_string_field
 from tidemark.sources.tables import ACTIVITY, ARCHIVE_LINES, read_table
 
 
@@ -85,12 +85,15 @@ def event_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The event table keyed by id after merging new archives into history.
 
     Per id: the earliest archive hour carrying it, the number of distinct archives carrying
-    it, and whether the new archives carry it. Deliveries are first collapsed to one row per
+    it, and whether the new archives carry it (a line counts only when its ``id`` is a JSON
+    string). Deliveries are first collapsed to one row per
     (id, archive), so merging the same archives again changes nothing and an id repeated
     millions of times is reduced map-side before the shuffle by id.
     """
     history = read_table(spark, tables_dir, ACTIVITY).select("id", "source_file", F.lit(False).alias("is_new"))
-    incoming = new_events(spark, tables_dir).select("id", "source_file", F.lit(True).alias("is_new"))
+    lines = read_table(spark, tables_dir, ARCHIVE_LINES)
+    incoming = lines.select(json_string_field("line", "$.id").alias("id"),
+                            landing_name("source_url").alias("source_file"), F.lit(True).alias("is_new"))
     return upsert_deliveries(history, incoming)
 
 

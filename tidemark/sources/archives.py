@@ -159,3 +159,12 @@ def scan_manifest(spark: SparkSession, manifest: DataFrame, path: str = "path",
     return events.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(is_repository_creation(), F.lit(1))).alias("creations"))
+
+
+def json_string_field(line: Column | str, path: str) -> Column:
+    """The value at ``path`` (e.g. ``$.id``) of a JSON line when it is a JSON string; null for
+    other JSON types, missing fields and unparseable lines (unlike ``from_json``, which turns
+    a number into text)."""
+    v = F.try_parse_json(F.col(line) if isinstance(line, str) else line)
+    value = F.try_variant_get(v, path, "variant")
+    return F.when(F.schema_of_variant(value) == F.lit("STRING"), F.try_variant_get(v, path, "string"))
