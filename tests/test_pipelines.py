@@ -30,16 +30,16 @@ def test_refresh_equals_backfill_and_absorbs_late_events(spark, scratch_dir):
     from tidemark.sources.landing import land_archives
 
     landed = land_archives(spark, late, folders["landing"], folders["ledger"], PREFIX)
-    refreshed = pipelines.refresh(spark, work, sorted({n[:10] for n in landed}))
+    refreshed = pipelines.refresh(spark, work, landed)
     assert _series(refreshed) == full
     # Rerunning the same refresh changes nothing.
-    assert _series(pipelines.refresh(spark, work, sorted({n[:10] for n in landed}))) == full
+    assert _series(pipelines.refresh(spark, work, landed)) == full
 
     # Five more 2024-01-01 events arrive in a later archive.
     extra = [event(1000 + i, "2024-01-01T05:00:00Z", source_file="2024-04-01-23.json") for i in range(5)]
     more = write_archives(os.path.join(scratch_dir, "more"), extra)
-    land_archives(spark, more, folders["landing"], folders["ledger"], PREFIX)
-    day = {(g, d): (n, r) for g, d, n, r in _series(pipelines.refresh(spark, work, ["2024-04-01"]))}
+    more_names = land_archives(spark, more, folders["landing"], folders["ledger"], PREFIX)
+    day = {(g, d): (n, r) for g, d, n, r in _series(pipelines.refresh(spark, work, more_names))}
     assert day[("day", "2024-01-01")] == (15, 0.0)
     assert day[("day", "2024-01-08")] == (15, 0.0)
     assert day[("month", "2024-01-01")][0] == 59
@@ -79,3 +79,33 @@ def test_jdbc_overwrite_keeps_one_copy_and_append_adds_one(spark):
     assert publish.read_published(spark, url, props).count() == 2
     publish.publish(series, url, "append", props)
     assert publish.read_published(spark, url, props).count() == 4
+
+
+def test_scheduled_daily_run_lands_pending_hours_once(spark, scratch_dir):
+    from datetime import datetime, timezone
+
+    from tidemark.sources.ledger import read_ledger
+
+    work = os.path.join(scratch_dir, "work")
+    folders = pipelines.work_folders(work)
+    spark.createDataFrame([(1, PREFIX + "2024-01-01-21.json.gz")], "entry_id BIGINT, url STRING").write.parquet(
+        folders["ledger"])
+    history = [event(i, "2024-01-01T10:00:00Z", source_file="2024-01-01-10.json") for i in range(3)]
+    pipelines.store_history(spark, spark.createDataFrame(history, "id STRING, type STRING, created_at STRING, "
+                            "payload STRUCT<ref_type: STRING, object: STRING>, actor STRUCT<id: BIGINT, login: STRING>, "
+                            "repo STRUCT<id: BIGINT, name: STRING>, org STRUCT<id: BIGINT, login: STRING>, "
+                            "source_file STRING"), work)
+    # Archives for 22:00 and 23:00 exist; the one for 2024-01-02 00:00 does not.
+    fresh = [event(10, "2024-01-01T22:10:00Z"), event(11, "2024-01-01T23:10:00Z"),
+             event(12, "2023-12-25T08:00:00Z", source_file="2024-01-01-23.json")]
+    downloads = os.path.join(scratch_dir, "downloads")
+    write_archives(downloads, fresh)
+    as_of = datetime(2024, 1, 3, 0, 15, tzinfo=timezone.utc)
+    first = _series(pipelines.scheduled_daily_run(spark, work, downloads, as_of))
+    urls = sorted(r.url for r in read_ledger(spark, folders["ledger"]).collect())
+    assert urls == [PREFIX + "2024-01-01-21.json.gz", PREFIX + "2024-01-01-22.json.gz",
+                    PREFIX + "2024-01-01-23.json.gz"]
+    days = {d: n for g, d, n, _ in first if g == "day"}
+    assert days == {"2023-12-25": 1, "2024-01-01": 5}
+    assert _series(pipelines.scheduled_daily_run(spark, work, downloads, as_of)) == first
+    assert read_ledger(spark, folders["ledger"]).count() == 3

@@ -154,8 +154,8 @@ FROM p GROUP BY id"""
 
 
 def incremental_refresh(spark: SparkSession, tables_dir: str, work_root: str | None = None) -> DataFrame:
-    """Daily refresh: store history's creation counts, land the new archives' lines, recount
-    their archive days, merge them into the stored counts and re-derive every grain.
+    """Daily refresh: store history's creation counts, land the new archives' lines, count
+    those archives, merge them into the stored counts and re-derive every grain.
 
     The result equals a backfill over history plus the new events. ``work_root`` (by default
     a new folder below the checkpoint folder) receives the landing table, the counts store
@@ -165,8 +165,8 @@ def incremental_refresh(spark: SparkSession, tables_dir: str, work_root: str | N
 
     root = work_root or pipelines.fresh_work_root(spark, "refresh")
     pipelines.store_history(spark, read_table(spark, tables_dir, ACTIVITY), root)
-    days = pipelines.land_lines(spark, read_table(spark, tables_dir, ARCHIVE_LINES), root)
-    return pipelines.refresh(spark, root, days)
+    archives = pipelines.land_lines(spark, read_table(spark, tables_dir, ARCHIVE_LINES), root)
+    return pipelines.refresh(spark, root, archives)
 
 
 COMBINED_SERIES_SQL = f"""WITH {_COMBINED}, s AS (
