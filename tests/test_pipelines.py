@@ -109,3 +109,23 @@ def test_scheduled_daily_run_lands_pending_hours_once(spark, scratch_dir):
     assert days == {"2023-12-25": 1, "2024-01-01": 5}
     assert _series(pipelines.scheduled_daily_run(spark, work, downloads, as_of)) == first
     assert read_ledger(spark, folders["ledger"]).count() == 3
+
+
+def test_keyed_merge_is_idempotent_and_keeps_earliest(spark, scratch_dir):
+    from tidemark.sources.keyed import keyed_summary, merge_deliveries
+
+    root = os.path.join(scratch_dir, "keyed")
+    ddl = "id STRING, source_file STRING, is_new BOOLEAN"
+    merge_deliveries(spark, root, spark.createDataFrame(
+        [("a", "2024-01-01-5.json", False), ("a", "2024-01-01-5.json", False), ("b", "2024-01-01-9.json", False)], ddl),
+        buckets=4)
+    new = spark.createDataFrame([("a", "2024-01-01-10.json", True), ("c", "2024-01-02-0.json", True),
+                                 (None, "2024-01-02-0.json", True)], ddl)
+    merge_deliveries(spark, root, new, buckets=4)
+    once = sorted(tuple(r) for r in keyed_summary(spark, root).collect())
+    merge_deliveries(spark, root, new, buckets=4)
+    assert sorted(tuple(r) for r in keyed_summary(spark, root).collect()) == once
+    from datetime import datetime
+
+    assert once == [("a", datetime(2024, 1, 1, 5), 2, True), ("b", datetime(2024, 1, 1, 9), 1, False),
+                    ("c", datetime(2024, 1, 2, 0), 1, True)]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.labels import count_label
-from tidemark.functions.times import archive_hour, landing_name
+from tidemark.functions.times import landing_name
 from tidemark.operators.events import select_creations
 from tidemark.operators.series import count_by, growth_rate, next_week, with_baseline
 from tidemark.plans.sql import EVENT_TIME_SQL, IS_CREATION_SQL
@@ -81,29 +81,28 @@ def latest_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top.select("period_start", "event_count", count_label("event_count").alias("count_label"))
 
 
-def event_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def event_upsert(spark: SparkSession, tables_dir: str, work_root: str | None = None) -> DataFrame:
     """The event table keyed by id after merging new archives into history.
 
-    Per id: the earliest archive hour carrying it, the number of distinct archives carrying
-    it, and whether the new archives carry it (a line counts only when its ``id`` is a JSON
-    string). Deliveries are first collapsed to one row per
-    (id, archive), so merging the same archives again changes nothing and an id repeated
-    millions of times is reduced map-side before the shuffle by id.
+    History's deliveries are merged into a keyed table (below ``work_root``, by default a new
+    folder below the checkpoint folder), then the new archives' lines (a line counts only
+    when its ``id`` is a JSON string). Per id the result has the earliest archive hour
+    carrying it, the number of distinct archives carrying it, and whether the new archives
+    carry it. Deliveries are collapsed to one row per (id, archive) before any shuffle by
+    id, so an id repeated millions of times is reduced map-side; merging the same archives
+    again changes nothing.
     """
+    from tidemark.plans import pipelines
+    from tidemark.sources.keyed import keyed_summary, merge_deliveries
+
+    root = f"{(work_root or pipelines.fresh_work_root(spark, 'upsert')).rstrip('/')}/events_by_id"
     history = read_table(spark, tables_dir, ACTIVITY).select("id", "source_file", F.lit(False).alias("is_new"))
+    merge_deliveries(spark, root, history)
     lines = read_table(spark, tables_dir, ARCHIVE_LINES)
     incoming = lines.select(json_string_field("line", "$.id").alias("id"),
                             landing_name("source_url").alias("source_file"), F.lit(True).alias("is_new"))
-    return upsert_deliveries(history, incoming)
-
-
-def upsert_deliveries(table: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge deliveries ``(id, source_file, is_new)`` into a keyed view; idempotent under repeats."""
-    deliveries = (table.unionByName(incoming).where(F.col("id").isNotNull())
-                  .groupBy("id", "source_file").agg(F.max("is_new").alias("is_new"))
-                  .withColumn("hour", archive_hour("source_file")))
-    return deliveries.groupBy("id").agg(
-        F.min("hour").alias("first_hour"), F.count(F.lit(1)).alias("archives"), F.max("is_new").alias("in_new"))
+    merge_deliveries(spark, root, incoming)
+    return keyed_summary(spark, root)
 
 
 # Creation days of history and of the new archives' lines, for the reference SQL.
