@@ -118,12 +118,12 @@ def test_keyed_merge_is_idempotent_and_keeps_earliest(spark, scratch_dir):
     ddl = "id STRING, source_file STRING, is_new BOOLEAN"
     merge_deliveries(spark, root, spark.createDataFrame(
         [("a", "2024-01-01-5.json", False), ("a", "2024-01-01-5.json", False), ("b", "2024-01-01-9.json", False)], ddl),
-        buckets=4)
+    )
     new = spark.createDataFrame([("a", "2024-01-01-10.json", True), ("c", "2024-01-02-0.json", True),
                                  (None, "2024-01-02-0.json", True)], ddl)
-    merge_deliveries(spark, root, new, buckets=4)
+    merge_deliveries(spark, root, new)
     once = sorted(tuple(r) for r in keyed_summary(spark, root).collect())
-    merge_deliveries(spark, root, new, buckets=4)
+    merge_deliveries(spark, root, new)
     assert sorted(tuple(r) for r in keyed_summary(spark, root).collect()) == once
     from datetime import datetime
 

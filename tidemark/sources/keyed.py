@@ -1,10 +1,12 @@
-"""A table of event deliveries keyed by event id, merged idempotently.
+"""Event deliveries keyed by event id, merged idempotently.
 
 Rows are distinct ``(id, source_file)`` deliveries with the archive hour and whether they
-came from newly arrived archives. The table is partitioned into ``id_bucket`` folders by a
-hash of the id; a merge rewrites only the buckets its incoming ids fall in (dynamic
-partition overwrite), carrying their existing rows over. Because a delivery is identified by
-(id, archive), merging the same archives again rewrites identical rows: a no-op.
+came from newly arrived archives, partitioned by the archive's day (``source_day``). A merge
+replaces the rows of its incoming archives: only the day partitions of those archives are
+rewritten (dynamic partition overwrite), with the other archives' rows of those days carried
+over. New archives therefore only add partitions, the merge cost follows the incoming
+archives rather than the table, and merging the same archives again rewrites identical rows.
+The per-id view (earliest archive hour, archive count) is aggregated on read.
 """
 
 from __future__ import annotations
@@ -12,39 +14,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.times import archive_hour
+from tidemark.functions.times import archive_hour, utc_date
 from tidemark.sources.files import path_exists
 
-DEFAULT_BUCKETS = 64
-KEYED_COLUMNS = ("id", "source_file", "hour", "is_new")
+KEYED_COLUMNS = ("id", "source_file", "hour", "is_new", "source_day")
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64(F.col("id")), F.lit(buckets)).cast("int")
-
-
-def merge_deliveries(spark: SparkSession, table_root: str, deliveries: DataFrame,
-                     buckets: int = DEFAULT_BUCKETS) -> None:
+def merge_deliveries(spark: SparkSession, table_root: str, deliveries: DataFrame) -> None:
     """Merge deliveries ``(id, source_file, is_new)`` into the keyed table at ``table_root``.
 
-    Deliveries without an id are ignored. New (id, archive) pairs are inserted; a pair that
-    is already stored keeps one row (``is_new`` true if any delivery of it was new).
+    Deliveries without an id are ignored. Each (id, archive) pair is kept once (``is_new``
+    true if any delivery of it was new); the archives in ``deliveries`` replace whatever the
+    table held for them. Archive names are collected (one per hourly archive) to select the
+    day partitions to rewrite.
     """
-    incoming = (deliveries.where(F.col("id").isNotNull())
-                .groupBy("id", "source_file").agg(F.max("is_new").alias("is_new"))
-                .withColumn("hour", archive_hour("source_file"))
-                .withColumn("id_bucket", _bucket(buckets)))
+    pairs = (deliveries.where(F.col("id").isNotNull())
+             .groupBy("id", "source_file").agg(F.max("is_new").alias("is_new"))
+             .withColumn("hour", archive_hour("source_file"))
+             .withColumn("source_day", utc_date("hour")))
+    archives = sorted(r.source_file for r in deliveries.select("source_file").distinct().collect()
+                      if r.source_file is not None)
+    if not archives:
+        return
+    merged = pairs.select(*KEYED_COLUMNS)
     if path_exists(spark, table_root):
-        touched = incoming.select("id_bucket").distinct()
-        current = spark.read.parquet(table_root).join(touched, "id_bucket", "left_semi")
-        merged = (current.unionByName(incoming.select(*KEYED_COLUMNS, "id_bucket"))
-                  .groupBy("id_bucket", "id", "source_file")
-                  .agg(F.min("hour").alias("hour"), F.max("is_new").alias("is_new")))
-    else:
-        merged = incoming
-    (merged.select(*KEYED_COLUMNS, "id_bucket").repartition("id_bucket")
+        days = sorted({a[:10] for a in archives})
+        kept = (spark.read.parquet(table_root).where(F.col("source_day").isin(days))
+                .where(~F.col("source_file").isin(archives)).select(*KEYED_COLUMNS))
+        merged = kept.unionByName(merged)
+    (merged.hint("rebalance", "source_day")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("id_bucket").parquet(table_root))
+     .partitionBy("source_day").parquet(table_root))
 
 
 def keyed_summary(spark: SparkSession, table_root: str) -> DataFrame:
