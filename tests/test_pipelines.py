@@ -129,3 +129,19 @@ def test_keyed_merge_is_idempotent_and_keeps_earliest(spark, scratch_dir):
 
     assert once == [("a", datetime(2024, 1, 1, 5), 2, True), ("b", datetime(2024, 1, 1, 9), 1, False),
                     ("c", datetime(2024, 1, 2, 0), 1, True)]
+
+
+def test_sampled_archives_read_only_picked_files(spark, scratch_dir):
+    paths = write_archives(os.path.join(scratch_dir, "archives"), growth_rows(), gz=False)
+    picked = pipelines.sample_archives(paths, 0.5, seed=3)
+    assert 0 < len(picked) < len(paths) and picked == pipelines.sample_archives(paths, 0.5, seed=3)
+    got = {str(r.period_start): (r.sampled_count, r.estimated_count) for r in pipelines.sampled_archive_creations(
+        spark, os.path.join(os.path.dirname(paths[0]), "*.json"), 0.5, seed=3).collect()}
+    want = {}
+    for p in picked:
+        with open(p) as fh:
+            n = sum(1 for line in fh if line.strip())
+        day = os.path.basename(p)[:10]
+        want[day] = want.get(day, 0) + n
+    assert {d: s for d, (s, _) in got.items()} == want
+    assert all(e == 2 * s for s, e in got.values())

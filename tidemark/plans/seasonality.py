@@ -89,22 +89,30 @@ def creation_trend_forecast(spark: SparkSession, tables_dir: str, change_day: da
                          (F.col("event_count") - F.col("prediction")).alias("residual"))
 
 
+def estimate_from_sample(sampled_creations: DataFrame, fraction: float) -> DataFrame:
+    """Daily creations estimated from the creations of a ``fraction`` sample of archives:
+    the sampled count, the count scaled by ``1 / fraction``, and week-over-week growth of
+    the estimate."""
+    sampled = count_by(sampled_creations, F.col("event_day"), value="sampled_count")
+    est = sampled.withColumn("estimated_count", F.col("sampled_count") / F.lit(fraction))
+    based = with_baseline(est, next_week, value="estimated_count", baseline="_b", carry=["sampled_count"])
+    return based.select("period_start", "sampled_count", "estimated_count",
+                        growth_rate("estimated_count", "_b").alias("growth_rate"))
+
+
 def sampled_daily_creations(spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int = 7) -> DataFrame:
     """Estimate daily creations and growth from a random sample of hourly archives, scaled up.
 
     Whole archives are sampled by a seeded hash of their name, so the same archives are picked
-    on every run and each sampled archive is read in full. The estimate is the sampled count
-    divided by ``fraction``.
+    on every run and each sampled archive is counted in full. The estimate is the sampled
+    count divided by ``fraction``. Over archive files, ``pipelines.sampled_archive_creations``
+    reads only the sampled files.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
     buckets = 1_000_000
     picked = F.pmod(F.xxhash64(F.col("source_file"), F.lit(seed)), F.lit(buckets)) < F.lit(int(fraction * buckets))
-    sampled = count_by(creations(spark, tables_dir).where(picked), F.col("event_day"), value="sampled_count")
-    est = sampled.withColumn("estimated_count", F.col("sampled_count") / F.lit(fraction))
-    based = with_baseline(est, next_week, value="estimated_count", baseline="_b", carry=["sampled_count"])
-    return based.select("period_start", "sampled_count", "estimated_count",
-                        growth_rate("estimated_count", "_b").alias("growth_rate"))
+    return estimate_from_sample(creations(spark, tables_dir).where(picked), fraction)
 
 
 _DENSE = f"""{DAILY_CTE}, cal AS (
