@@ -1,6 +1,6 @@
 """Column expressions on hand-made values."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -107,3 +107,20 @@ def test_json_string_field_only_takes_strings(spark):
     lines = ['{"id": "12"}', '{"id": 12}', '{"id": {"a": 1}}', '{"x": 1}', '{"id": "1', ""]
     df = spark.createDataFrame([(x,) for x in lines], "line STRING").select(json_string_field("line", "$.id").alias("i"))
     assert [r.i for r in df.collect()] == ["12", None, None, None, None, None]
+
+
+def test_bucketing_ignores_the_session_time_zone(spark):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.createDataFrame([("2012-03-31T23:30:00-08:00", "2019-02-02-1.json")], "t STRING, f STRING")
+        row = df.select(utc_date(iso_instant("t")).alias("d"),
+                        F.unix_seconds(utc_hour_start(iso_instant("t"))).alias("h"),
+                        F.unix_seconds(archive_hour("f")).alias("a"),
+                        archive_url(archive_hour("f"), "u/").alias("u")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert row.d == date(2012, 4, 1)
+    assert row.h == int(datetime(2012, 4, 1, 7, tzinfo=timezone.utc).timestamp())
+    assert row.a == int(datetime(2019, 2, 2, 1, tzinfo=timezone.utc).timestamp())
+    assert row.u == "u/2019-02-02-1.json.gz"
