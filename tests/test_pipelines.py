@@ -145,3 +145,16 @@ def test_sampled_archives_read_only_picked_files(spark, scratch_dir):
         want[day] = want.get(day, 0) + n
     assert {d: s for d, (s, _) in got.items()} == want
     assert all(e == 2 * s for s, e in got.values())
+
+
+def test_keyed_merge_replaces_a_remerged_archive(spark, scratch_dir):
+    from tidemark.sources.keyed import keyed_summary, merge_deliveries
+
+    root = os.path.join(scratch_dir, "keyed")
+    ddl = "id STRING, source_file STRING, is_new BOOLEAN"
+    merge_deliveries(spark, root, spark.createDataFrame([("a", "2024-01-01-5.json", False),
+                                                         ("b", "2024-01-01-5.json", False)], ddl))
+    # The same archive delivered again, now carrying only "a": "b" no longer has a delivery.
+    merge_deliveries(spark, root, spark.createDataFrame([("a", "2024-01-01-5.json", True)], ddl))
+    got = sorted((r.id, r.archives, r.in_new) for r in keyed_summary(spark, root).collect())
+    assert got == [("a", 1, True)]
