@@ -69,3 +69,43 @@ def test_headline_and_watermarked_counts(spark, scratch_dir):
     emitted = {str(r.period_start): r.event_count for r in spark.read.parquet(sink).collect()}
     assert emitted and all(v > 0 for v in emitted.values())
     assert "2024-04-01" not in emitted
+
+
+def test_streaming_landing_lands_each_archive_once_across_a_failure(spark, scratch_dir):
+    import shutil
+
+    from tests.rows import event, write_archives
+    from tidemark.sources import landing
+    from tidemark.sources.ledger import read_ledger
+    from tidemark.streaming.landing import start_landing
+
+    rows = [event(i, f"2019-02-0{1 + i % 2}T{i % 5:02d}:10:00Z") for i in range(20)]
+    staged = write_archives(os.path.join(scratch_dir, "staged"), rows)
+    incoming = os.path.join(scratch_dir, "incoming")
+    os.makedirs(incoming)
+    lroot, led, ckpt = (os.path.join(scratch_dir, x) for x in ("landing", "ledger", "ckpt"))
+    fired = []
+
+    def fail_once(batch_id):
+        if batch_id == 1 and not fired:
+            fired.append(batch_id)
+            raise RuntimeError("simulated failure before the batch commit")
+
+    def start():
+        return start_landing(spark, incoming, lroot, led, "http://h/", ckpt, files_per_batch=2, after_batch=fail_once)
+
+    for wave in (staged[1::2], staged[0::2]):
+        for f in wave:
+            shutil.copy(f, incoming)
+        q = start()
+        try:
+            q.awaitTermination()
+        except StreamingQueryException:
+            start().awaitTermination()
+    summary = {r.source_file: r.lines for r in landing.archive_summary(landing.read_landing(spark, lroot)).collect()}
+    want = {}
+    for r in rows:
+        want[r[-1]] = want.get(r[-1], 0) + 1
+    assert summary == want and fired
+    urls = [r.url for r in read_ledger(spark, led).collect()]
+    assert sorted(urls) == sorted(f"http://h/{os.path.basename(p)}" for p in staged)
