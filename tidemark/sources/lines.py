@@ -41,13 +41,15 @@ def reshard(spark: SparkSession, path: str, n_files: int, out_dir: str) -> None:
 
     Line ``i`` goes to file ``i mod n_files``, so file sizes differ by at most one line and
     every line (blank ones and the ``total mod n`` remainder included) is written once.
-    Each file is written as ``out_dir/part=k/``; line order is not kept.
+    Each file is written as ``out_dir/part=k/``; line order is not kept. ``out_dir`` must
+    not exist yet.
     """
     if n_files < 1:
         raise ValueError("n_files must be at least 1")
     indexed = with_line_index(spark.read.text(path))
     parts = indexed.withColumn("part", F.pmod(F.col("line_index"), F.lit(n_files)).cast("int")).drop("line_index")
-    (parts.repartition(n_files, "part").write.mode("overwrite").partitionBy("part").text(out_dir))
+    # The output folder must be new: an existing folder is never emptied.
+    (parts.repartition(n_files, "part").write.mode("errorifexists").partitionBy("part").text(out_dir))
 
 
 def shard_sizes(spark: SparkSession, out_dir: str) -> DataFrame:
