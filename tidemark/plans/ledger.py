@@ -49,14 +49,22 @@ def interior_gap_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ledger_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hours recorded in the ledger but never landed, and hours landed but never recorded."""
-    recorded = L.recorded_hours(_ledger(spark, tables_dir)).withColumn("_rec", F.lit(True))
+    """Hours recorded in the ledger but never landed, and hours landed but never recorded.
+
+    Both hour sets are tagged and unioned, and one aggregation per hour tells which side holds
+    it: no join, and the activity table is reduced to one row per archive before any name is
+    parsed.
+    """
+    recorded = L.recorded_hours(_ledger(spark, tables_dir)).select(
+        "source_hour", F.lit(1).alias("rec"), F.lit(0).alias("land"))
     files = read_table(spark, tables_dir, ACTIVITY).groupBy("source_file").agg(F.count(F.lit(1)).alias("_n"))
     named = files.where(after_aggregation(archive_hour("source_file").isNotNull(), "_n"))
-    landed = named.select(archive_hour("source_file").alias("source_hour")).distinct().withColumn("_land", F.lit(True))
-    both = recorded.join(landed, "source_hour", "full_outer")
-    status = (F.when(F.col("_rec") & F.col("_land").isNull(), F.lit("recorded_not_landed"))
-              .when(F.col("_land") & F.col("_rec").isNull(), F.lit("landed_not_recorded")))
+    landed = named.select(archive_hour("source_file").alias("source_hour"), F.lit(0).alias("rec"),
+                          F.lit(1).alias("land"))
+    both = recorded.unionByName(landed).groupBy("source_hour").agg(
+        F.max("rec").alias("rec"), F.max("land").alias("land"))
+    status = (F.when((F.col("rec") == 1) & (F.col("land") == 0), F.lit("recorded_not_landed"))
+              .when((F.col("land") == 1) & (F.col("rec") == 0), F.lit("landed_not_recorded")))
     return both.select("source_hour", status.alias("status")).where(F.col("status").isNotNull())
 
 
