@@ -66,3 +66,12 @@ def test_archive_names_are_parsed_after_aggregation(spark):
         plan = job(spark, tables_dir("sf0.001"))._jdf.queryExecution().sparkPlan().toString()
         scan_lines = [line for line in plan.splitlines() if "FileScan parquet" in line]
         assert scan_lines and not any("regexp" in line.lower() for line in scan_lines)
+
+
+def test_no_job_plans_a_cross_join(spark):
+    from tests.test_sql_agreement import JOBS
+
+    for job, _ in JOBS:
+        df = job(spark, tables_dir("sf0.001"))
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, job.__name__
