@@ -89,3 +89,19 @@ def test_compaction_keeps_rows_and_reduces_files(spark, scratch_dir):
     files_after = sum(len([f for f in fs if f.endswith(".parquet")]) for _, _, fs in os.walk(root))
     assert before == after
     assert files_after == 2 < files_before
+
+
+def test_compaction_of_some_days_leaves_other_days_alone(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "t")
+    df = spark.range(120).select(F.col("id"), F.expr("date_add(DATE'2019-02-01', CAST(id % 3 AS INT))").alias("source_day"))
+    df.repartition(6).write.partitionBy("source_day").parquet(root)
+
+    def files(day):
+        folder = os.path.join(root, f"source_day={day}")
+        return sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))
+
+    untouched = files("2019-02-03")
+    landing.compact(spark, root, days=["2019-02-01", "2019-02-02"])
+    assert len(files("2019-02-01")) == 1 and len(files("2019-02-02")) == 1
+    assert files("2019-02-03") == untouched
+    assert spark.read.parquet(root).count() == 120
