@@ -158,3 +158,16 @@ def test_keyed_merge_replaces_a_remerged_archive(spark, scratch_dir):
     merge_deliveries(spark, root, spark.createDataFrame([("a", "2024-01-01-5.json", True)], ddl))
     got = sorted((r.id, r.archives, r.in_new) for r in keyed_summary(spark, root).collect())
     assert got == [("a", 1, True)]
+
+
+def test_chunked_backfill_counts_late_events_from_later_months(spark, scratch_dir):
+    rows = growth_rows() + [event(2000 + i, "2024-01-31T23:50:00Z", source_file="2024-02-01-2.json") for i in range(4)]
+    paths = write_archives(os.path.join(scratch_dir, "archives"), rows, gz=False)
+    root = os.path.dirname(paths[0])
+    single = _series(pipelines.backfill(spark, os.path.join(root, "*.json"), os.path.join(scratch_dir, "one")))
+    out = os.path.join(scratch_dir, "chunked")
+    assert pipelines.chunked_backfill(spark, root, out, max_chunks=1) is None
+    assert pipelines.chunked_backfill(spark, root, out, max_chunks=1) is None
+    chunked = _series(pipelines.chunked_backfill(spark, root, out))
+    assert chunked == single
+    assert ("day", "2024-01-31", 4, 0.0) in chunked
