@@ -105,3 +105,13 @@ def test_compaction_of_some_days_leaves_other_days_alone(spark, scratch_dir):
     assert len(files("2019-02-01")) == 1 and len(files("2019-02-02")) == 1
     assert files("2019-02-03") == untouched
     assert spark.read.parquet(root).count() == 120
+
+
+def test_reshard_each_reports_every_count(spark, scratch_dir):
+    from tidemark.sources.lines import reshard_each
+
+    src = os.path.join(scratch_dir, "all.txt")
+    with open(src, "w") as fh:
+        fh.write("\n".join(f"l{i}" for i in range(25)) + "\n")
+    rows = sorted(tuple(r) for r in reshard_each(spark, src, [2, 6], os.path.join(scratch_dir, "out")).collect())
+    assert rows == [(2, 2, 25, 12, 13), (6, 6, 25, 4, 5)]

@@ -65,3 +65,17 @@ def reshard_report(spark: SparkSession, n_files: int, out_dir: str) -> DataFrame
         F.lit(n_files).cast("int").alias("n_files"), F.count(F.lit(1)).cast("int").alias("files"),
         F.sum("lines").cast("long").alias("total_lines"), F.min("lines").cast("long").alias("min_lines"),
         F.max("lines").cast("long").alias("max_lines"))
+
+
+def reshard_each(spark: SparkSession, path: str, counts: Sequence[int], out_root: str) -> DataFrame:
+    """Reshard the line file at ``path`` once for every file count in ``counts``, each into
+    its own new folder ``out_root/n=<N>``, and report every output (see ``reshard_report``)."""
+    reports = []
+    for n in counts:
+        folder = f"{out_root.rstrip('/')}/n={n}"
+        reshard(spark, path, n, folder)
+        reports.append(reshard_report(spark, n, folder))
+    out = reports[0]
+    for r in reports[1:]:
+        out = out.unionByName(r)
+    return out
