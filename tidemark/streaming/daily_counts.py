@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.labels import count_label
 from tidemark.operators.events import select_creations
-from tidemark.operators.series import next_week, with_growth
+from tidemark.operators.series import count_by, next_week, with_growth
 from tidemark.sources.archives import EVENT_SCHEMA, parse_events
 from tidemark.sources.files import path_exists
 
@@ -37,6 +37,12 @@ def creation_day_counts(lines: DataFrame) -> DataFrame:
             .groupBy(F.col("event_day").alias("period_start")).agg(F.count(F.lit(1)).alias("event_count")))
 
 
+def write_history_daily(events: DataFrame, path: str) -> None:
+    """Write the daily creation counts of already-stored history (``period_start,
+    event_count``) as the history table the stream adds to; ``path`` must be new."""
+    count_by(select_creations(events), F.col("event_day")).write.mode("errorifexists").parquet(path)
+
+
 def upsert_day_totals(spark: SparkSession, totals: DataFrame, table: str) -> None:
     """Replace the rows of the days in ``totals`` in the day-total table at ``table``."""
     fresh = totals.select("period_start", F.col("event_count").cast("long").alias("event_count"))
