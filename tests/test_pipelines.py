@@ -171,3 +171,15 @@ def test_chunked_backfill_counts_late_events_from_later_months(spark, scratch_di
     chunked = _series(pipelines.chunked_backfill(spark, root, out))
     assert chunked == single
     assert ("day", "2024-01-31", 4, 0.0) in chunked
+
+
+def test_gzip_backfill_and_landing_refresh_share_archive_keys(spark, scratch_dir):
+    from tidemark.sources.landing import land_archives
+
+    paths = write_archives(os.path.join(scratch_dir, "archives"), growth_rows())
+    work = os.path.join(scratch_dir, "work")
+    full = _series(pipelines.backfill(spark, paths, work))
+    folders = pipelines.work_folders(work)
+    # Re-landing archives that the backfill already counted must restate, not add.
+    landed = land_archives(spark, paths[:3], folders["landing"], folders["ledger"], PREFIX)
+    assert _series(pipelines.refresh(spark, work, landed)) == full
