@@ -66,3 +66,19 @@ def test_percent_label_matches_python_rounding(spark, rates):
     got = {row.i: row.label for row in df.select("i", percent_label("r").alias("label")).collect()}
     want = {i: f"{round(r * 1000) / 10 + 0.0:.1f}%" for i, r in enumerate(rates)}
     assert got == want
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.dictionaries(st.integers(min_value=0, max_value=1500), st.integers(min_value=1, max_value=50),
+                       min_size=1, max_size=40))
+def test_running_total_matches_cumulative_sum(spark, counts):
+    from tidemark.operators.series import running_total
+
+    df = spark.createDataFrame(list(counts.items()), "o INT, event_count BIGINT").select(
+        F.date_add(F.lit(START), F.col("o")).alias("period_start"), "event_count")
+    got = [(r.period_start, r.cumulative) for r in running_total(df).orderBy("period_start").collect()]
+    total, want = 0, []
+    for o in sorted(counts):
+        total += counts[o]
+        want.append((START + timedelta(days=o), total))
+    assert got == want
