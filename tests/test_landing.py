@@ -115,3 +115,23 @@ def test_reshard_each_reports_every_count(spark, scratch_dir):
         fh.write("\n".join(f"l{i}" for i in range(25)) + "\n")
     rows = sorted(tuple(r) for r in reshard_each(spark, src, [2, 6], os.path.join(scratch_dir, "out")).collect())
     assert rows == [(2, 2, 25, 12, 13), (6, 6, 25, 4, 5)]
+
+
+def test_manifest_resolution_tolerates_odd_entries(spark, scratch_dir):
+    from tidemark.sources.archives import manifest_files, scan_manifest
+
+    rows = [event(i, f"2018-06-0{4 + i % 2}T0{i % 3}:00:00Z") for i in range(12)]
+    paths = write_archives(os.path.join(scratch_dir, "zone"), rows, gz=False)
+    root = os.path.dirname(paths[0])
+    # Made-up manifest: a day glob, the same day again, a day without archives, a blank entry,
+    # a padded entry and one exact file name.
+    entries = ["s3a://lz/2018-06-04*", "s3a://lz/2018-06-04*", "s3a://lz/2016-12-31*", "   ",
+               "  s3a://lz/2018-06-05-1.json  "]
+    manifest = spark.createDataFrame([(i, p) for i, p in enumerate(entries)], "entry_id BIGINT, path STRING")
+    files = manifest_files(spark, manifest, rebase=("s3a://lz/", "file://" + root + "/"))
+    assert [os.path.basename(f) for f in files] == ["2018-06-04-0.json", "2018-06-04-1.json", "2018-06-04-2.json",
+                                                    "2018-06-05-1.json"]
+    got = {r.source_file: (r.rows, r.creations)
+           for r in scan_manifest(spark, manifest, rebase=("s3a://lz/", "file://" + root + "/")).collect()}
+    assert sum(n for n, _ in got.values()) == sum(1 for r in rows if r[-1] in got)
+    assert all(n == c for n, c in got.values())
