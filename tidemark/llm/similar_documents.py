@@ -6,9 +6,10 @@ enters inverted lists instead, under its rarest shingles: two similar sets must
 least one of those. The size up to which subsets are listed is where their number outgrows
 the lists that would be scanned.
 
-Equal sets count as one throughout. Very long lists are first linked through one member each;
-their other pairs are only compared where that leaves them in different groups, so a large
-group of near copies never needs all its pairs, and no link between groups is missed.
+Equal sets count as one throughout. Very long lists are first linked through one member each.
+Where that leaves members in different groups, they are compared in blocks that return one link
+per member, so a large group of near copies never becomes a table of pairs, and no link between
+groups is missed.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ LONG_LIST = 32
 LARGEST_SMALL_SET = 10
 MOST_BROADCAST = 1_000_000
 PROVEN = 1 << 30
+BLOCK = 512
+COLUMNS = 4096
 
 
 class Threshold:
@@ -217,13 +220,24 @@ def _meetings(threshold: Threshold):
 def _sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            sets = zip(batch.column(0).to_pylist(), (shingles(t, width) for t in texts(batch.column(1))))
+            # Where rows repeat an id with another text, only one of them has the wanted set.
+            found = [(node, s.tobytes()) for node, s in sets if len(s) and _node(s) == node]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([shingles(t, width).tobytes() for t in texts(batch.column(1))], pa.binary())],
+                [pa.array([k for k, _ in found], pa.int64()), pa.array([v for _, v in found], pa.binary())],
                 ["node", "shingles"])
 
     return run
 
 
+def _sets_of(nodes: DataFrame, docs: DataFrame, firsts: DataFrame, width: int) -> DataFrame:
+    """node and its shingles, made from the text of one document each."""
+    wanted = stage(nodes.join(firsts, "node").select("node", F.col("first_doc").alias("doc_id")), "compared-sets")
+    side = F.broadcast(wanted) if wanted.count() <= MOST_BROADCAST else wanted.hint("shuffle_hash")
+    found = docs.select("doc_id", "text").join(side, "doc_id").select("node", "text")
+    return stage(found.mapInArrow(_sets(width), "node long, shingles binary"), "sets")
+
+
 def similar_pairs(pairs: DataFrame, docs: DataFrame, firsts: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the (x, y) pairs of nodes whose sets are similar, by their exact Jaccard similarity."""
     @F.arrow_udf("boolean")
@@ -237,12 +251,8 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, firsts: DataFrame, width: i
             out.append(100 * common >= percent * (len(both) - common))
         return pa.array(out, pa.bool_())
 
-    wanted = stage(pairs.select(F.explode(F.array("x", "y")).alias("node")).distinct().join(firsts, "node")
-                   .select("node", F.col("first_doc").alias("doc_id")), "compared-sets")
-    small = wanted.count() <= MOST_BROADCAST
-    texts_of = docs.select("doc_id", "text").join(F.broadcast(wanted) if small else wanted.hint("shuffle_hash"), "doc_id")
-    # Of rows that repeat an id with another text, only the one with the wanted set is right.
-    sets = stage(texts_of.select("node", "text").mapInArrow(_sets(width), "node long, shingles binary"), "sets")
+    nodes = pairs.select(F.explode(F.array("x", "y")).alias("node")).distinct()
+    sets = _sets_of(nodes, docs, firsts, width)
     sides = [sets.select(F.col("node").alias(c), F.col("shingles").alias(f"of_{c}")) for c in ("x", "y")]
     return pairs.join(sides[0], "x").join(sides[1], "y").where(similar("of_x", "of_y")).select("x", "y")
 
@@ -283,9 +293,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> Dat
     links = stage(similar_pairs(stage(pairs, "pairs"), docs, firsts, width, percent), "links")
     groups = components(links)
     entries = met.where("y is null").select("list", F.col("x").alias("node"), F.col("shared").alias("size"))
-    apart = stage(_pairs_between_groups(entries, groups, percent), "pairs-between-groups")
-    if not apart.isEmpty():
-        more = stage(similar_pairs(apart, docs, firsts, width, percent), "links-between-groups")
+    more = _links_between_groups(entries, groups, docs, firsts, width, percent)
+    if more is not None:
         groups = components(groups.select(F.col("node").alias("x"), F.col("root").alias("y")).unionByName(more))
 
     rooted = firsts.join(groups, "node", "left").select("node", "first_doc", F.coalesce("root", "node").alias("root"))
@@ -294,12 +303,65 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> Dat
     return sets.join(ids, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _pairs_between_groups(entries: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a long list that fit by size and lie in different groups."""
+def _links_between_groups(entries: DataFrame, groups: DataFrame, docs: DataFrame, firsts: DataFrame,
+                          width: int, percent: int) -> DataFrame | None:
+    """Links among the members of long lists that still lie in different groups.
+
+    Members that such lists connect form a cluster. Its sets are dealt into blocks of near-equal
+    size, and every two blocks whose sizes can match are compared as a whole, in one matrix of
+    common shingles. What comes out is one link per member, not the similar pairs.
+    """
     rooted = entries.join(groups, "node", "left").select("list", "node", "size", F.coalesce("root", "node").alias("root"))
-    mixed = rooted.groupBy("list").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a <> b").select("list")
+    mixed = (rooted.groupBy("list").agg(F.min("root").alias("a"), F.max("root").alias("b"), F.min("node").alias("first"))
+             .where("a <> b").select("list", "first"))
     rooted = stage(rooted.join(mixed, "list"), "mixed-lists")
-    x, y = (rooted.select("list", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "size", "root")]) for side in "xy")
-    fits = 100 * F.least("size_x", "size_y") >= percent * F.greatest("size_x", "size_y")
-    return (x.join(y, "list").where("root_x < root_y").where(fits)
-            .select(F.least("node_x", "node_y").alias("x"), F.greatest("node_x", "node_y").alias("y")).distinct())
+    if rooted.isEmpty():
+        return None
+    clusters = components(rooted.select("first", "node").distinct())
+    # Sizes of similar sets lie in one band or in two neighbouring ones.
+    band = F.floor(F.log(F.col("size")) / F.lit(np.log(100 / percent) * 1.000001)).cast("int")
+    members = stage(rooted.select("node", "root", band.alias("band")).distinct()
+                    .join(clusters.withColumnRenamed("root", "cluster"), "node", "left")
+                    .withColumn("cluster", F.coalesce("cluster", "node")), "cluster-members")
+    blocks = members.groupBy("cluster", "band").agg(F.ceil(F.count("*") / F.lit(BLOCK)).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    members = members.join(blocks, ["cluster", "band"]).withColumn("block", own)
+    near = [blocks.select("cluster", (F.col("band") - step).alias("band"), F.lit(step).alias("step"),
+                          F.col("blocks").alias("others")) for step in (-1, 0, 1)]
+    pairs = members.join(near[0].unionByName(near[1]).unionByName(near[2]), ["cluster", "band"])
+    mine, other = F.struct("band", "block"), F.struct((F.col("band") + F.col("step")).alias("band"), F.col("other").alias("block"))
+    pairs = (pairs.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("others") - 1)))
+             .select("node", "root", "cluster", F.least(mine, other).alias("a"), F.greatest(mine, other).alias("b")))
+    sets = _sets_of(members.select("node").distinct(), docs, firsts, width)
+    links = pairs.join(sets, "node").groupBy("cluster", "a", "b").applyInArrow(_links_in_blocks(percent), "x long, y long")
+    return stage(links, "links-between-groups")
+
+
+def _links_in_blocks(percent: int):
+    def run(rows: pa.Table) -> pa.Table:
+        nodes, roots = rows["node"].to_numpy(), rows["root"].to_numpy()
+        sets = [np.frombuffer(s, _U) for s in rows["shingles"].to_pylist()]
+        sizes = np.array([len(s) for s in sets])
+        owner = np.repeat(np.arange(len(sets)), sizes)
+        _, shingle, found = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        owner, shingle = owner[found[shingle] > 1], shingle[found[shingle] > 1]
+        shingle = np.unique(shingle, return_inverse=True)[1]
+        order = np.argsort(shingle, kind="stable")
+        owner, shingle = owner[order], shingle[order]
+        common = np.zeros((len(sets), len(sets)), np.float32)
+        for low in range(0, int(shingle[-1]) + 1 if len(shingle) else 0, COLUMNS):
+            a, b = np.searchsorted(shingle, [low, low + COLUMNS])
+            has = np.zeros((len(sets), COLUMNS), np.float32)
+            has[owner[a:b], shingle[a:b] - low] = 1
+            common += has @ has.T
+        linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+        linked |= roots[:, None] == roots[None, :]
+        lowest = np.arange(len(sets))
+        while True:
+            lower = np.where(linked, lowest[None, :], len(sets)).min(1)
+            lower = lower[lower]
+            if (lower == lowest).all():
+                return pa.table({"x": nodes, "y": nodes[lowest]})
+            lowest = lower
+
+    return run
