@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import mixing, packing, quality, rules, search, sharding, similar_documents
+from tidemark.llm import lines, mixing, packing, quality, rules, search, sharding, similar_documents
 from tidemark.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -73,3 +73,8 @@ def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-equal documents that every document belongs to."""
     return similar_documents.similar_documents(read_table(spark, tables_dir, "documents"), width=5, percent=75)
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents, with one line left of every group of near-equal lines."""
+    return lines.deduplicate_lines(read_table(spark, tables_dir, "documents"))
