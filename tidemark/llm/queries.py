@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import lines, mixing, packing, quality, rules, search, sharding, similar_documents
+from tidemark.llm import language_model, lines, mixing, packing, quality, rules, search, sharding, similar_documents
 from tidemark.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -78,3 +78,10 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents, with one line left of every group of near-equal lines."""
     return lines.deduplicate_lines(read_table(spark, tables_dir, "documents"))
+
+
+def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely a language model finds every document, learned without the held-out seventh."""
+    scored = language_model.score_texts(read_table(spark, tables_dir, "documents"), ~_held_out(7))
+    return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
