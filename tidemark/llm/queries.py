@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import language_model, lines, mixing, packing, quality, rules, search, sharding, similar_documents
+from tidemark.llm import (
+    language_model,
+    lines,
+    mixing,
+    packing,
+    passages,
+    quality,
+    rules,
+    search,
+    sharding,
+    similar_documents,
+)
 from tidemark.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -85,3 +96,8 @@ def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = language_model.score_texts(read_table(spark, tables_dir, "documents"), ~_held_out(7))
     return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that repeat in the documents, and which one of each stays."""
+    return passages.repeated_passages(read_table(spark, tables_dir, "documents"))

@@ -36,6 +36,7 @@ LONG_LIST = 32
 LARGEST_SMALL_SET = 10
 MOST_BROADCAST = 1_000_000
 PROVEN = 1 << 30
+POSTINGS = "part int, keys binary, nodes binary, sizes binary, subsets binary"
 BLOCK = 512
 COLUMNS = 4096
 
@@ -71,7 +72,7 @@ class Threshold:
         return best
 
 
-def _node(s: np.ndarray) -> int:
+def set_node(s: np.ndarray) -> int:
     """One number for a whole set: equal sets, and only they, have the same."""
     with np.errstate(over="ignore"):
         return int(signed(mix(mix(s + _U(len(s))).sum(keepdims=True) ^ mix(s * _U(3)).sum(keepdims=True)))[0])
@@ -85,7 +86,7 @@ def _summaries(width: int):
             n = len(sets)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(map(len, sets), pa.int64()),
-                 pa.array([_node(s) if len(s) else None for s in sets], pa.int64()),
+                 pa.array([set_node(s) if len(s) else None for s in sets], pa.int64()),
                  pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], ["doc_id", "n_shingles", "node", "part", "codes"])
             low = [s[:int(len(s) * COUNTED_SHARE) + 1] for s in sets]
             codes = np.sort(np.concatenate(low or [np.empty(0, _U)]) & _U((1 << CODE_BITS) - 1))
@@ -144,7 +145,7 @@ def _postings(width: int, threshold: Threshold, codes: np.ndarray, counts: np.nd
             keys, nodes, sizes, subsets = [], [], [], []
             for text in texts(batch.column(0)):
                 s = shingles(text, width)
-                node = _node(s) if len(s) else None
+                node = set_node(s) if len(s) else None
                 if node is None or node in seen:
                     continue
                 seen.add(node)
@@ -156,19 +157,33 @@ def _postings(width: int, threshold: Threshold, codes: np.ndarray, counts: np.nd
             if not keys:
                 continue
             columns = [np.concatenate(c) for c in (keys, nodes, sizes, subsets)]
-            part = (columns[0] % _U(parts)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            edges = np.searchsorted(part[order], np.arange(parts + 1))
-            columns = [c[order] for c in columns]
-            full = np.flatnonzero(np.diff(edges))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(full, pa.int32()), *[pa.array([c[edges[i]:edges[i + 1]].tobytes() for i in full], pa.binary())
-                                               for c in columns]], ["part", "keys", "nodes", "sizes", "subsets"])
+            yield packed_postings(columns, parts)
 
     return run
 
 
-def _meetings(threshold: Threshold):
+def packed_postings(columns: list[np.ndarray], parts: int) -> pa.RecordBatch:
+    """List entries (key, node, set size, subset size) as one row of packed arrays per part of the keys."""
+    part = (columns[0] % _U(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    edges = np.searchsorted(part[order], np.arange(parts + 1))
+    full = np.flatnonzero(np.diff(edges))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(full, pa.int32()), *[pa.array([c[order][edges[i]:edges[i + 1]].tobytes() for i in full], pa.binary())
+                                       for c in columns]], ["part", "keys", "nodes", "sizes", "subsets"])
+
+
+def meetings(postings: DataFrame, percent: int, all_counted: bool = True) -> DataFrame:
+    """Pairs of sets that meet in a list, and the entries of long lists, from packed postings.
+
+    ``all_counted`` says that every set is listed under its rarest shingles, so that the number
+    of lists a pair shares bounds its similarity.
+    """
+    return stage(postings.groupBy("part").applyInArrow(
+        _meetings(Threshold(percent), all_counted), "x long, y long, shared long, missing long, list long"), "meetings")
+
+
+def _meetings(threshold: Threshold, all_counted: bool):
     """Pairs of sets that meet in a list, and the entries of long lists.
 
     A pair row has x < y and how many lists of this part they share. An entry has y null, its
@@ -209,7 +224,7 @@ def _meetings(threshold: Threshold):
         none = pa.nulls(int(long.sum()), pa.int64())
         # An upper bound of what a pair may share outside its common lists, and the least it must share.
         outside = np.maximum(*(sizes[s] - threshold.prefix(sizes[s]) for s in (left, right)))
-        missing = threshold.overlap(sizes[left], sizes[right]) - outside
+        missing = (threshold.overlap(sizes[left], sizes[right]) - outside) * all_counted
         column = lambda a, b: pa.chunked_array([pa.array(a, pa.int64()), b])
         return pa.table({"x": column(x, pa.array(nodes[long])), "y": column(y, none), "shared": column(shared, pa.array(sizes[long])),
                          "missing": column(missing, none), "list": column(np.zeros(len(x), np.int64), pa.array(signed(keys[long])))})
@@ -222,7 +237,7 @@ def _sets(width: int):
         for batch in batches:
             sets = zip(batch.column(0).to_pylist(), (shingles(t, width) for t in texts(batch.column(1))))
             # Where rows repeat an id with another text, only one of them has the wanted set.
-            found = [(node, s.tobytes()) for node, s in sets if len(s) and _node(s) == node]
+            found = [(node, s.tobytes()) for node, s in sets if len(s) and set_node(s) == node]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k for k, _ in found], pa.int64()), pa.array([v for _, v in found], pa.binary())],
                 ["node", "shingles"])
@@ -282,27 +297,33 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> Dat
     order = np.argsort(codes)
     postings = docs.select("text").mapInArrow(
         _postings(width, threshold, codes[order], counts[order], small, parts),
-        "part int, keys binary, nodes binary, sizes binary, subsets binary")
-    met = stage(postings.groupBy("part").applyInArrow(
-        _meetings(threshold), "x long, y long, shared long, missing long, list long"), "meetings")
+        POSTINGS)
+    met = meetings(postings, percent)
 
     sets = summaries.where("part is null").select("doc_id", "n_shingles", "node")
     firsts = stage(sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_doc")), "first-documents")
-    pairs = (met.where("y is not null").groupBy("x", "y").agg(F.sum("shared").alias("shared"), F.min("missing").alias("missing"))
-             .where("shared >= missing").select("x", "y"))
-    links = stage(similar_pairs(stage(pairs, "pairs"), docs, firsts, width, percent), "links")
-    groups = components(links)
-    entries = met.where("y is null").select("list", F.col("x").alias("node"), F.col("shared").alias("size"))
-    more = _links_between_groups(entries, groups, docs, firsts, width, percent)
-    if more is not None:
-        groups = components(groups.select(F.col("node").alias("x"), F.col("root").alias("y")).unionByName(more))
-
+    groups = groups_of_similar(met, docs, firsts, width, percent)
     rooted = firsts.join(groups, "node", "left").select("node", "first_doc", F.coalesce("root", "node").alias("root"))
     lowest = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
     ids = rooted.join(lowest, "root").select("node", "component_id")
     return sets.join(ids, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def groups_of_similar(met: DataFrame, docs: DataFrame, firsts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Join the nodes that ``meetings`` brought together and that are similar: node and root.
+
+    ``docs`` has doc_id and text, and ``firsts`` names for each node one document with its set.
+    """
+    pairs = (met.where("y is not null").groupBy("x", "y").agg(F.sum("shared").alias("shared"), F.min("missing").alias("missing"))
+             .where("shared >= missing").select("x", "y"))
+    groups = components(stage(similar_pairs(stage(pairs, "pairs"), docs, firsts, width, percent), "links"))
+    entries = met.where("y is null").select("list", F.col("x").alias("node"), F.col("shared").alias("size"))
+    more = _links_between_groups(entries, groups, docs, firsts, width, percent)
+    if more is None:
+        return groups
+    return components(groups.select(F.col("node").alias("x"), F.col("root").alias("y")).unionByName(more))
+
+
 def _links_between_groups(entries: DataFrame, groups: DataFrame, docs: DataFrame, firsts: DataFrame,
                           width: int, percent: int) -> DataFrame | None:
     """Links among the members of long lists that still lie in different groups.
