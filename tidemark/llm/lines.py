@@ -50,28 +50,28 @@ def near_equal_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
     Of each group the line with the smallest (doc_id, place) is kept.
     """
     lines = _lines(docs)
-    signed = lines.select("doc_id", "same_text", "place", F.xxhash64("line").alias("id"), F.length("line").alias("length"),
+    signed = lines.select("doc_id", "same_text", "place", F.xxhash64("line").alias("id"),
                           _signature(F.col("line")).alias("s"))
     at = F.struct("doc_id", "same_text", "place")
-    signed = stage(signed.select("doc_id", "same_text", "place", "id", "length",
+    signed = stage(signed.select("doc_id", "same_text", "place", "id",
                                  *[F.get("s", F.lit(i)).alias(f"s{i}") for i in range(SIGNATURE)]), "lines")
-    distinct = signed.groupBy("id").agg(F.count("*").alias("copies"), F.max("length").alias("length"),
-                                        *[F.max(f"s{i}").alias(f"s{i}") for i in range(SIGNATURE)])
+    distinct = stage(signed.groupBy("id").agg(F.count("*").alias("copies"), *[F.max(f"s{i}").alias(f"s{i}") for i in range(SIGNATURE)]),
+                     "distinct-lines")
     # A line with one word start has no pair and meets others by that one.
     band = F.array(F.when(F.col("s1").isNull(), F.xxhash64("s0")),
                    *[F.when(F.col(f"s{j}").isNotNull(), F.xxhash64(f"s{i}", f"s{j}")) for i, j in BANDS])
-    bands = stage(distinct.select("id", "length", F.explode(F.array_compact(band)).alias("band")), "line-bands")
-    first = bands.groupBy("band").agg(F.min(F.struct("id", "length")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    close = 100 * F.least("length", "first.length") >= (percent - 10) * F.greatest("length", "first.length")
-    pairs = stage(bands.join(first, "band").where("id <> first.id").where(close)
-                  .select("id", F.col("first.id").alias("other")).distinct(), "line-pairs")
+    bands = distinct.select(F.explode(F.array_compact(band)).alias("band"), "id")
+    first = bands.groupBy("band").agg(F.min("id").alias("other"), F.count("*").alias("n")).where("n > 1").select("band", "other")
+    pairs = stage(bands.join(first, "band").where("id <> other").select("id", "other").distinct(), "line-pairs")
     wanted = stage(pairs.select(F.explode(F.array("id", "other")).alias("id")).distinct(), "compared-lines")
     side = F.broadcast(wanted) if wanted.count() <= MOST_BROADCAST else wanted.hint("shuffle_hash")
-    texts = lines.withColumn("id", F.xxhash64("line")).join(side, "id").groupBy("id").agg(F.max("line").alias("line"))
-    texts = stage(texts.select("id", _shingles(F.col("line")).alias("set")), "line-sets")
-    common = F.size(F.array_intersect("set", "other_set"))
-    links = (pairs.join(texts, "id").join(texts.select(F.col("id").alias("other"), F.col("set").alias("other_set")), "other")
-             .where(100 * common >= percent * (F.size("set") + F.size("other_set") - common)).select("id", "other"))
+    texts = stage(lines.select(F.xxhash64("line").alias("id"), "line").join(side, "id").dropDuplicates(["id"]), "line-texts")
+    sides = texts.select(F.col("id").alias("other"), F.col("line").alias("other_line"))
+    close = 100 * F.least(F.length("line"), F.length("other_line")) >= (percent - 10) * F.greatest(F.length("line"), F.length("other_line"))
+    compared = (pairs.join(texts, "id").join(sides, "other").where(close)
+                .select("id", "other", _shingles(F.col("line")).alias("a"), _shingles(F.col("other_line")).alias("b")))
+    common = F.size(F.array_intersect("a", "b"))
+    links = compared.where(100 * common >= percent * (F.size("a") + F.size("b") - common)).select("id", "other")
     groups = components(stage(links, "line-links"))
     members = groups.select(F.col("node").alias("id"), "root").unionByName(
         groups.select(F.col("root").alias("id"), "root").distinct())
