@@ -1,7 +1,7 @@
 """Scoring texts with a smoothed character n-gram model, run as a weighted backoff automaton.
 
 A text is its words, A-Z as a-z, joined by single spaces and closed by an end mark. Contexts of
-up to five bytes are states. A seen continuation is an arc with its log-probability; a failure
+up to four bytes are states. A seen continuation is an arc with its log-probability; a failure
 arc with a backoff weight leads to the next shorter context. One pass from left to right
 carries the state and adds up the weights.
 
@@ -20,12 +20,12 @@ from tidemark.llm.staging import stage
 from tidemark.llm.text import texts, window_hashes, words
 
 _U = np.uint64
-ORDER = 6
+ORDER = 5
 NAME_BITS = 56  # an n-gram of up to 7 bytes fits below
 END = b"\n"  # never part of a word
 END_WORD = _U(0x5EED)
 DISCOUNT = 0.75
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 WORD_PARTS = 256
 LANE = 256
 SYMBOLS = 256
@@ -55,11 +55,12 @@ def _encoded(tokens: list[bytes]) -> bytes:
     return END * (ORDER - 1) + b" ".join(tokens) + END
 
 
-def _counted(keys: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys of a block and how often each occurs in documents to learn from."""
-    distinct = np.unique(keys)
+def _counted(keys: list[np.ndarray], learn: list[bool]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of a block's texts and how often each occurs in those to learn from."""
+    none = [keys[0][:0]]
+    seen, n = np.unique(np.concatenate([k for k, ok in zip(keys, learn) if ok] or none), return_counts=True)
+    distinct = np.union1d(seen, np.concatenate([k for k, ok in zip(keys, learn) if not ok] or none))
     counts = np.zeros(len(distinct), np.int64)
-    seen, n = np.unique(learned, return_counts=True)
     counts[np.searchsorted(distinct, seen)] = n
     return distinct, counts
 
@@ -68,16 +69,13 @@ def _ask(rows: pa.Table) -> pa.Table:
     """What one block asks for: its distinct words and n-grams, with its own counts."""
     out: list[tuple] = []
     split = [words(t) for t in texts(rows["text"].combine_chunks())]
-    learn = np.array(rows["learn"].to_pylist(), bool)
+    learn = rows["learn"].to_pylist()
     block = rows["block"][0].as_py()
-    empty = np.empty(0, np.int64)
-    per_word = [_word_keys(w) for w in split]
-    keys, counts = _counted(np.concatenate(per_word), np.concatenate([k for k, ok in zip(per_word, learn) if ok] or [empty.view(_U)]))
+    keys, counts = _counted([_word_keys(w) for w in split], learn)
     edges = np.searchsorted((keys >> _U(56)).astype(np.int64), np.arange(WORD_PARTS + 1))
     out += [(block, WORDS, p, _pack(keys, edges[p], edges[p + 1]), _pack(counts, edges[p], edges[p + 1]))
             for p in np.flatnonzero(np.diff(edges)).tolist()]
-    per_text = [_grams(np.frombuffer(_encoded(w), np.uint8)) for w in split]
-    keys, counts = _counted(np.concatenate(per_text), np.concatenate([k for k, ok in zip(per_text, learn) if ok] or [empty]))
+    keys, counts = _counted([_grams(np.frombuffer(_encoded(w), np.uint8)) for w in split], learn)
     part = (keys >> 8) & 255  # all contexts of an n-gram end with this byte
     order = np.argsort(part, kind="stable")
     keys, counts, edges = keys[order], counts[order], np.searchsorted(part[order], np.arange(SYMBOLS + 1))
@@ -135,7 +133,7 @@ def _answer(rows: pa.Table) -> pa.Table:
                 j = _found(np.unique((wanted >> 8) & ((1 << 8 * (k - 1)) - 1)), contexts)
                 # Bits above the bytes tell an n-gram of k bytes (k) from a context of k - 1 bytes (k + 8).
                 names += [grams[i] | (k << NAME_BITS), contexts[j] | ((k + 8) << NAME_BITS)]
-                weights += [p[i], backoff[j]]
+                weights += [p[i].astype(np.float32), backoff[j].astype(np.float32)]
             out.append((b, kind, part, np.concatenate(names).tobytes(), np.concatenate(weights).tobytes(), 0, 0))
     kinds = [pa.int32()] * 3 + [pa.binary()] * 2 + [pa.int64()] * 2
     return pa.table([pa.array(c, k) for c, k in zip(zip(*out), kinds)],
@@ -153,7 +151,7 @@ class Automaton:
         levels = [np.sort(value[kind == k + 9]) for k in range(1, ORDER)]  # contexts of 1, 2, .. bytes
         first = np.cumsum([1] + [len(c) for c in levels])
         self.next = np.zeros((first[-1], width), np.int32)
-        self.weight = np.zeros((first[-1], width), np.float64)
+        self.weight = np.zeros((first[-1], width), np.float32)
         self.weight[0] = -np.log10(SYMBOLS)
         self.symbols = symbols
         if len(levels[0]):
@@ -193,7 +191,7 @@ class Automaton:
         active = np.searchsorted(-lengths, -np.arange(1, LANE + ORDER), side="right")
         state, total = np.zeros(len(text), np.int64), np.zeros(len(text))
         width, next_, weight = self.next.shape[1], self.next.ravel(), self.weight.ravel()
-        symbols = self.symbols[data].astype(np.uint8)
+        symbols = self.symbols[data]
         for step, n in enumerate(active.tolist()):
             if not n:
                 break
@@ -217,8 +215,8 @@ def _score(docs: pa.Table, answers: pa.Table) -> pa.Table:
     encoded = [_encoded(w) for w in split]
     used = np.bincount(np.frombuffer(b"".join(encoded), np.uint8), minlength=SYMBOLS) > 0
     names = np.frombuffer(b"".join(k for k in answers["keys"].to_pylist() if k), np.int64)
-    arcs = np.frombuffer(b"".join(w for w, k in zip(weights, kinds) if k == GRAMS), np.float64)
-    model = Automaton(names, arcs, np.where(used, np.cumsum(used) - 1, 0))
+    arcs = np.frombuffer(b"".join(w for w, k in zip(weights, kinds) if k == GRAMS), np.float32)
+    model = Automaton(names, arcs, np.where(used, np.cumsum(used) - 1, 0).astype(np.uint8))
     return pa.table({"doc_id": docs["doc_id"], "learn": docs["learn"], "n_tokens": n_tokens,
                      "n_known": np.bincount(of, counts[at] > 0, len(split)).astype(np.int64),
                      "log_counts": np.bincount(of, np.log10(counts[at] + 1.0), len(split)),
