@@ -135,3 +135,16 @@ def test_manifest_resolution_tolerates_odd_entries(spark, scratch_dir):
            for r in scan_manifest(spark, manifest, rebase=("s3a://lz/", "file://" + root + "/")).collect()}
     assert sum(n for n, _ in got.values()) == sum(1 for r in rows if r[-1] in got)
     assert all(n == c for n, c in got.values())
+
+
+def test_only_one_complete_object_is_an_event_line(spark):
+    """The broken lines are made up for this test."""
+    from tidemark.sources.archives import is_json_object, parse_events
+
+    good = ['{"type": "CreateEvent"}', ' {"type": {"a": 1}} ', "{}"]
+    bad = ['{"type": "CreateEvent"} tail', '{"type": "a"}{"type": "b"}', '{"type": "a"},{"type": "b"}', "{'type': 'CreateEvent'}",
+           '{"type": "Create', '["type"]', "", "  "]
+    lines = spark.createDataFrame([(x,) for x in good + bad], "line string")
+    found = {r.line: r.ok for r in lines.select("line", is_json_object("line").alias("ok")).collect()}
+    assert found == {x: True for x in good} | {x: False for x in bad}
+    assert parse_events(lines).where("type is not null").count() == 2

@@ -111,6 +111,25 @@ def test_scheduled_daily_run_lands_pending_hours_once(spark, scratch_dir):
     assert read_ledger(spark, folders["ledger"]).count() == 3
 
 
+def test_daily_run_counts_what_a_stopped_run_had_landed(spark, scratch_dir):
+    from datetime import datetime, timezone
+
+    from tidemark.sources.landing import land_archives
+
+    fresh = [event(i, f"2024-01-01T{21 + i % 3}:10:00Z") for i in range(8)]
+    downloads, as_of = os.path.join(scratch_dir, "downloads"), datetime(2024, 1, 2, 0, 15, tzinfo=timezone.utc)
+    paths = write_archives(downloads, fresh)
+    series = []
+    for name in ("whole", "stopped"):
+        work = os.path.join(scratch_dir, name)
+        folders = pipelines.work_folders(work)
+        spark.createDataFrame([(1, PREFIX + "2024-01-01-20.json.gz")], "entry_id BIGINT, url STRING").write.parquet(folders["ledger"])
+        if name == "stopped":  # after the ledger was written, before anything was counted
+            land_archives(spark, paths, folders["landing"], folders["ledger"], PREFIX)
+        series.append(_series(pipelines.scheduled_daily_run(spark, work, downloads, as_of)))
+    assert series[0] == series[1] and {n for g, _, n, _ in series[1] if g == "day"} == {8}
+
+
 def test_keyed_merge_is_idempotent_and_keeps_earliest(spark, scratch_dir):
     from tidemark.sources.keyed import keyed_summary, merge_deliveries
 

@@ -103,9 +103,14 @@ def is_blank(line: Column | str) -> Column:
 
 
 def is_json_object(line: Column | str) -> Column:
-    """True when the text is one complete JSON object, whatever the types of its fields."""
+    """True when the text is one complete JSON object, whatever the types of its fields.
+
+    The JSON functions alone each accept some other text: one that goes on after the object, two
+    objects in a row or single quotes.
+    """
     c = F.col(line) if isinstance(line, str) else line
-    return F.json_object_keys(c).isNotNull()
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(c).isNotNull() & F.try_parse_json(c).isNotNull() & alone, F.lit(False))
 
 
 def parse_events(lines: DataFrame, line: str = "line", schema: StructType = FEED_EVENT_SCHEMA) -> DataFrame:
@@ -113,7 +118,7 @@ def parse_events(lines: DataFrame, line: str = "line", schema: StructType = FEED
 
     Blank and malformed lines give all-null event fields, so no event can match on them.
     """
-    parsed = F.from_json(F.col(line), schema)
+    parsed = F.when(is_json_object(line), F.from_json(F.col(line), schema))
     others = [c for c in lines.columns if c not in schema.fieldNames()]
     return lines.select(*others, *[parsed.getField(f).alias(f) for f in schema.fieldNames()])
 
