@@ -20,6 +20,7 @@ SYMBOLS = b"#*$%&|<>"
 WINDOW = 8
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
+MOST_BROADCAST = 10_000  # languages, of under 1 kB each
 # Frequent function words of English, German, French and Spanish.
 COMMON_WORDS = """the of and to in that is was for it with as on be at by this from are or an not
 der die und das von zu den mit sich des auf ist im dem nicht ein eine als
@@ -110,7 +111,9 @@ def judge(docs: DataFrame, most_class_distance: float = 0.22, most_word_distance
     references = rows.where(~F.col("base_failed")).groupBy("lang").agg(
         F.array(*[F.percentile_approx(F.col("classes")[i], 0.5) for i in range(CLASSES)]).alias("classes_of_lang"),
         F.array(*[F.avg(F.col("common")[i]) for i in range(len(COMMON_WORDS) + 1)]).alias("common_of_lang"))
-    compared = rows.join(references, "lang", "left")
+    references = stage(references, "languages")  # one short row each
+    few = references.count() <= MOST_BROADCAST
+    compared = rows.join(F.broadcast(references) if few else references, "lang", "left")
     for c in SHARES:
         compared = compared.withColumn(f"{c}_distance", js_distance(F.col(c), F.col(f"{c}_of_lang")))
     far = (F.col("n_words") >= least_judged) & ((F.col("classes_distance") > most_class_distance)
