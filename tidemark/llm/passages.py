@@ -29,11 +29,18 @@ def bands_for(similarity: float, rows: int = ROWS_PER_BAND, recall: float = RECA
     return int(np.ceil(np.log(1 - recall) / np.log(1 - similarity**rows)))
 
 
-def _band_keys(shingles: np.ndarray, bands: int) -> np.ndarray:
-    """One key per band, from the smallest of differently mixed shingle hashes."""
+def _band_keys(sets: list[np.ndarray], bands: int) -> np.ndarray:
+    """A row of keys per set, one per band, from the smallest of differently mixed shingle hashes."""
     seeds = mix(np.arange(1, bands * ROWS_PER_BAND + 1).astype(_U)) | _U(1)
-    smallest = np.array([((shingles * seed) ^ ((shingles * seed) >> _U(32))).min() for seed in seeds])
-    return mix(mix(smallest.reshape(bands, ROWS_PER_BAND) * seeds[:ROWS_PER_BAND]).sum(1) + np.arange(bands).astype(_U))
+    shingles = np.concatenate(sets)
+    starts = np.cumsum([0] + [len(s) for s in sets[:-1]])
+    smallest = np.empty((len(sets), len(seeds)), _U)
+    for i, seed in enumerate(seeds):
+        mixed = shingles * seed
+        mixed ^= mixed >> _U(32)
+        smallest[:, i] = np.minimum.reduceat(mixed, starts)
+    rows = smallest.reshape(len(sets), bands, ROWS_PER_BAND) * seeds[:ROWS_PER_BAND]
+    return mix(mix(rows).sum(2) + np.arange(bands).astype(_U))
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 50, width: int = 5, percent: int = 75) -> DataFrame:
@@ -51,7 +58,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, width: int = 5, pe
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row per passage with the node of its set; per batch, its sets' list entries."""
         for batch in batches:
-            rows, keys, known = [], [], {}
+            rows, known = [], {}
             for item, doc_id, place, line in zip(*(c.to_pylist() for c in batch.columns[:3]), texts(batch.column(3))):
                 tokens = words(line)
                 if len(tokens) < least_words:
@@ -59,14 +66,12 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, width: int = 5, pe
                 s = np.unique(window_hashes(tokens, width))
                 node = set_node(s)
                 rows.append((item, doc_id, place, len(tokens), node))
-                if node not in known:
-                    known[node] = len(s)
-                    keys.append(_band_keys(s, bands))
+                known[node] = s
             if not rows:
                 continue
             nodes = np.repeat(np.fromiter(known, np.int64), bands)
-            sizes = np.repeat(np.fromiter(known.values(), np.int32), bands)
-            packed = packed_postings([np.concatenate(keys), nodes, sizes, np.zeros(len(nodes), np.int8)], parts)
+            sizes = np.repeat(np.array([len(s) for s in known.values()], np.int32), bands)
+            packed = packed_postings([_band_keys(list(known.values()), bands).ravel(), nodes, sizes, np.zeros(len(nodes), np.int8)], parts)
             kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64()]
             names = ["item", "doc_id", "passage", "n_words", "node"]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)]
