@@ -14,6 +14,7 @@ from tidemark.plans import (
     quality,
     refresh,
     report,
+    repositories,
     seasonality,
 )
 
@@ -49,6 +50,8 @@ JOBS = [
     (seasonality.policy_change_effect, seasonality.POLICY_CHANGE_EFFECT_SQL),
     (seasonality.anomalous_days, seasonality.ANOMALOUS_DAYS_SQL),
     (seasonality.hourly_profile_monthly, seasonality.HOURLY_PROFILE_MONTHLY_SQL),
+    (repositories.repository_registry, repositories.REPOSITORY_REGISTRY_SQL),
+    (repositories.repo_activation_monthly, repositories.REPO_ACTIVATION_MONTHLY_SQL),
     (quality.archive_completeness_daily, quality.ARCHIVE_COMPLETENESS_DAILY_SQL),
     (ledger.ledger_hours, ledger.LEDGER_HOURS_SQL),
     (ledger.high_water_mark, ledger.HIGH_WATER_MARK_SQL),
