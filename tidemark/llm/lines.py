@@ -27,6 +27,16 @@ def _shingles(line: Column) -> Column:
     return F.when(F.length(line) < SHINGLE, F.array(line)).otherwise(F.array_distinct(found))
 
 
+def _similar(line: Column, other: Column, percent: int) -> Column:
+    """Whether two lines' shingle sets have a Jaccard similarity of ``percent`` in a hundred.
+
+    The sets are bound to a lambda's variable, so each is built once however often it is used.
+    """
+    sets = F.array(F.struct(_shingles(line).alias("a"), _shingles(other).alias("b")))
+    return F.exists(sets, lambda s: (100 + percent) * F.size(F.array_intersect(s["a"], s["b"]))
+                    >= percent * (F.size(s["a"]) + F.size(s["b"])))
+
+
 def _signature(line: Column) -> Column:
     """The smallest hashes among the line's shingles that start a word.
 
@@ -68,10 +78,8 @@ def near_equal_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
     texts = stage(lines.select(F.xxhash64("line").alias("id"), "line").join(side, "id").dropDuplicates(["id"]), "line-texts")
     sides = texts.select(F.col("id").alias("other"), F.col("line").alias("other_line"))
     close = 100 * F.least(F.length("line"), F.length("other_line")) >= (percent - 10) * F.greatest(F.length("line"), F.length("other_line"))
-    compared = (pairs.join(texts, "id").join(sides, "other").where(close)
-                .select("id", "other", _shingles(F.col("line")).alias("a"), _shingles(F.col("other_line")).alias("b")))
-    common = F.size(F.array_intersect("a", "b"))
-    links = compared.where(100 * common >= percent * (F.size("a") + F.size("b") - common)).select("id", "other")
+    links = (pairs.join(texts, "id").join(sides, "other")
+             .where(close & _similar(F.col("line"), F.col("other_line"), percent)).select("id", "other"))
     groups = components(stage(links, "line-links"))
     members = groups.select(F.col("node").alias("id"), "root").unionByName(
         groups.select(F.col("root").alias("id"), "root").distinct())
