@@ -4,6 +4,7 @@ line counts, resharding and compaction."""
 import gzip
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import event, write_archives
@@ -56,6 +57,48 @@ def test_relanding_replaces_and_restart_lands_once(spark, scratch_dir):
     assert sorted(r.entry_id for r in read_ledger(spark, led).collect()) == [1, 2, 3]
 
 
+def test_a_stopped_landing_changes_nothing_and_the_next_completes_it(spark, scratch_dir, monkeypatch):
+    paths = _archives(os.path.join(scratch_dir, "in"))
+    root, led = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "ledger")
+    landing.land_archives(spark, paths[:2], root, led, PREFIX)
+    before, files = _summary(spark, root), {f for _, _, fs in os.walk(root) for f in fs if f.endswith(".parquet")}
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as m:
+        m.setattr(landing, "_switch_to", stop)
+        with pytest.raises(InterruptedError):
+            landing.land_archives(spark, paths, root, led, PREFIX, skip_recorded=False)
+    assert _summary(spark, root) == before
+    landing.land_archives(spark, paths, root, led, PREFIX)
+    assert _summary(spark, root) == before | {"2019-02-01-2.json": (3, 0, 0)}
+    assert files <= {f for _, _, fs in os.walk(root) for f in fs}
+
+
+def test_relanding_as_empty_removes_the_archive_and_compaction_keeps_it_so(spark, scratch_dir):
+    paths = _archives(os.path.join(scratch_dir, "in"))
+    root = os.path.join(scratch_dir, "landing")
+    rows = landing.landing_rows(landing.read_raw_lines(spark, paths))
+    landing.write_archives(spark, rows, root, ["2019-02-01-0.json", "2019-02-01-1.json", "2019-02-01-2.json"])
+    landing.write_archives(spark, rows.limit(0), root, ["2019-02-01-1.json"])
+    left = {"2019-02-01-0.json": (3, 0, 0), "2019-02-01-2.json": (3, 0, 0)}
+    assert _summary(spark, root) == left
+    landing.compact(spark, root)
+    assert _summary(spark, root) == left
+    assert spark.read.parquet(root).count() == 6
+
+
+def test_landing_into_a_table_written_by_other_means_keeps_its_archives(spark, scratch_dir):
+    paths = _archives(os.path.join(scratch_dir, "in"))
+    root = os.path.join(scratch_dir, "landing")
+    landing.landing_rows(landing.read_raw_lines(spark, paths[:2])).write.partitionBy("source_day").parquet(root)
+    landing.write_archives(spark, landing.landing_rows(landing.read_raw_lines(spark, paths[1:])), root,
+                           ["2019-02-01-1.json", "2019-02-01-2.json"])
+    assert _summary(spark, root) == {"2019-02-01-0.json": (3, 0, 0), "2019-02-01-1.json": (8, 2, 1),
+                                     "2019-02-01-2.json": (3, 0, 0)}
+
+
 def test_count_lines_counts_blank_and_bad_lines(spark, scratch_dir):
     path = os.path.join(scratch_dir, "2019-02-01-0.json.gz")
     with gzip.open(path, "wt") as fh:
