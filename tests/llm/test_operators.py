@@ -218,6 +218,16 @@ def test_passages_that_repeat_are_found_once_and_others_left(spark):
     assert [r["doc_id"] for r in rows if not r["removed"]] == [0] and {r["first_doc_id"] for r in rows} == {0}
 
 
+def test_passages_are_found_across_line_ends_and_inside_longer_lines(spark):
+    shared = sentence(901, 60).split()
+    wrapped = "\n".join(" ".join(shared[i:i + 12]) for i in range(0, 60, 12))
+    texts = [f"{sentence(1, 90)} {' '.join(shared)} {sentence(2, 90)}", f"{sentence(3, 20)}\n{wrapped}\n{sentence(4, 20)}",
+             f"{sentence(5, 70)} {' '.join(shared)}", " ".join(shared[:49]), "na " * 80]
+    rows = {(r["doc_id"], r["passage"], r["start"], r["n_words"], r["first_doc_id"], r["removed"])
+            for r in passages.repeated_passages(frame(spark, texts)).collect()}
+    assert rows == {(0, 0, 90, 60, 0, False), (2, 0, 70, 60, 0, True)} | {(1, i, 0, 12, 0, True) for i in range(1, 6)}
+
+
 def test_lines_leave_one_of_each_near_equal_group(spark):
     line = sentence(11, 40)
     texts = [f"{line}\n\n{sentence(i, 12)}" for i in range(5)] + [line + " more", "ab", "ab", None, "", sentence(50, 30)]
