@@ -237,6 +237,13 @@ def test_lines_leave_one_of_each_near_equal_group(spark):
     assert [out[i]["text"] for i in range(5, 11)] == ["", "ab", "", None, "", sentence(50, 30)]
 
 
+def test_near_equal_lines_without_spaces_meet_wherever_they_differ(spark):
+    line = sentence(12, 40).replace(" ", "")
+    texts = [line, "#" + line[1:], line[:-1] + "#", "abcdefghi", "abcdefghij", "abcdefgh"]
+    left = [r["text"] for r in lines.deduplicate_lines(frame(spark, texts)).orderBy("doc_id").collect()]
+    assert left == [line, "", "", "abcdefghi", "", ""]
+
+
 def test_language_model_matches_plain_recursion_and_sums_to_one(spark):
     texts = [sentence(i % 7, 30) for i in range(30)] + odd_texts()
     docs = frame(spark, texts)

@@ -1,30 +1,34 @@
 """Fuzzy line deduplication: of lines that are nearly equal anywhere in a corpus, one stays.
 
 Lines are compared by their sets of five-character shingles. MinHash finds candidates: of a
-line's shingles that start a word, the four with the smallest hashes are its signature, and
-two lines meet if any two of the four agree. Candidates are verified by exact Jaccard
-similarity and joined into groups by union-find. Everything runs as DataFrame expressions.
+line's nine-character shingles, the six with the smallest hashes are its signature, and two
+lines meet if any two of the six agree. Very short lines have few of those and also meet by
+any five-character shingle. Candidates are verified by exact Jaccard similarity and joined into
+groups by union-find. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
 from tidemark.llm.staging import stage
 
-SIGNATURE = 4
-BANDS = [(0, 1), (0, 2), (1, 2), (0, 3), (1, 3), (2, 3)]
+SIGNATURE = 6
+BANDS = list(combinations(range(SIGNATURE), 2))
 SHINGLE = 5
-WORD_START = 9
+SIGNED_SHINGLE = 9  # rarer than those compared, so that fewer unlike lines meet
+SHORT_LINE = SIGNED_SHINGLE + 1
 MOST_BROADCAST = 1_000_000
 
 
-def _shingles(line: Column) -> Column:
-    """The distinct five-character shingles of a line; a shorter line is one shingle."""
-    found = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1))
-    return F.when(F.length(line) < SHINGLE, F.array(line)).otherwise(F.array_distinct(found))
+def _shingles(line: Column, width: int = SHINGLE) -> Column:
+    """The distinct shingles of ``width`` characters of a line; a shorter line is one shingle."""
+    found = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{width}}}))"), F.lit(1))
+    return F.when(F.length(line) < width, F.array(line)).otherwise(F.array_distinct(found))
 
 
 def _similar(line: Column, other: Column, percent: int) -> Column:
@@ -38,13 +42,11 @@ def _similar(line: Column, other: Column, percent: int) -> Column:
 
 
 def _signature(line: Column) -> Column:
-    """The smallest hashes among the line's shingles that start a word.
+    """The smallest hashes among all of the line's shingles.
 
     Which shingles count depends on the shingle alone, so similar lines choose alike.
     """
-    starts = F.regexp_extract_all(line, F.lit(f"(?s)(?:^| )(?=([^ ].{{0,{WORD_START - 1}}}))"), F.lit(1))
-    hashes = F.sort_array(F.transform(starts, lambda s: F.xxhash64(s)))
-    return F.slice(F.array_distinct(F.slice(hashes, 1, 4 * SIGNATURE)), 1, SIGNATURE)
+    return F.slice(F.sort_array(F.transform(_shingles(line, SIGNED_SHINGLE), lambda s: F.xxhash64(s))), 1, SIGNATURE)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -67,10 +69,12 @@ def near_equal_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
                                  *[F.get("s", F.lit(i)).alias(f"s{i}") for i in range(SIGNATURE)]), "lines")
     distinct = stage(signed.groupBy("id").agg(F.count("*").alias("copies"), *[F.max(f"s{i}").alias(f"s{i}") for i in range(SIGNATURE)]),
                      "distinct-lines")
-    # A line with one word start has no pair and meets others by that one.
+    # A line with one shingle has no pair and meets others by that one.
     band = F.array(F.when(F.col("s1").isNull(), F.xxhash64("s0")),
                    *[F.when(F.col(f"s{j}").isNotNull(), F.xxhash64(f"s{i}", f"s{j}")) for i, j in BANDS])
-    bands = distinct.select(F.explode(F.array_compact(band)).alias("band"), "id")
+    short = (lines.where(F.length("line") <= SHORT_LINE).select(F.xxhash64("line").alias("id"), "line").distinct()
+             .select(F.explode(F.transform(_shingles(F.col("line")), lambda s: F.xxhash64(s))).alias("band"), "id"))
+    bands = distinct.select(F.explode(F.array_compact(band)).alias("band"), "id").unionByName(short)
     first = bands.groupBy("band").agg(F.min("id").alias("other"), F.count("*").alias("n")).where("n > 1").select("band", "other")
     pairs = stage(bands.join(first, "band").where("id <> other").select("id", "other").distinct(), "line-pairs")
     wanted = stage(pairs.select(F.explode(F.array("id", "other")).alias("id")).distinct(), "compared-lines")
