@@ -244,6 +244,13 @@ def test_near_equal_lines_without_spaces_meet_wherever_they_differ(spark):
     assert left == [line, "", "", "abcdefghi", "", ""]
 
 
+def test_lines_that_repeat_themselves_match_by_their_distinct_shingles(spark):
+    phrase = sentence(13, 12) + " "
+    texts = ["-" * 40, "-" * 80, phrase * 2, phrase * 4]
+    left = [r["text"] for r in lines.deduplicate_lines(frame(spark, texts)).orderBy("doc_id").collect()]
+    assert left == [texts[0], "", texts[2], ""]
+
+
 def test_language_model_matches_plain_recursion_and_sums_to_one(spark):
     texts = [sentence(i % 7, 30) for i in range(30)] + odd_texts()
     docs = frame(spark, texts)

@@ -79,9 +79,10 @@ def near_equal_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
     pairs = stage(bands.join(first, "band").where("id <> other").select("id", "other").distinct(), "line-pairs")
     wanted = stage(pairs.select(F.explode(F.array("id", "other")).alias("id")).distinct(), "compared-lines")
     side = F.broadcast(wanted) if wanted.count() <= MOST_BROADCAST else wanted.hint("shuffle_hash")
-    texts = stage(lines.select(F.xxhash64("line").alias("id"), "line").join(side, "id").dropDuplicates(["id"]), "line-texts")
-    sides = texts.select(F.col("id").alias("other"), F.col("line").alias("other_line"))
-    close = 100 * F.least(F.length("line"), F.length("other_line")) >= (percent - 10) * F.greatest(F.length("line"), F.length("other_line"))
+    texts = stage(lines.select(F.xxhash64("line").alias("id"), "line").join(side, "id").dropDuplicates(["id"])
+                  .withColumn("size", F.size(_shingles(F.col("line")))), "line-texts")
+    sides = texts.select(F.col("id").alias("other"), F.col("line").alias("other_line"), F.col("size").alias("other_size"))
+    close = 100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")
     links = (pairs.join(texts, "id").join(sides, "other")
              .where(close & _similar(F.col("line"), F.col("other_line"), percent)).select("id", "other"))
     groups = components(stage(links, "line-links"))
