@@ -251,6 +251,14 @@ def test_lines_that_repeat_themselves_match_by_their_distinct_shingles(spark):
     assert left == [texts[0], "", texts[2], ""]
 
 
+def test_lines_that_meet_only_beside_an_unlike_line_are_compared(spark):
+    common = sentence(14, 6)
+    pairs = [f"{common} {sentence(i, 14)}" for i in range(200, 400)]
+    texts = pairs + [line + " more" for line in pairs]
+    gone = {r["doc_id"]: r["removed_lines"] for r in lines.deduplicate_lines(frame(spark, texts)).collect()}
+    assert gone == {i: int(i >= 200) for i in range(400)}
+
+
 def test_language_model_matches_plain_recursion_and_sums_to_one(spark):
     texts = [sentence(i % 7, 30) for i in range(30)] + odd_texts()
     docs = frame(spark, texts)

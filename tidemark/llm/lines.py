@@ -4,7 +4,9 @@ Lines are compared by their sets of five-character shingles. MinHash finds candi
 line's nine-character shingles, the six with the smallest hashes are its signature, and two
 lines meet if any two of the six agree. Very short lines have few of those and also meet by
 any five-character shingle. Candidates are verified by exact Jaccard similarity and joined into
-groups by union-find. Everything runs as DataFrame expressions.
+groups by union-find. Of lines that meet, each is first compared with one; where that leaves
+them in different groups, those of different groups are compared with each other, in blocks
+of bounded size. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ SHINGLE = 5
 SIGNED_SHINGLE = 9  # rarer than those compared, so that fewer unlike lines meet
 SHORT_LINE = SIGNED_SHINGLE + 1
 MOST_BROADCAST = 1_000_000
+BLOCK = 128
 
 
 def _shingles(line: Column, width: int = SHINGLE) -> Column:
@@ -56,6 +59,28 @@ def _lines(docs: DataFrame) -> DataFrame:
             .where(F.trim("line") != ""))
 
 
+def _pairs_between_groups(met: DataFrame, groups: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """Lines that meet in a band, lie in different groups and have sets of fitting sizes: id and other.
+
+    ``met`` has band, id and other, the line that all of the band were compared with. Every two
+    blocks of a band's lines are joined under a key of their own.
+    """
+    rooted = stage(met.join(groups.withColumnRenamed("node", "id"), "id", "left").join(sizes, "id")
+                   .select("band", "id", "other", "size", F.coalesce("root", "id").alias("root")), "rooted-lines")
+    mixed = stage(rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
+                  .where("low <> high and n > 2").select("band", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "mixed-bands")
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    dealt = (rooted.where("id <> other").join(mixed, "band").withColumn("own", own)
+             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("band", F.least("own", "with").alias("a"), F.greatest("own", "with").alias("b"), "own", "id", "root", "size"))
+    dealt = stage(dealt, "line-blocks")
+    others = dealt.select("band", "a", "b", *[F.col(c).alias(f"other_{c}") for c in ("own", "id", "root", "size")])
+    fit = 100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")
+    once = F.when(F.col("a") == F.col("b"), F.col("id") < F.col("other_id")).otherwise(F.col("own") < F.col("other_own"))
+    return (dealt.join(others, ["band", "a", "b"]).where(once & fit & (F.col("root") != F.col("other_root")))
+            .select("id", F.col("other_id").alias("other")).distinct())
+
+
 def near_equal_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Every line that repeats or nearly repeats another: doc_id, same_text, place and kept.
 
@@ -76,16 +101,22 @@ def near_equal_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
              .select(F.explode(F.transform(_shingles(F.col("line")), lambda s: F.xxhash64(s))).alias("band"), "id"))
     bands = distinct.select(F.explode(F.array_compact(band)).alias("band"), "id").unionByName(short)
     first = bands.groupBy("band").agg(F.min("id").alias("other"), F.count("*").alias("n")).where("n > 1").select("band", "other")
-    pairs = stage(bands.join(first, "band").where("id <> other").select("id", "other").distinct(), "line-pairs")
+    met = stage(bands.join(first, "band"), "lines-that-meet")
+    pairs = stage(met.where("id <> other").select("id", "other").distinct(), "line-pairs")
     wanted = stage(pairs.select(F.explode(F.array("id", "other")).alias("id")).distinct(), "compared-lines")
     side = F.broadcast(wanted) if wanted.count() <= MOST_BROADCAST else wanted.hint("shuffle_hash")
     texts = stage(lines.select(F.xxhash64("line").alias("id"), "line").join(side, "id").dropDuplicates(["id"])
                   .withColumn("size", F.size(_shingles(F.col("line")))), "line-texts")
     sides = texts.select(F.col("id").alias("other"), F.col("line").alias("other_line"), F.col("size").alias("other_size"))
     close = 100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")
-    links = (pairs.join(texts, "id").join(sides, "other")
-             .where(close & _similar(F.col("line"), F.col("other_line"), percent)).select("id", "other"))
-    groups = components(stage(links, "line-links"))
+
+    def links(pairs: DataFrame) -> DataFrame:
+        return stage(pairs.join(texts, "id").join(sides, "other")
+                     .where(close & _similar(F.col("line"), F.col("other_line"), percent)).select("id", "other"), "line-links")
+
+    groups = components(links(pairs))
+    more = links(stage(_pairs_between_groups(met, groups, texts.select("id", "size"), percent), "pairs-between-groups"))
+    groups = components(groups.select(F.col("node").alias("id"), F.col("root").alias("other")).unionByName(more))
     members = groups.select(F.col("node").alias("id"), "root").unionByName(
         groups.select(F.col("root").alias("id"), "root").distinct())
     repeated = distinct.where("copies > 1").select("id").join(members, "id", "full").select("id", F.coalesce("root", "id").alias("root"))
