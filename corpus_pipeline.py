@@ -29,10 +29,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_similar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of every group of near-equal documents, keep the one with the smallest id."""
-    groups = similar_documents.similar_documents(docs)
-    copies = groups.where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+    """Of every group of near-equal documents, keep the one with the smallest id.
+
+    Rows that share an id but not the text are different documents; of rows that share both, one stays.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = similar_documents.similar_documents(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    members = groups.select(F.col("doc_id").alias("_key"), "component_id").join(keyed.select("_key", "doc_id").distinct(), "_key")
+    stays = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "_key")).alias("first")).select("first._key")
+    return keyed.join(stays.hint("shuffle_hash"), "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

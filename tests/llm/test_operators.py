@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tests.llm.corpora import DOCS, frame, odd_texts, sentence
 from tidemark.llm import (
     components,
@@ -208,6 +209,14 @@ def test_similar_documents_equal_brute_force(spark):
     assert got == groups_by_brute_force(texts)
 
 
+def test_near_copies_go_by_id_and_text(spark):
+    copied, unique = sentence(15, 60), sentence(16, 60)
+    rows = [(1, copied), (2, copied + " more"), (2, unique), (3, sentence(17, 60)), (3, sentence(17, 60)), (4, None), (5, "")]
+    docs = spark.createDataFrame([(i, t, "en", "src", len(t or "")) for i, t in rows], DOCS).coalesce(1)
+    left = corpus_pipeline.drop_similar_documents(spark, docs, "").select("doc_id", "text").collect()
+    assert Counter(map(tuple, left)) == Counter([(1, copied), (2, unique), (3, sentence(17, 60)), (4, None), (5, "")])
+
+
 def test_passages_that_repeat_are_found_once_and_others_left(spark):
     shared = sentence(900, 70)
     edited = shared.split()
