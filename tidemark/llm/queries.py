@@ -11,8 +11,10 @@ from tidemark.llm import (
     language_model,
     lines,
     mixing,
+    neighbours,
     packing,
     passages,
+    periodic_runs,
     quality,
     rules,
     search,
@@ -56,6 +58,26 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.top_k(vectors, F.col("vec_id") % 50 == 0, k=5)
 
 
+def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 vectors nearest to every 100th vector, by Euclidean distance."""
+    return neighbours.nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document its number of periodic runs, the strongest one, and digests of all runs and of the rest.
+
+    The strongest run has the most periods; of equals, the first and then that of the smallest period.
+    """
+    found = periodic_runs.periodic_runs(docs)
+    line = lambda r: F.concat(F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string")), F.lit("\n"))
+    order = lambda r: F.struct((r["length"] / r["period"]).alias("power"), (-r["start"]).alias("start"), (-r["period"]).alias("period"),
+                               r["length"].alias("length"))
+    return found.withColumn("best", F.array_max(F.transform("runs", order))).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("best.start")).alias("start"), F.col("best.length").alias("length"),
+        (-F.col("best.period")).alias("period"), F.expr("(1000 * best.length) div -best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+
+
 def _held_out(groups: int) -> Column:
     """Whether a document is kept from learning: one group of ``groups``, by checksum of its id."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % groups == 2
