@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-FEED_TABLES = ("activity", "archive_lines", "ingest_ledger", "scan_manifest")
+FEED_TABLES = ("activity", "archive_lines", "reissued_lines", "ingest_ledger", "scan_manifest")
 
 
 def data_root() -> str:

@@ -86,7 +86,7 @@ def test_relanding_as_empty_removes_the_archive_and_compaction_keeps_it_so(spark
     assert _summary(spark, root) == left
     landing.compact(spark, root)
     assert _summary(spark, root) == left
-    assert spark.read.parquet(root).count() == 6
+    assert sum(r.lines for r in landing.archive_summary(spark.read.parquet(_day_folder(spark, root, "2019-02-01"))).collect()) == 6
 
 
 def test_landing_into_a_table_written_by_other_means_keeps_its_archives(spark, scratch_dir):
@@ -120,34 +120,94 @@ def test_reshard_keeps_every_line(spark, scratch_dir):
     assert written == sorted(lines)
 
 
+def _day_folder(spark, root, day):
+    (folder,) = [f for f, used in landing.day_folders(spark, root).items() if used and f.endswith(f"source_day={day}")]
+    return folder
+
+
+def _small_files(spark, root, days):
+    df = spark.range(200).select(F.col("id"), F.expr(f"date_add(DATE'2019-02-01', CAST(id % {days} AS INT))").alias("source_day"))
+    named = df.withColumn("source_file", F.concat(F.date_format("source_day", "yyyy-MM-dd"), F.lit("-"), F.expr("id % 5"), F.lit(".json")))
+    named.repartition(10).write.partitionBy("source_day").parquet(root)
+    return lambda: sorted(tuple(r) for r in landing.read_landing(spark, root).select("id", "source_file", "source_day").collect())
+
+
+def _file_names(folder):
+    return sorted(f for f in os.listdir(folder.removeprefix("file:")) if f.endswith(".parquet"))
+
+
 def test_compaction_keeps_rows_and_reduces_files(spark, scratch_dir):
     root = os.path.join(scratch_dir, "t")
-    df = spark.range(200).select(F.col("id"), (F.col("id") % 3).cast("string").alias("source_file"),
-                                 F.expr("date_add(DATE'2019-02-01', CAST(id % 2 AS INT))").alias("source_day"))
-    df.repartition(10).write.partitionBy("source_day").parquet(root)
-    before = sorted(tuple(r) for r in spark.read.parquet(root).collect())
-    files_before = sum(len([f for f in fs if f.endswith(".parquet")]) for _, _, fs in os.walk(root))
+    rows = _small_files(spark, root, days=2)
+    before, old = rows(), {d: len(_file_names(_day_folder(spark, root, d))) for d in ("2019-02-01", "2019-02-02")}
     landing.compact(spark, root)
-    after = sorted(tuple(r) for r in spark.read.parquet(root).collect())
-    files_after = sum(len([f for f in fs if f.endswith(".parquet")]) for _, _, fs in os.walk(root))
-    assert before == after
-    assert files_after == 2 < files_before
+    assert rows() == before and len(before) == 200
+    assert {d: len(_file_names(_day_folder(spark, root, d))) for d in old} == {d: 1 for d in old} and min(old.values()) > 1
+    assert sorted(f[-10:] for f in landing.superseded_folders(spark, root)) == sorted(old)
+    compacted = landing.day_folders(spark, root)
+    landing.compact(spark, root)  # nothing is left to do
+    assert landing.day_folders(spark, root) == compacted
 
 
 def test_compaction_of_some_days_leaves_other_days_alone(spark, scratch_dir):
     root = os.path.join(scratch_dir, "t")
-    df = spark.range(120).select(F.col("id"), F.expr("date_add(DATE'2019-02-01', CAST(id % 3 AS INT))").alias("source_day"))
-    df.repartition(6).write.partitionBy("source_day").parquet(root)
+    rows = _small_files(spark, root, days=3)
+    before, untouched = rows(), _file_names(_day_folder(spark, root, "2019-02-03"))
+    landing.compact(spark, root, days=["2019-02-01", "2019-02-02"])
+    assert len(_file_names(_day_folder(spark, root, "2019-02-01"))) == len(_file_names(_day_folder(spark, root, "2019-02-02"))) == 1
+    assert _file_names(_day_folder(spark, root, "2019-02-03")) == untouched
+    assert rows() == before
 
-    def files(day):
-        folder = os.path.join(root, f"source_day={day}")
-        return sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))
 
-    untouched = files("2019-02-03")
-    landing.compact(spark, root, days=["2019-02-01", "2019-02-02"])
-    assert len(files("2019-02-01")) == 1 and len(files("2019-02-02")) == 1
-    assert files("2019-02-03") == untouched
-    assert spark.read.parquet(root).count() == 120
+def test_a_stopped_compaction_changes_nothing_and_readers_keep_their_rows(spark, scratch_dir, monkeypatch):
+    root = os.path.join(scratch_dir, "t")
+    rows = _small_files(spark, root, days=2)
+    before, started = rows(), landing.read_landing(spark, root)
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as m:
+        m.setattr(landing, "_switch_to", stop)
+        with pytest.raises(InterruptedError):
+            landing.compact(spark, root)
+    assert rows() == before
+    landing.compact(spark, root)
+    assert rows() == before and started.count() == 200
+
+
+def test_a_compacted_day_takes_archives_landed_later(spark, scratch_dir):
+    paths = _archives(os.path.join(scratch_dir, "in"))
+    root = os.path.join(scratch_dir, "landing")
+    rows = lambda some: landing.landing_rows(landing.read_raw_lines(spark, some))
+    landing.write_archives(spark, rows(paths[:2]), root, ["2019-02-01-0.json", "2019-02-01-1.json"])
+    landing.compact(spark, root)
+    landing.write_archives(spark, rows(paths[2:]), root, ["2019-02-01-2.json"])
+    landing.write_archives(spark, rows(paths[:1]).limit(1), root, ["2019-02-01-0.json"])
+    want = {"2019-02-01-0.json": (1, 0, 0), "2019-02-01-1.json": (8, 2, 1), "2019-02-01-2.json": (3, 0, 0)}
+    assert _summary(spark, root) == want
+    landing.compact(spark, root)
+    assert _summary(spark, root) == want
+
+
+def test_landing_goes_on_after_its_very_first_write_stopped(spark, scratch_dir):
+    """The folders are left as a stopped first write leaves them: there, but without data files."""
+    paths = _archives(os.path.join(scratch_dir, "in"))
+    root, led = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "ledger")
+    for folder in (root, led, os.path.join(root, "_landings")):
+        os.makedirs(os.path.join(folder, "_temporary", "0"))
+    assert landing.read_landing(spark, root).count() == read_ledger(spark, led).count() == 0
+    landing.land_archives(spark, paths, root, led, PREFIX)
+    assert _summary(spark, root).keys() == {f"2019-02-01-{h}.json" for h in range(3)} and read_ledger(spark, led).count() == 3
+
+
+def test_fewer_lines_than_files_still_gives_every_file(spark, scratch_dir):
+    src, out = os.path.join(scratch_dir, "few.txt"), os.path.join(scratch_dir, "n5")
+    with open(src, "w") as fh:
+        fh.write("a\nb\n")
+    reshard(spark, src, 5, out)
+    assert tuple(reshard_report(spark, 5, out).first()) == (5, 5, 2, 0, 1)
+    assert len([f for f in os.listdir(out) if f.startswith("part-")]) == 5
 
 
 def test_reshard_each_reports_every_count(spark, scratch_dir):
@@ -184,10 +244,10 @@ def test_only_one_complete_object_is_an_event_line(spark):
     """The broken lines are made up for this test."""
     from tidemark.sources.archives import is_json_object, parse_events
 
-    good = ['{"type": "CreateEvent"}', ' {"type": {"a": 1}} ', "{}"]
+    good = ['{"type": "CreateEvent"}', ' {"type": {"a": 1}} ', "{}", '{"type": "PushEvent", "type": "CreateEvent"}']
     bad = ['{"type": "CreateEvent"} tail', '{"type": "a"}{"type": "b"}', '{"type": "a"},{"type": "b"}', "{'type': 'CreateEvent'}",
-           '{"type": "Create', '["type"]', "", "  "]
+           '{"type": "Create', '["type"]', "", "  ", "{}],[{}"]
     lines = spark.createDataFrame([(x,) for x in good + bad], "line string")
     found = {r.line: r.ok for r in lines.select("line", is_json_object("line").alias("ok")).collect()}
     assert found == {x: True for x in good} | {x: False for x in bad}
-    assert parse_events(lines).where("type is not null").count() == 2
+    assert parse_events(lines).where("type is not null").count() == 3

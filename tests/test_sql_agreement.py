@@ -8,6 +8,7 @@ from tidemark.plans import (
     activity,
     breakdowns,
     creations,
+    fields,
     growth,
     ledger,
     publish,
@@ -64,6 +65,8 @@ JOBS = [
     (refresh.latest_day, refresh.LATEST_DAY_SQL),
     (refresh.event_upsert, refresh.EVENT_UPSERT_SQL),
     (refresh.incremental_refresh, refresh.COMBINED_SERIES_SQL),
+    (refresh.history_repair, refresh.HISTORY_REPAIR_SQL),
+    (fields.raw_field_catalog, fields.RAW_FIELD_CATALOG_SQL),
     (report.labelled_series, report.LABELLED_SERIES_SQL),
     (publish.publish_series_jdbc, publish.PUBLISH_SERIES_JDBC_SQL),
 ]

@@ -61,7 +61,7 @@ def test_headline_and_watermarked_counts(spark, scratch_dir):
     daily_counts.start_daily_counts(spark, daily_counts.stream_lines(spark, folder), os.path.join(scratch_dir, "t"),
                                     os.path.join(scratch_dir, "c1"), history_table=history,
                                     headline_table=head).awaitTermination()
-    h = spark.read.parquet(head).first()
+    h = daily_counts.read_headline(spark, head).first()
     assert (str(h.period_start), h.event_count, h.count_label) == ("2024-06-01", 4, "4")
     sink = os.path.join(scratch_dir, "sink")
     watermarked.start_closed_day_counts(spark, daily_counts.stream_lines(spark, folder), sink,
@@ -109,3 +109,36 @@ def test_streaming_landing_lands_each_archive_once_across_a_failure(spark, scrat
     assert summary == want and fired
     urls = [r.url for r in read_ledger(spark, led).collect()]
     assert sorted(urls) == sorted(f"http://h/{os.path.basename(p)}" for p in staged)
+
+
+def test_closed_counts_and_corrections_add_up_to_all_events(spark, scratch_dir):
+    from tests.rows import event
+
+    folder, sink, totals = (os.path.join(scratch_dir, x) for x in ("in", "sink", "totals"))
+    on_time = [event(d * 10 + i, f"2024-01-{d:02d}T10:00:00Z") for d in range(2, 12) for i in range(3)]
+    late = [event(900 + i, f"2024-01-0{1 + i % 3}T09:00:00Z") for i in range(7)]
+    _write_chunks(folder, [as_json_line(r) for r in on_time + late], 6)
+    lines = lambda: daily_counts.stream_lines(spark, folder)
+    watermarked.start_closed_day_counts(spark, lines(), sink, os.path.join(scratch_dir, "c1")).awaitTermination()
+    daily_counts.start_daily_counts(spark, lines(), totals, os.path.join(scratch_dir, "c2")).awaitTermination()
+    closed = spark.read.parquet(sink)
+    missing = {str(r.period_start): r.event_count for r in watermarked.corrections(closed, daily_counts.read_day_totals(spark, totals)).collect()}
+    assert missing == {"2024-01-01": 3, "2024-01-02": 2, "2024-01-03": 2}
+    assert {r.event_count for r in closed.collect()} == {3}
+
+
+def test_streamed_archives_without_lines_are_recorded(spark, scratch_dir):
+    import gzip
+
+    from tests.rows import event, write_archives
+    from tidemark.sources.landing import landed_archives
+    from tidemark.sources.ledger import read_ledger
+    from tidemark.streaming.landing import start_landing
+
+    folder, lroot, led, ckpt = (os.path.join(scratch_dir, x) for x in ("in", "landing", "ledger", "ckpt"))
+    write_archives(folder, [event(1, "2019-02-01T03:00:00Z")])
+    with gzip.open(os.path.join(folder, "2019-02-01-4.json.gz"), "wt"):
+        pass
+    start_landing(spark, folder, lroot, led, "http://h/", ckpt).awaitTermination()
+    assert {r.url for r in read_ledger(spark, led).collect()} == {f"http://h/2019-02-01-{h}.json.gz" for h in (3, 4)}
+    assert {r.source_file for r in landed_archives(spark, lroot).collect()} == {"2019-02-01-3.json", "2019-02-01-4.json"}

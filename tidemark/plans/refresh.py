@@ -17,7 +17,7 @@ from tidemark.operators.events import select_creations
 from tidemark.operators.series import count_by, growth_rate, next_week, with_baseline
 from tidemark.plans.sql import EVENT_TIME_SQL, IS_CREATION_SQL
 from tidemark.sources.archives import archive_line_events, json_string_field
-from tidemark.sources.tables import ACTIVITY, ARCHIVE_LINES, read_table
+from tidemark.sources.tables import ACTIVITY, ARCHIVE_LINES, REISSUED_LINES, read_table
 
 
 def new_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,6 +152,15 @@ SELECT id,
 FROM p GROUP BY id"""
 
 
+def _with_landed_lines(spark: SparkSession, tables_dir: str, lines: str, work_root: str) -> DataFrame:
+    """The series after history's creation counts are stored and a table of raw lines is landed and merged."""
+    from tidemark.plans import pipelines
+
+    pipelines.store_history(spark, read_table(spark, tables_dir, ACTIVITY), work_root)
+    pipelines.land_lines(spark, read_table(spark, tables_dir, lines), work_root)
+    return pipelines.refresh(spark, work_root)
+
+
 def incremental_refresh(spark: SparkSession, tables_dir: str, work_root: str | None = None) -> DataFrame:
     """Daily refresh: store history's creation counts, land the new archives' lines, count
     those archives, merge them into the stored counts and re-derive every grain.
@@ -162,10 +171,20 @@ def incremental_refresh(spark: SparkSession, tables_dir: str, work_root: str | N
     """
     from tidemark.plans import pipelines
 
-    root = work_root or pipelines.fresh_work_root(spark, "refresh")
-    pipelines.store_history(spark, read_table(spark, tables_dir, ACTIVITY), root)
-    archives = pipelines.land_lines(spark, read_table(spark, tables_dir, ARCHIVE_LINES), root)
-    return pipelines.refresh(spark, root, archives)
+    return _with_landed_lines(spark, tables_dir, ARCHIVE_LINES, work_root or pipelines.fresh_work_root(spark, "refresh"))
+
+
+def history_repair(spark: SparkSession, tables_dir: str, work_root: str | None = None) -> DataFrame:
+    """Correct history when archives appear late or are published again, and restate every series.
+
+    Each reissued archive replaces all that was counted for it, also when it holds no event any
+    more; archives that were never landed are added, however old their hour. All other archives
+    keep their counts. Applying the same archives again changes nothing, and since counts name
+    the landing they were made from, a run that stopped after landing is completed by the next.
+    """
+    from tidemark.plans import pipelines
+
+    return _with_landed_lines(spark, tables_dir, REISSUED_LINES, work_root or pipelines.fresh_work_root(spark, "repair"))
 
 
 COMBINED_SERIES_SQL = f"""WITH {_COMBINED}, s AS (
@@ -182,3 +201,19 @@ COMBINED_DAILY_GROWTH_SQL = f"""WITH {_COMBINED}
 SELECT a.d AS period_start, a.n AS event_count,
        (a.n - coalesce(b.n, a.n)) / CAST(coalesce(b.n, a.n) AS DOUBLE) AS growth_rate
 FROM all_daily a LEFT JOIN all_daily b ON b.d = a.d - INTERVAL 7 DAY"""
+
+_REPAIRED_EVENTS = _NEW_EVENTS.replace("archive_lines", "reissued_lines")
+HISTORY_REPAIR_SQL = f"""WITH e AS (
+    SELECT created_at, type, payload.ref_type AS ref_type, payload.object AS object FROM activity
+    WHERE source_file NOT IN (SELECT regexp_replace(regexp_replace(source_url, '^.*/', ''), '\\.gz$', '') FROM reissued_lines)
+    UNION ALL SELECT created_at, type, payload.ref_type, payload.object FROM ({_REPAIRED_EVENTS})
+), d AS (SELECT CAST({EVENT_TIME_SQL} AS DATE) AS d FROM e
+         WHERE type IN ('CreateEvent', 'Event') AND (ref_type = 'repository' OR object = 'repository')
+), s AS (SELECT 'day' AS grain, d AS p FROM d WHERE d IS NOT NULL
+    UNION ALL SELECT 'week', CAST(date_trunc('week', d) AS DATE) FROM d WHERE d IS NOT NULL
+    UNION ALL SELECT 'month', CAST(date_trunc('month', d) AS DATE) FROM d WHERE d IS NOT NULL
+), g AS (SELECT grain, p, count(*)::BIGINT AS n FROM s GROUP BY 1, 2)
+SELECT a.grain, a.p AS period_start, a.n AS event_count,
+       (a.n - coalesce(b.n, a.n)) / CAST(coalesce(b.n, a.n) AS DOUBLE) AS growth_rate
+FROM g a LEFT JOIN g b ON b.grain = a.grain AND b.p = CASE WHEN a.grain = 'month'
+    THEN CAST(a.p - INTERVAL 1 MONTH AS DATE) ELSE CAST(a.p - INTERVAL 7 DAY AS DATE) END"""

@@ -10,7 +10,10 @@ never equals a type name.
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_left
 from collections.abc import Sequence
+from fnmatch import fnmatchcase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,6 +82,8 @@ FEED_EVENT_SCHEMA = StructType([
     ])),
 ])
 
+AFTER_LINE = "end of line"
+
 FEED_FIELDS = [f.name for f in FEED_EVENT_SCHEMA.fields]
 
 
@@ -105,12 +110,14 @@ def is_blank(line: Column | str) -> Column:
 def is_json_object(line: Column | str) -> Column:
     """True when the text is one complete JSON object, whatever the types of its fields.
 
-    The JSON functions alone each accept some other text: one that goes on after the object, two
-    objects in a row or single quotes.
+    White space around it and repeated names are allowed. The JSON parser stops after the first
+    value, so the line is parsed as the first of two elements, which leaves no text after it
+    unread.
     """
     c = F.col(line) if isinstance(line, str) else line
-    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
-    return F.coalesce(F.json_object_keys(c).isNotNull() & F.try_parse_json(c).isNotNull() & alone, F.lit(False))
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    both = F.try_parse_json(F.concat(F.lit("["), c, F.lit(f',"{AFTER_LINE}"]')))
+    return F.coalesce(c.rlike(r"^[ \t\r\n]*\{") & (F.try_variant_get(both, "$[1]", "string") == AFTER_LINE), F.lit(False))
 
 
 def parse_events(lines: DataFrame, line: str = "line", schema: StructType = FEED_EVENT_SCHEMA) -> DataFrame:
@@ -138,19 +145,26 @@ def manifest_files(spark: SparkSession, manifest: DataFrame, path: str = "path",
     nothing (one bad entry does not fail the scan); a file matched by several entries is
     listed once. ``rebase`` = (old_prefix, new_prefix) maps entries onto another root, for
     example a mirror of the landing zone. The manifest is a short list of paths, read to the
-    driver as any path list handed to a reader is.
+    driver as any path list handed to a reader is. Each folder is listed once, however many
+    entries name files in it; file names may hold ``*``, ``?`` and ``[...]``.
     """
-    from tidemark.sources.files import glob_files
-
-    entries = [(r[0] or "").strip() for r in manifest.select(path).collect()]
-    files: set[str] = set()
-    for e in entries:
-        if not e:
-            continue
-        if rebase and e.startswith(rebase[0]):
-            e = rebase[1] + e[len(rebase[0]):]
-        files.update(glob_files(spark, e))
-    return sorted(files)
+    from tidemark.sources.files import file_sizes
+
+    patterns: dict[str, set[str]] = {}
+    for (entry,) in manifest.select(F.trim(path)).where(F.trim(path) != "").distinct().collect():
+        if rebase and entry.startswith(rebase[0]):
+            entry = rebase[1] + entry[len(rebase[0]):]
+        folder, _, name = entry.rpartition("/")
+        patterns.setdefault(folder, set()).add(name)
+    found = set()
+    for folder, wanted in patterns.items():
+        names = sorted(file_sizes(spark, folder))
+        for pattern in wanted:
+            # Only names with the pattern's fixed beginning can match.
+            start = re.split(r"[*?\[]", pattern, maxsplit=1)[0]
+            low, high = bisect_left(names, start), bisect_left(names, start + chr(0x10FFFF))
+            found |= {f"{folder}/{n}" for n in names[low:high] if fnmatchcase(n, pattern)}
+    return sorted(found)
 
 
 def scan_manifest(spark: SparkSession, manifest: DataFrame, path: str = "path",

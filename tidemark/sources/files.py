@@ -6,6 +6,7 @@ HDFS, S3A). Only path names travel to the driver, never data.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
@@ -61,3 +62,41 @@ def file_count(spark: SparkSession, root: str) -> int:
     if not fs.exists(hroot):
         return 0
     return int(fs.getContentSummary(hroot).getFileCount())
+
+
+def child_folders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders directly under ``root``."""
+    fs, hroot = _fs_path(spark, root)
+    return sorted(s.getPath().getName() for s in fs.listStatus(hroot) if s.isDirectory())
+
+
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """Bytes of every file directly in ``folder``, by name, from one listing."""
+    fs, hfolder = _fs_path(spark, folder)
+    if not fs.exists(hfolder):
+        return {}
+    return {s.getPath().getName(): int(s.getLen()) for s in fs.listStatus(hfolder) if s.isFile()}
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    fs, hpath = _fs_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new file that appears complete or not at all; an existing one is an error."""
+    fs, hpath = _fs_path(spark, path)
+    if fs.exists(hpath):
+        raise FileExistsError(path)
+    _, draft = _fs_path(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    stream = fs.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if not fs.rename(draft, hpath):
+        raise OSError(f"could not write {path}")

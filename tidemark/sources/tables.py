@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Tables of the feed, one Parquet file or folder each under a tables directory.
 ACTIVITY = "activity"
 ARCHIVE_LINES = "archive_lines"
+REISSUED_LINES = "reissued_lines"
 INGEST_LEDGER = "ingest_ledger"
 SCAN_MANIFEST = "scan_manifest"
 

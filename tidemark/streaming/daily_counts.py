@@ -4,8 +4,8 @@ stream in.
 The stream's running count per day lives in Spark's state store (a day is a key, so the
 state is bounded by the calendar). Each micro-batch emits the days it changed with their
 *total* stream count (update mode), and ``foreachBatch`` upserts those totals into a small
-table partitioned by month. Because totals, not increments, are written, replaying a batch
-after a failure rewrites the same values. Late events simply update their earlier day; no
+table, which readers see change in one step. Because totals, not increments, are written,
+replaying a batch after a failure rewrites the same values. Late events simply update their earlier day; no
 event is dropped for lateness.
 """
 
@@ -21,7 +21,10 @@ from tidemark.functions.labels import count_label
 from tidemark.operators.events import select_creations
 from tidemark.operators.series import count_by, next_week, with_growth
 from tidemark.sources.archives import EVENT_SCHEMA, parse_events
-from tidemark.sources.files import path_exists
+from tidemark.sources.snapshots import read_parts, write_parts
+
+TOTALS_SCHEMA = "period_start DATE, event_count BIGINT"
+HEADLINE_SCHEMA = "period_start DATE, event_count BIGINT, count_label STRING"
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -44,22 +47,21 @@ def write_history_daily(events: DataFrame, path: str) -> None:
 
 
 def upsert_day_totals(spark: SparkSession, totals: DataFrame, table: str) -> None:
-    """Replace the rows of the days in ``totals`` in the day-total table at ``table``."""
+    """Replace the rows of the days in ``totals`` in the day-total table at ``table``, in one step."""
     fresh = totals.select("period_start", F.col("event_count").cast("long").alias("event_count"))
-    if path_exists(spark, table):
-        months = totals.select(F.trunc("period_start", "month").alias("m")).distinct()
-        current = spark.read.parquet(table).join(months.withColumnRenamed("m", "month"), "month", "left_semi")
-        kept = current.join(fresh.select("period_start"), "period_start", "left_anti").select(
-            "period_start", "event_count")
-        fresh = kept.unionByName(fresh)
-    (fresh.withColumn("month", F.trunc("period_start", "month")).repartition("month")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(table))
+    month = F.date_format("period_start", "yyyy-MM")
+    months = sorted(r.m for r in totals.select(month.alias("m")).distinct().collect())
+    if months:
+        kept = read_parts(spark, table, TOTALS_SCHEMA, months).join(fresh.select("period_start"), "period_start", "left_anti")
+        write_parts(kept.unionByName(fresh), table, month, months)
 
 
 def read_day_totals(spark: SparkSession, table: str) -> DataFrame:
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], "period_start DATE, event_count BIGINT")
-    return spark.read.parquet(table).select("period_start", "event_count")
+    return read_parts(spark, table, TOTALS_SCHEMA)
+
+
+def read_headline(spark: SparkSession, table: str) -> DataFrame:
+    return read_parts(spark, table, HEADLINE_SCHEMA)
 
 
 def combined_daily(spark: SparkSession, history: DataFrame, table: str) -> DataFrame:
@@ -94,7 +96,7 @@ def start_daily_counts(spark: SparkSession, lines: DataFrame, totals_table: str,
         if headline_table is not None:
             history = spark.read.parquet(history_table) if history_table else \
                 spark.createDataFrame([], "period_start DATE, event_count BIGINT")
-            headline(combined_daily(spark, history, totals_table)).write.mode("overwrite").parquet(headline_table)
+            write_parts(headline(combined_daily(spark, history, totals_table)), headline_table, F.lit("latest"))
         if after_batch is not None:
             after_batch(batch_id)
 

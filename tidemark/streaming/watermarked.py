@@ -1,9 +1,10 @@
 """Event-time daily creation counts with a lateness watermark.
 
 Each day is emitted once, when the watermark (the latest event time seen minus the allowed
-lateness) has passed the end of the day; events arriving later than that are not counted
-(that is what a watermark guarantees). Use ``tidemark.streaming.daily_counts`` when no event
-may be dropped. Output goes to a Parquet file sink, which is exactly-once across restarts.
+lateness) has passed the end of the day. A closed day's count never changes. Events that arrive
+later are in the running totals of ``tidemark.streaming.daily_counts``, which drop nothing;
+``corrections`` tells by how many events each closed day falls short of them. Output goes to a
+Parquet file sink, which is exactly-once across restarts.
 """
 
 from __future__ import annotations
@@ -31,3 +32,18 @@ def start_closed_day_counts(spark: SparkSession, lines: DataFrame, sink: str, ch
               .option("path", sink).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def corrections(closed: DataFrame, totals: DataFrame) -> DataFrame:
+    """Events that reached a day after it was closed: ``period_start`` and ``event_count``.
+
+    ``closed`` is this stream's output and ``totals`` the running totals over the same lines. Per
+    closed day, its count and its correction add up to the total. Days that are still open have no
+    correction, except those that only late events fall on: they lie before the last closed day
+    and were never emitted.
+    """
+    last = closed.agg(F.max("period_start").alias("last"))
+    emitted = closed.select("period_start", (-F.col("event_count")).alias("event_count"))
+    missing = (totals.select("period_start", "event_count").unionByName(emitted)
+               .groupBy("period_start").agg(F.sum("event_count").cast("long").alias("event_count")))
+    return missing.where("event_count <> 0").join(last, F.col("period_start") <= F.col("last")).drop("last")
