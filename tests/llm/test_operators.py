@@ -212,7 +212,7 @@ def test_similar_documents_equal_brute_force(spark):
 def test_near_copies_go_by_id_and_text(spark):
     copied, unique = sentence(15, 60), sentence(16, 60)
     rows = [(1, copied), (2, copied + " more"), (2, unique), (3, sentence(17, 60)), (3, sentence(17, 60)), (4, None), (5, "")]
-    docs = spark.createDataFrame([(i, t, "en", "src", len(t or "")) for i, t in rows], DOCS).coalesce(1)
+    docs = spark.createDataFrame([(i, t, "en", "src", len(t or "")) for i, t in rows], DOCS)
     left = corpus_pipeline.drop_similar_documents(spark, docs, "").select("doc_id", "text").collect()
     assert Counter(map(tuple, left)) == Counter([(1, copied), (2, unique), (3, sentence(17, 60)), (4, None), (5, "")])
 
@@ -246,6 +246,14 @@ def test_lines_leave_one_of_each_near_equal_group(spark):
     assert [out[i]["text"] for i in range(5, 11)] == ["", "ab", "", None, "", sentence(50, 30)]
 
 
+def test_blank_lines_of_any_kind_and_odd_columns_stay(spark):
+    texts = ["first line here\r\n\r\n\t\nlast line of one\r", "another one\r\n\r\n\t\n \x0b\nlast line of two\r", None, "", "ab\n" * 9000]
+    docs = frame(spark, texts).withColumnsRenamed({"lang": "_text", "source": "places"}).withColumns({"doc": F.lit(1), "row": F.lit(2), "a.b": F.lit(3)})
+    rows = {r["doc_id"]: r for r in lines.deduplicate_lines(docs).collect()}
+    assert [rows[i]["text"] for i in range(4)] == texts[:4] and rows[4]["text"] == "ab\n" and rows[4]["removed_lines"] == 8999
+    assert lines.deduplicate_lines(docs).columns == [*docs.columns, "removed_lines"]
+
+
 def test_near_equal_lines_without_spaces_meet_wherever_they_differ(spark):
     line = sentence(12, 40).replace(" ", "")
     texts = [line, "#" + line[1:], line[:-1] + "#", "abcdefghi", "abcdefghij", "abcdefgh"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.staging import stage
+from tidemark.llm.staging import discard, stage
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -23,10 +23,12 @@ def components(links: DataFrame) -> DataFrame:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
         larger = both.join(low, "u").where("v > u and v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = stage(larger.distinct(), "larger-neighbours")
-        low = edges.groupBy("u").agg(F.min("v").alias("m"))
-        smaller = edges.join(low, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        hung = stage(larger.distinct(), "larger-neighbours")
+        discard(edges)
+        low = hung.groupBy("u").agg(F.min("v").alias("m"))
+        smaller = hung.join(low, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = stage(smaller.unionByName(low.withColumnRenamed("m", "v")).distinct(), "smaller-neighbours")
+        discard(hung)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
         if now == before:
             return edges.withColumnsRenamed({"u": "node", "v": "root"})

@@ -1,12 +1,14 @@
 """Fuzzy line deduplication: of lines that are nearly equal anywhere in a corpus, one stays.
 
 Lines are compared by their sets of five-character shingles. MinHash finds candidates: of a
-line's nine-character shingles, the six with the smallest hashes are its signature, and two
-lines meet if any two of the six agree. Very short lines have few of those and also meet by
-any five-character shingle. Candidates are verified by exact Jaccard similarity and joined into
-groups by union-find. Of lines that meet, each is first compared with one; where that leaves
-them in different groups, those of different groups are compared with each other, in blocks
-of bounded size. Everything runs as DataFrame expressions.
+line's nine-character shingles, the five with the smallest hashes are its signature, and two
+lines meet if any two of the five agree. In most lines only shingles that begin with one of a few
+frequent letters are signed, which leaves a fixed part of equal shingles in both of two lines;
+lines with few of those sign all. Very short lines also meet by any five-character shingle.
+Candidates are verified by exact Jaccard similarity and joined into groups by union-find. Of
+lines that meet, each is first compared with one; where that leaves them in different groups,
+those of different groups are compared with each other, in blocks of bounded size. Everything
+runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -17,46 +19,63 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
-from tidemark.llm.staging import stage
+from tidemark.llm.staging import discard, stage
 
-SIGNATURE = 6
+SIGNATURE = 5
 BANDS = list(combinations(range(SIGNATURE), 2))
 SHINGLE = 5
 SIGNED_SHINGLE = 9  # rarer than those compared, so that fewer unlike lines meet
+SIGNED_START = "[aeou]"
+# Lines with fewer such shingles sign all, lines with at least so many only those, and lines between
+# both ways, so that two similar lines always have one way in common.
+FEW_SIGNED, ENOUGH_SIGNED = 10, 20
 SHORT_LINE = SIGNED_SHINGLE + 1
 MOST_BROADCAST = 1_000_000
 BLOCK = 128
 
 
-def _shingles(line: Column, width: int = SHINGLE) -> Column:
-    """The distinct shingles of ``width`` characters of a line; a shorter line is one shingle."""
-    found = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{width}}}))"), F.lit(1))
-    return F.when(F.length(line) < width, F.array(line)).otherwise(F.array_distinct(found))
+def _shingles(line: Column, width: int = SHINGLE, start: str = "") -> Column:
+    """Hashes of the distinct shingles of ``width`` characters of a line; a shorter line is one shingle."""
+    found = F.regexp_extract_all(line, F.lit(f"(?s)(?=({start or '.'}.{{{width - 1}}}))"), F.lit(1))
+    return F.when(F.length(line) < width, F.array(F.xxhash64(line))).otherwise(F.array_distinct(F.transform(found, lambda s: F.xxhash64(s))))
 
 
-def _similar(line: Column, other: Column, percent: int) -> Column:
-    """Whether two lines' shingle sets have a Jaccard similarity of ``percent`` in a hundred.
+def _once(value: Column, result) -> Column:
+    """``result`` of a value that is made once, however often it is used there."""
+    return F.get(F.transform(F.array(value), result), F.lit(0))
 
-    The sets are bound to a lambda's variable, so each is built once however often it is used.
-    """
-    sets = F.array(F.struct(_shingles(line).alias("a"), _shingles(other).alias("b")))
-    return F.exists(sets, lambda s: (100 + percent) * F.size(F.array_intersect(s["a"], s["b"]))
-                    >= percent * (F.size(s["a"]) + F.size(s["b"])))
+
+def _similar(line: Column, other: Column, percent: int) -> Column:
+    """Whether two lines' shingle sets have a Jaccard similarity of ``percent`` in a hundred."""
+    return _once(F.struct(_shingles(line).alias("a"), _shingles(other).alias("b")), lambda s: (
+        (100 + percent) * F.size(F.array_intersect(s["a"], s["b"])) >= percent * (F.size(s["a"]) + F.size(s["b"]))))
 
 
-def _signature(line: Column) -> Column:
-    """The smallest hashes among all of the line's shingles.
+def _signatures(line: Column) -> Column:
+    """The smallest hashes among the line's shingles: of the ``sampled`` ones, of ``all``, or both.
 
     Which shingles count depends on the shingle alone, so similar lines choose alike.
     """
-    return F.slice(F.sort_array(F.transform(_shingles(line, SIGNED_SHINGLE), lambda s: F.xxhash64(s))), 1, SIGNATURE)
+    smallest = lambda hashes: F.slice(F.sort_array(hashes), 1, SIGNATURE)
+    return _once(_shingles(line, SIGNED_SHINGLE, SIGNED_START), lambda few: F.struct(
+        F.when(F.size(few) >= FEW_SIGNED, smallest(few)).alias("sampled"),
+        F.when(F.size(few) < ENOUGH_SIGNED, smallest(_shingles(line, SIGNED_SHINGLE))).alias("all")))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """doc, a key of the whole row's text, and every line that isn't blank with its place."""
     text = F.col("text").cast("string")
     return (docs.select("doc_id", F.xxhash64(text).alias("same_text"), F.posexplode(F.split(text, "\n")).alias("place", "line"))
-            .where(F.trim("line") != ""))
+            .where(F.col("line").rlike(r"\S")))
+
+
+def _bands(ways: list[str]) -> Column:
+    """What lines meet by: any two of a signature's hashes, or its only one."""
+    found = []
+    for way in ways:
+        found.append(F.when(F.col(f"{way}1").isNull() & F.col(f"{way}0").isNotNull(), F.xxhash64(f"{way}0")))
+        found += [F.when(F.col(f"{way}{j}").isNotNull(), F.xxhash64(f"{way}{i}", f"{way}{j}")) for i, j in BANDS]
+    return F.array_distinct(F.array_compact(F.array(*found)))
 
 
 def _pairs_between_groups(met: DataFrame, groups: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
@@ -74,11 +93,14 @@ def _pairs_between_groups(met: DataFrame, groups: DataFrame, sizes: DataFrame, p
              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("band", F.least("own", "with").alias("a"), F.greatest("own", "with").alias("b"), "own", "id", "root", "size"))
     dealt = stage(dealt, "line-blocks")
+    discard(rooted, mixed)
     others = dealt.select("band", "a", "b", *[F.col(c).alias(f"other_{c}") for c in ("own", "id", "root", "size")])
     fit = 100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")
     once = F.when(F.col("a") == F.col("b"), F.col("id") < F.col("other_id")).otherwise(F.col("own") < F.col("other_own"))
-    return (dealt.join(others, ["band", "a", "b"]).where(once & fit & (F.col("root") != F.col("other_root")))
-            .select("id", F.col("other_id").alias("other")).distinct())
+    pairs = stage(dealt.join(others, ["band", "a", "b"]).where(once & fit & (F.col("root") != F.col("other_root")))
+                  .select("id", F.col("other_id").alias("other")).distinct(), "pairs-between-groups")
+    discard(dealt)
+    return pairs
 
 
 def near_equal_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -87,19 +109,15 @@ def near_equal_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
     Of each group the line with the smallest (doc_id, place) is kept.
     """
     lines = _lines(docs)
-    signed = lines.select("doc_id", "same_text", "place", F.xxhash64("line").alias("id"),
-                          _signature(F.col("line")).alias("s"))
-    at = F.struct("doc_id", "same_text", "place")
+    at, hashes = F.struct("doc_id", "same_text", "place"), [f"{way}{i}" for way in ("s", "a") for i in range(SIGNATURE)]
+    signed = lines.select("doc_id", "same_text", "place", F.xxhash64("line").alias("id"), _signatures(F.col("line")).alias("of"))
     signed = stage(signed.select("doc_id", "same_text", "place", "id",
-                                 *[F.get("s", F.lit(i)).alias(f"s{i}") for i in range(SIGNATURE)]), "lines")
-    distinct = stage(signed.groupBy("id").agg(F.count("*").alias("copies"), *[F.max(f"s{i}").alias(f"s{i}") for i in range(SIGNATURE)]),
-                     "distinct-lines")
-    # A line with one shingle has no pair and meets others by that one.
-    band = F.array(F.when(F.col("s1").isNull(), F.xxhash64("s0")),
-                   *[F.when(F.col(f"s{j}").isNotNull(), F.xxhash64(f"s{i}", f"s{j}")) for i, j in BANDS])
+                                 *[F.get(F.col("of.sampled"), F.lit(i)).alias(f"s{i}") for i in range(SIGNATURE)],
+                                 *[F.get(F.col("of.all"), F.lit(i)).alias(f"a{i}") for i in range(SIGNATURE)]), "lines")
+    distinct = stage(signed.groupBy("id").agg(F.count("*").alias("copies"), *[F.max(h).alias(h) for h in hashes]), "distinct-lines")
     short = (lines.where(F.length("line") <= SHORT_LINE).select(F.xxhash64("line").alias("id"), "line").distinct()
-             .select(F.explode(F.transform(_shingles(F.col("line")), lambda s: F.xxhash64(s))).alias("band"), "id"))
-    bands = distinct.select(F.explode(F.array_compact(band)).alias("band"), "id").unionByName(short)
+             .select(F.explode(_shingles(F.col("line"))).alias("band"), "id"))
+    bands = distinct.select(F.explode(_bands(["s", "a"])).alias("band"), "id").unionByName(short)
     first = bands.groupBy("band").agg(F.min("id").alias("other"), F.count("*").alias("n")).where("n > 1").select("band", "other")
     met = stage(bands.join(first, "band"), "lines-that-meet")
     pairs = stage(met.where("id <> other").select("id", "other").distinct(), "line-pairs")
@@ -114,13 +132,18 @@ def near_equal_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
         return stage(pairs.join(texts, "id").join(sides, "other")
                      .where(close & _similar(F.col("line"), F.col("other_line"), percent)).select("id", "other"), "line-links")
 
-    groups = components(links(pairs))
-    more = links(stage(_pairs_between_groups(met, groups, texts.select("id", "size"), percent), "pairs-between-groups"))
+    linked = links(pairs)
+    groups = components(linked)
+    between = _pairs_between_groups(met, groups, texts.select("id", "size"), percent)
+    more = links(between)
+    discard(met, pairs, wanted, linked, between, texts)
     groups = components(groups.select(F.col("node").alias("id"), F.col("root").alias("other")).unionByName(more))
+    discard(more)
     members = groups.select(F.col("node").alias("id"), "root").unionByName(
         groups.select(F.col("root").alias("id"), "root").distinct())
     repeated = distinct.where("copies > 1").select("id").join(members, "id", "full").select("id", F.coalesce("root", "id").alias("root"))
     found = stage(signed.select("id", at.alias("at")).join(repeated, "id"), "repeated-lines")
+    discard(signed, distinct)
     kept = found.groupBy("root").agg(F.min("at").alias("kept"))
     return found.join(kept, "root").select("at.*", (F.col("at") == F.col("kept")).alias("kept"))
 
@@ -130,13 +153,16 @@ def deduplicate_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     ``removed_lines`` counts a document's removed lines. Blank lines stay and never match; null
     and empty texts are returned as they are. Rows that repeat another in doc_id and text count
-    as one document and get the same result. All other columns are carried along.
+    as one document and get the same result. All other columns are carried along, but for one named
+    ``removed_lines``, which is replaced.
     """
     gone = (near_equal_lines(docs, percent).where("not kept").groupBy("doc_id", "same_text")
-            .agg(F.collect_set("place").alias("gone"))
-            .select(F.col("doc_id").alias("_doc"), F.col("same_text").alias("_text"), F.col("gone").alias("_gone")))
-    text = F.col("text").cast("string")
-    joined = docs.join(gone.hint("shuffle_hash"), (F.col("doc_id") == F.col("_doc")) & (F.xxhash64(text) == F.col("_text")), "left")
-    left = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("_gone", i))
-    return (joined.withColumn("text", F.when(F.col("_gone").isNull(), text).otherwise(F.array_join(left, "\n")))
-            .withColumn("removed_lines", F.coalesce(F.size("_gone"), F.lit(0))).drop("_doc", "_text", "_gone"))
+            .agg(F.collect_set("place").alias("places")).select(F.struct("doc_id", "same_text").alias("doc"), "places"))
+    text = F.col("row.text").cast("string")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    joined = rows.join(gone.hint("shuffle_hash"), (F.col("row.doc_id") == F.col("doc.doc_id")) & (F.xxhash64(text) == F.col("doc.same_text")), "left")
+    left = _once(F.split(text, "\n"), lambda lines: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "places"), lambda i: F.get(lines, i)), "\n"))
+    columns = [F.when(F.col("places").isNull(), text).otherwise(left).alias(c) if c == "text" else F.col(f"row.`{c}`")
+               for c in docs.columns if c != "removed_lines"]
+    return joined.select(*columns, F.coalesce(F.size("places"), F.lit(0)).alias("removed_lines"))

@@ -96,7 +96,7 @@ def _summaries(width: int):
             parts = np.flatnonzero(np.diff(edges))
             yield pa.RecordBatch.from_arrays(
                 [pa.nulls(len(parts), pa.int64()), pa.nulls(len(parts), pa.int64()), pa.nulls(len(parts), pa.int64()),
-                 pa.array(parts, pa.int32()), pa.array([short[edges[i]:edges[i + 1]].tobytes() for i in parts])],
+                 pa.array(parts, pa.int32()), pa.array([short[edges[i]:edges[i + 1]].tobytes() for i in parts], pa.binary())],
                 ["doc_id", "n_shingles", "node", "part", "codes"])
 
     return run

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tidemark.sources.tables import checkpoint_dir
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -22,10 +23,16 @@ def stage(df: DataFrame, name: str) -> DataFrame:
 
     This cuts the lineage, so a lost executor costs a reread and not the work before it. The
     folder is new for each call; ``discard`` deletes it, at the latest the application's end does.
+    Shuffle files of the work before it go at once.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     fs, hadoop_path = _file_system(spark, path)
     fs.deleteOnExit(hadoop_path)
     staged = spark.read.schema(df.schema).parquet(path)
