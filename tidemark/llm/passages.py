@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.similar_documents import POSTINGS, groups_of_similar, meetings, packed_postings, set_node
-from tidemark.llm.staging import stage
+from tidemark.llm.staging import discard, stage
 from tidemark.llm.text import mix, signed, texts, window_hashes, words
 
 _U = np.uint64
@@ -109,6 +109,11 @@ def _windows(least_words: int):
     return run
 
 
+def _flat(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All elements of an Arrow list column in one array, and where each row's begin and end."""
+    return lists.flatten(), np.r_[0, np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))].astype(np.int64)
+
+
 def _pieces(least_words: int, width: int):
     """The repeated words of every text, as one piece per line and first document."""
     def covered(n: int, at: np.ndarray) -> np.ndarray:
@@ -121,12 +126,15 @@ def _pieces(least_words: int, width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for doc_id, lines, found in zip(*(c.to_pylist() for c in batch.columns)):
-                found.sort(key=lambda w: w["at"])
+            (line_words, line_edges), (windows, edges) = (_flat(batch.column(i)) for i in (1, 2))
+            places, firsts, removed = (windows.field(c).to_numpy(zero_copy_only=False) for c in ("at", "first_doc_id", "removed"))
+            line_words = line_words.to_numpy(zero_copy_only=False)
+            for i, doc_id in enumerate(batch.column(0).to_pylist()):
+                lines = line_words[line_edges[i]:line_edges[i + 1]]
+                order = edges[i] + np.argsort(places[edges[i]:edges[i + 1]], kind="stable")
+                at, first, gone = places[order], firsts[order], removed[order]
                 line = np.repeat(np.arange(len(lines)), lines)
-                before = np.cumsum([0, *lines])
-                first, gone = (np.array([w[c] for w in found]) for c in ("first_doc_id", "removed"))
-                at = np.array([w["at"] for w in found])
+                before = np.r_[0, np.cumsum(lines)]
                 source, state = np.zeros(len(line), np.int64), np.zeros(len(line), np.int8)
                 for kind, chosen in ((1, ~gone), (2, gone)):  # what is to be removed outweighs what stays
                     if chosen.any():
@@ -164,8 +172,10 @@ def repeated_runs(docs: DataFrame, least_words: int = 50, width: int = 5) -> Dat
     marks = stage(docs.select("item", "text").mapInArrow(_marks(least_words), "item long, mark long"), "run-marks")
     often = stage(marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark"), "repeated-marks")
     known = stage(marks.join(often, "mark").groupBy("item").agg(F.collect_set("mark").alias("marks")), "texts-with-repeated-marks")
+    discard(marks, often)
     found = stage(docs.join(known.hint("shuffle_hash"), "item").select("item", "doc_id", "marks", "text")
                   .mapInArrow(_windows(least_words), "item long, doc_id long, window long, at int, lines array<int>"), "run-windows")
+    discard(known)
     windows = found.where("window is not null").select("item", "doc_id", "window", "at")
     place = F.struct("doc_id", "item", "at")
     apart = (F.col("a.item") != F.col("b.item")) | (F.col("b.at") - F.col("a.at") >= least_words)
@@ -236,6 +246,7 @@ def _repeated_lines(docs: DataFrame, least_words: int, width: int, percent: int)
     passages = found.where("part is null").select("item", "doc_id", "passage", "n_words", "node").distinct()
     firsts = stage(passages.groupBy("node").agg(F.min("item").alias("first_doc"), F.count("*").alias("copies")), "first-passages")
     groups = groups_of_similar(met, lines.select(F.col("item").alias("doc_id"), "text"), firsts.drop("copies"), width, percent)
+    discard(met)
 
     repeated = (firsts.join(groups, "node", "left").select("node", "copies", F.coalesce("root", "node").alias("root")))
     several = repeated.groupBy("root").agg(F.sum("copies").alias("members")).where("members > 1").select("root")

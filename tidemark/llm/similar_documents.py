@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
-from tidemark.llm.staging import stage
+from tidemark.llm.staging import discard, stage
 from tidemark.llm.text import mix, shingles, signed, texts
 
 _U = np.uint64
@@ -303,6 +303,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> Dat
     sets = summaries.where("part is null").select("doc_id", "n_shingles", "node")
     firsts = stage(sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_doc")), "first-documents")
     groups = groups_of_similar(met, docs, firsts, width, percent)
+    discard(met)
     rooted = firsts.join(groups, "node", "left").select("node", "first_doc", F.coalesce("root", "node").alias("root"))
     lowest = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
     ids = rooted.join(lowest, "root").select("node", "component_id")
@@ -316,7 +317,10 @@ def groups_of_similar(met: DataFrame, docs: DataFrame, firsts: DataFrame, width:
     """
     pairs = (met.where("y is not null").groupBy("x", "y").agg(F.sum("shared").alias("shared"), F.min("missing").alias("missing"))
              .where("shared >= missing").select("x", "y"))
-    groups = components(stage(similar_pairs(stage(pairs, "pairs"), docs, firsts, width, percent), "links"))
+    pairs = stage(pairs, "pairs")
+    links = stage(similar_pairs(pairs, docs, firsts, width, percent), "links")
+    groups = components(links)
+    discard(pairs, links)
     entries = met.where("y is null").select("list", F.col("x").alias("node"), F.col("shared").alias("size"))
     more = _links_between_groups(entries, groups, docs, firsts, width, percent)
     if more is None:
