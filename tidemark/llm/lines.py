@@ -30,6 +30,7 @@ SIGNED_START = "[aeou]"
 # both ways, so that two similar lines always have one way in common.
 FEW_SIGNED, ENOUGH_SIGNED = 10, 20
 SHORT_LINE = SIGNED_SHINGLE + 1
+SKETCH, LEAST_SHARED = 16, 40
 MOST_BROADCAST = 1_000_000
 BLOCK = 128
 
@@ -78,13 +79,22 @@ def _bands(ways: list[str]) -> Column:
     return F.array_distinct(F.array_compact(F.array(*found)))
 
 
+def _summary(line: Column) -> Column:
+    """The size of a line's shingle set, and a sketch: the SKETCH smallest hashes in it, shortened."""
+    short = lambda h: h.bitwiseAND(0x7FFFFFFF).cast("int")
+    return _once(_shingles(line), lambda s: F.struct(
+        F.size(s).alias("size"), F.transform(F.slice(F.sort_array(s), 1, SKETCH), short).alias("sketch")))
+
+
 def _pairs_between_groups(met: DataFrame, groups: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """Lines that meet in a band, lie in different groups and have sets of fitting sizes: id and other.
+    """Lines that meet in a band, lie in different groups and may be similar: id and other.
 
+    Their sets have fitting sizes, and their sketches share LEAST_SHARED in a hundred: of similar
+    lines' sketches far more is common, so that fewer than one such pair in a thousand is lost.
     ``met`` has band, id and other, the line that all of the band were compared with. Every two
     blocks of a band's lines are joined under a key of their own.
     """
-    rooted = stage(met.join(groups.withColumnRenamed("node", "id"), "id", "left").join(sizes, "id")
+    rooted = stage(met.join(groups.withColumnRenamed("node", "id"), "id", "left").join(sizes.select("id", "size"), "id")
                    .select("band", "id", "other", "size", F.coalesce("root", "id").alias("root")), "rooted-lines")
     mixed = stage(rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
                   .where("low <> high and n > 2").select("band", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "mixed-bands")
@@ -92,12 +102,14 @@ def _pairs_between_groups(met: DataFrame, groups: DataFrame, sizes: DataFrame, p
     dealt = (rooted.where("id <> other").join(mixed, "band").withColumn("own", own)
              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("band", F.least("own", "with").alias("a"), F.greatest("own", "with").alias("b"), "own", "id", "root", "size"))
-    dealt = stage(dealt, "line-blocks")
+    dealt = stage(dealt.join(sizes.select("id", "sketch"), "id"), "line-blocks")
     discard(rooted, mixed)
-    others = dealt.select("band", "a", "b", *[F.col(c).alias(f"other_{c}") for c in ("own", "id", "root", "size")])
+    others = dealt.select("band", "a", "b", *[F.col(c).alias(f"other_{c}") for c in ("own", "id", "root", "size", "sketch")])
     fit = 100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")
+    alike = (100 * F.size(F.array_intersect("sketch", "other_sketch"))
+             >= LEAST_SHARED * F.least(F.size("sketch"), F.size("other_sketch")))
     once = F.when(F.col("a") == F.col("b"), F.col("id") < F.col("other_id")).otherwise(F.col("own") < F.col("other_own"))
-    pairs = stage(dealt.join(others, ["band", "a", "b"]).where(once & fit & (F.col("root") != F.col("other_root")))
+    pairs = stage(dealt.join(others, ["band", "a", "b"]).where(once & fit & (F.col("root") != F.col("other_root"))).where(alike)
                   .select("id", F.col("other_id").alias("other")).distinct(), "pairs-between-groups")
     discard(dealt)
     return pairs
@@ -124,17 +136,17 @@ def near_equal_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
     wanted = stage(pairs.select(F.explode(F.array("id", "other")).alias("id")).distinct(), "compared-lines")
     side = F.broadcast(wanted) if wanted.count() <= MOST_BROADCAST else wanted.hint("shuffle_hash")
     texts = stage(lines.select(F.xxhash64("line").alias("id"), "line").join(side, "id").dropDuplicates(["id"])
-                  .withColumn("size", F.size(_shingles(F.col("line")))), "line-texts")
+                  .withColumn("summary", _summary(F.col("line"))).select("id", "line", "summary.*"), "line-texts")
     sides = texts.select(F.col("id").alias("other"), F.col("line").alias("other_line"), F.col("size").alias("other_size"))
     close = 100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")
 
     def links(pairs: DataFrame) -> DataFrame:
-        return stage(pairs.join(texts, "id").join(sides, "other")
+        return stage(pairs.join(texts.drop("sketch"), "id").join(sides, "other")
                      .where(close & _similar(F.col("line"), F.col("other_line"), percent)).select("id", "other"), "line-links")
 
     linked = links(pairs)
     groups = components(linked)
-    between = _pairs_between_groups(met, groups, texts.select("id", "size"), percent)
+    between = _pairs_between_groups(met, groups, texts.select("id", "size", "sketch"), percent)
     more = links(between)
     discard(met, pairs, wanted, linked, between, texts)
     groups = components(groups.select(F.col("node").alias("id"), F.col("root").alias("other")).unionByName(more))
