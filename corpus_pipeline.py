@@ -24,7 +24,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave one of every group of near-equal lines, and no document that has lost all its lines."""
     left = lines.deduplicate_lines(docs)
-    left = left.where((F.col("removed_lines") == 0) | (F.trim("text") != ""))
+    left = left.where((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S"))
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
