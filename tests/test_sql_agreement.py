@@ -10,6 +10,7 @@ from tidemark.plans import (
     creations,
     fields,
     growth,
+    inflow,
     ledger,
     publish,
     quality,
@@ -53,6 +54,8 @@ JOBS = [
     (seasonality.hourly_profile_monthly, seasonality.HOURLY_PROFILE_MONTHLY_SQL),
     (repositories.repository_registry, repositories.REPOSITORY_REGISTRY_SQL),
     (repositories.repo_activation_monthly, repositories.REPO_ACTIVATION_MONTHLY_SQL),
+    (inflow.creator_flow_monthly, inflow.CREATOR_FLOW_MONTHLY_SQL),
+    (inflow.public_inflow_monthly, inflow.PUBLIC_INFLOW_MONTHLY_SQL),
     (quality.archive_completeness_daily, quality.ARCHIVE_COMPLETENESS_DAILY_SQL),
     (ledger.ledger_hours, ledger.LEDGER_HOURS_SQL),
     (ledger.high_water_mark, ledger.HIGH_WATER_MARK_SQL),

@@ -7,7 +7,6 @@ HDFS, S3A). Only path names travel to the driver, never data.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -33,15 +32,6 @@ def glob_files(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in statuses if s.isFile())
 
 
-def existing(spark: SparkSession, paths: Iterable[str]) -> list[str]:
-    """The given paths that exist, in order, without repeats."""
-    seen: dict[str, None] = {}
-    for p in paths:
-        if p not in seen and path_exists(spark, p):
-            seen[p] = None
-    return list(seen)
-
-
 def partition_bytes(spark: SparkSession, root: str, column: str) -> dict[str, int]:
     """Bytes on disk per ``column=value`` partition folder directly under ``root``."""
     fs, hroot = _fs_path(spark, root)
