@@ -1,115 +1,80 @@
 """Fuzzy line deduplication: of lines that are nearly equal anywhere in a corpus, one stays.
 
-Lines are compared by their sets of five-character shingles. MinHash finds candidates: of a
-line's nine-character shingles, the five with the smallest hashes are its signature, and two
-lines meet if any two of the five agree. In most lines only shingles that begin with one of a few
-frequent letters are signed, which leaves a fixed part of equal shingles in both of two lines;
-lines with few of those sign all. Very short lines also meet by any five-character shingle.
-Candidates are verified by exact Jaccard similarity and joined into groups by union-find. Of
-lines that meet, each is first compared with one; where that leaves them in different groups,
-those of different groups are compared with each other, in blocks of bounded size. Everything
-runs as DataFrame expressions.
+Lines are compared by their sets of five-character shingles. MinHash signatures cut into bands
+find candidates: two lines meet if they agree in a whole band. Candidates are verified by exact
+Jaccard similarity and joined into groups by union-find. Of lines that meet, each is first
+compared with one; where that leaves them in different groups, those of different groups are
+compared with each other, in blocks of bounded size. Signatures and similarities are computed
+for whole columns at once; all else is DataFrame expressions.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType
 
+from tidemark.llm import line_signatures
 from tidemark.llm.components import components
 from tidemark.llm.staging import discard, stage
 
-SIGNATURE = 5
-BANDS = list(combinations(range(SIGNATURE), 2))
-SHINGLE = 5
-SIGNED_SHINGLE = 9  # rarer than those compared, so that fewer unlike lines meet
-SIGNED_START = "[aeou]"
-# Lines with fewer such shingles sign all, lines with at least so many only those, and lines between
-# both ways, so that two similar lines always have one way in common.
-FEW_SIGNED, ENOUGH_SIGNED = 10, 20
-SHORT_LINE = SIGNED_SHINGLE + 1
-SKETCH, LEAST_SHARED = 16, 40
+LEAST_SHARED = 6  # of a sketch's 16 numbers; fewer than one similar pair in a thousand shares less
 MOST_BROADCAST = 1_000_000
 BLOCK = 128
 
 
-def _shingles(line: Column, width: int = SHINGLE, start: str = "") -> Column:
-    """Hashes of the distinct shingles of ``width`` characters of a line; a shorter line is one shingle."""
-    found = F.regexp_extract_all(line, F.lit(f"(?s)(?=({start or '.'}.{{{width - 1}}}))"), F.lit(1))
-    return F.when(F.length(line) < width, F.array(F.xxhash64(line))).otherwise(F.array_distinct(F.transform(found, lambda s: F.xxhash64(s))))
+@F.arrow_udf(ArrayType(LongType()))
+def _bands(line: pa.Array) -> pa.Array:
+    return line_signatures.bands(line)
 
 
-def _once(value: Column, result) -> Column:
-    """``result`` of a value that is made once, however often it is used there."""
-    return F.get(F.transform(F.array(value), result), F.lit(0))
+@F.arrow_udf(ArrayType(IntegerType()))
+def _sketch(line: pa.Array) -> pa.Array:
+    return line_signatures.sketches(line)
 
 
-def _similar(line: Column, other: Column, percent: int) -> Column:
+def _similar(line: str, other: str, percent: int) -> Column:
     """Whether two lines' shingle sets have a Jaccard similarity of ``percent`` in a hundred."""
-    return _once(F.struct(_shingles(line).alias("a"), _shingles(other).alias("b")), lambda s: (
-        (100 + percent) * F.size(F.array_intersect(s["a"], s["b"])) >= percent * (F.size(s["a"]) + F.size(s["b"]))))
+    @F.arrow_udf(BooleanType())
+    def similar(line: pa.Array, other: pa.Array) -> pa.Array:
+        return pa.array(line_signatures.similar(line, other, percent))
 
-
-def _signatures(line: Column) -> Column:
-    """The smallest hashes among the line's shingles: of the ``sampled`` ones, of ``all``, or both.
-
-    Which shingles count depends on the shingle alone, so similar lines choose alike.
-    """
-    smallest = lambda hashes: F.slice(F.sort_array(hashes), 1, SIGNATURE)
-    return _once(_shingles(line, SIGNED_SHINGLE, SIGNED_START), lambda few: F.struct(
-        F.when(F.size(few) >= FEW_SIGNED, smallest(few)).alias("sampled"),
-        F.when(F.size(few) < ENOUGH_SIGNED, smallest(_shingles(line, SIGNED_SHINGLE))).alias("all")))
+    return similar(line, other)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """doc, a key of the whole row's text, and every line that isn't blank with its place."""
+    """doc_id, a key of the whole row's text, and every line that isn't blank with its place and a key."""
     text = F.col("text").cast("string")
     return (docs.select("doc_id", F.xxhash64(text).alias("same_text"), F.posexplode(F.split(text, "\n")).alias("place", "line"))
-            .where(F.col("line").rlike(r"\S")))
+            .where(F.col("line").rlike(r"\S")).withColumn("id", F.xxhash64("line")))
 
 
-def _bands(ways: list[str]) -> Column:
-    """What lines meet by: any two of a signature's hashes, or its only one."""
-    found = []
-    for way in ways:
-        found.append(F.when(F.col(f"{way}1").isNull() & F.col(f"{way}0").isNotNull(), F.xxhash64(f"{way}0")))
-        found += [F.when(F.col(f"{way}{j}").isNotNull(), F.xxhash64(f"{way}{i}", f"{way}{j}")) for i, j in BANDS]
-    return F.array_distinct(F.array_compact(F.array(*found)))
+def _sent_if_small(keys: DataFrame) -> DataFrame:
+    """``keys``, a few numbers a row, to be sent to every task if they are at most MOST_BROADCAST rows."""
+    return F.broadcast(keys) if keys.count() <= MOST_BROADCAST else keys
 
 
-def _summary(line: Column) -> Column:
-    """The size of a line's shingle set, and a sketch: the SKETCH smallest hashes in it, shortened."""
-    short = lambda h: h.bitwiseAND(0x7FFFFFFF).cast("int")
-    return _once(_shingles(line), lambda s: F.struct(
-        F.size(s).alias("size"), F.transform(F.slice(F.sort_array(s), 1, SKETCH), short).alias("sketch")))
+def _pairs_between_groups(met: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Lines that meet in a band, lie in different groups and may be similar by their sketches: id and other.
 
-
-def _pairs_between_groups(met: DataFrame, groups: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """Lines that meet in a band, lie in different groups and may be similar: id and other.
-
-    Their sets have fitting sizes, and their sketches share LEAST_SHARED in a hundred: of similar
-    lines' sketches far more is common, so that fewer than one such pair in a thousand is lost.
     ``met`` has band, id and other, the line that all of the band were compared with. Every two
     blocks of a band's lines are joined under a key of their own.
     """
-    rooted = stage(met.join(groups.withColumnRenamed("node", "id"), "id", "left").join(sizes.select("id", "size"), "id")
-                   .select("band", "id", "other", "size", F.coalesce("root", "id").alias("root")), "rooted-lines")
+    rooted = stage(met.join(groups.withColumnRenamed("node", "id"), "id", "left")
+                   .select("band", "id", "other", F.coalesce("root", "id").alias("root")), "rooted-lines")
     mixed = stage(rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
                   .where("low <> high and n > 2").select("band", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "mixed-bands")
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     dealt = (rooted.where("id <> other").join(mixed, "band").withColumn("own", own)
              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("band", F.least("own", "with").alias("a"), F.greatest("own", "with").alias("b"), "own", "id", "root", "size"))
-    dealt = stage(dealt.join(sizes.select("id", "sketch"), "id"), "line-blocks")
+             .select("band", F.least("own", "with").alias("a"), F.greatest("own", "with").alias("b"), "own", "id", "root"))
+    dealt = stage(dealt.join(sketches, "id"), "line-blocks")
     discard(rooted, mixed)
-    others = dealt.select("band", "a", "b", *[F.col(c).alias(f"other_{c}") for c in ("own", "id", "root", "size", "sketch")])
-    fit = 100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")
-    alike = (100 * F.size(F.array_intersect("sketch", "other_sketch"))
-             >= LEAST_SHARED * F.least(F.size("sketch"), F.size("other_sketch")))
+    others = dealt.select("band", "a", "b", *[F.col(c).alias(f"other_{c}") for c in ("own", "id", "root", "sketch")])
     once = F.when(F.col("a") == F.col("b"), F.col("id") < F.col("other_id")).otherwise(F.col("own") < F.col("other_own"))
-    pairs = stage(dealt.join(others, ["band", "a", "b"]).where(once & fit & (F.col("root") != F.col("other_root"))).where(alike)
+    alike = F.size(F.array_intersect("sketch", "other_sketch")) >= LEAST_SHARED
+    pairs = stage(dealt.join(others, ["band", "a", "b"]).where(once & (F.col("root") != F.col("other_root"))).where(alike)
                   .select("id", F.col("other_id").alias("other")).distinct(), "pairs-between-groups")
     discard(dealt)
     return pairs
@@ -118,48 +83,50 @@ def _pairs_between_groups(met: DataFrame, groups: DataFrame, sizes: DataFrame, p
 def near_equal_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Every line that repeats or nearly repeats another: doc_id, same_text, place and kept.
 
-    Of each group the line with the smallest (doc_id, place) is kept.
+    Of each group the line with the smallest (doc_id, place) is kept. ``percent`` is at least 75,
+    below which signatures would miss too many pairs.
     """
     lines = _lines(docs)
-    at, hashes = F.struct("doc_id", "same_text", "place"), [f"{way}{i}" for way in ("s", "a") for i in range(SIGNATURE)]
-    signed = lines.select("doc_id", "same_text", "place", F.xxhash64("line").alias("id"), _signatures(F.col("line")).alias("of"))
-    signed = stage(signed.select("doc_id", "same_text", "place", "id",
-                                 *[F.get(F.col("of.sampled"), F.lit(i)).alias(f"s{i}") for i in range(SIGNATURE)],
-                                 *[F.get(F.col("of.all"), F.lit(i)).alias(f"a{i}") for i in range(SIGNATURE)]), "lines")
-    distinct = stage(signed.groupBy("id").agg(F.count("*").alias("copies"), *[F.max(h).alias(h) for h in hashes]), "distinct-lines")
-    short = (lines.where(F.length("line") <= SHORT_LINE).select(F.xxhash64("line").alias("id"), "line").distinct()
-             .select(F.explode(_shingles(F.col("line"))).alias("band"), "id"))
-    bands = distinct.select(F.explode(_bands(["s", "a"])).alias("band"), "id").unionByName(short)
-    first = bands.groupBy("band").agg(F.min("id").alias("other"), F.count("*").alias("n")).where("n > 1").select("band", "other")
-    met = stage(bands.join(first, "band"), "lines-that-meet")
+    distinct = stage(lines.select("id", _bands("line").alias("bands")).groupBy("id")
+                     .agg(F.count("*").alias("copies"), F.first("bands").alias("bands")), "distinct-lines")
+    bands = distinct.select("id", F.explode("bands").alias("band"))
+    shared = stage(bands.groupBy("band").agg(F.min("id").alias("other"), F.max("id").alias("last"))
+                   .where("other < last").select("band", "other"), "shared-bands")
+    met = stage(bands.join(_sent_if_small(shared), "band"), "lines-that-meet")
     pairs = stage(met.where("id <> other").select("id", "other").distinct(), "line-pairs")
     wanted = stage(pairs.select(F.explode(F.array("id", "other")).alias("id")).distinct(), "compared-lines")
-    side = F.broadcast(wanted) if wanted.count() <= MOST_BROADCAST else wanted.hint("shuffle_hash")
-    texts = stage(lines.select(F.xxhash64("line").alias("id"), "line").join(side, "id").dropDuplicates(["id"])
-                  .withColumn("summary", _summary(F.col("line"))).select("id", "line", "summary.*"), "line-texts")
-    sides = texts.select(F.col("id").alias("other"), F.col("line").alias("other_line"), F.col("size").alias("other_size"))
-    close = 100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")
+    texts = stage(lines.select("id", "line").join(_sent_if_small(wanted), "id").dropDuplicates(["id"])
+                  .withColumn("sketch", _sketch("line")), "line-texts")
+    others = texts.select(F.col("id").alias("other"), F.col("line").alias("other_line"))
 
     def links(pairs: DataFrame) -> DataFrame:
-        return stage(pairs.join(texts.drop("sketch"), "id").join(sides, "other")
-                     .where(close & _similar(F.col("line"), F.col("other_line"), percent)).select("id", "other"), "line-links")
+        return stage(pairs.join(texts.select("id", "line"), "id").join(others, "other")
+                     .where(_similar("line", "other_line", percent)).select("id", "other"), "line-links")
 
     linked = links(pairs)
     groups = components(linked)
-    between = _pairs_between_groups(met, groups, texts.select("id", "size", "sketch"), percent)
+    between = _pairs_between_groups(met, groups, texts.select("id", "sketch"))
     more = links(between)
-    discard(met, pairs, wanted, linked, between, texts)
+    discard(shared, met, pairs, wanted, linked, between, texts)
     groups = components(groups.select(F.col("node").alias("id"), F.col("root").alias("other")).unionByName(more))
     discard(more)
     members = groups.select(F.col("node").alias("id"), "root").unionByName(
         groups.select(F.col("root").alias("id"), "root").distinct())
-    repeated = distinct.where("copies > 1").select("id").join(members, "id", "full").select("id", F.coalesce("root", "id").alias("root"))
-    found = stage(signed.select("id", at.alias("at")).join(repeated, "id"), "repeated-lines")
-    discard(signed, distinct)
+    repeated = stage(distinct.where("copies > 1").select("id").join(members, "id", "full")
+                     .select("id", F.coalesce("root", "id").alias("root")), "repeated-line-keys")
+    discard(distinct)
+    at = F.struct("doc_id", "same_text", "place")
+    found = stage(lines.select("id", at.alias("at")).join(_sent_if_small(repeated), "id"), "repeated-lines")
+    discard(repeated)
     kept = found.groupBy("root").agg(F.min("at").alias("kept"))
     return found.join(kept, "root").select("at.*", (F.col("at") == F.col("kept")).alias("kept"))
 
 
+def _once(value: Column, result) -> Column:
+    """``result`` of a value that is made once, however often it is used there."""
+    return F.get(F.transform(F.array(value), result), F.lit(0))
+
+
 def deduplicate_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
     """``docs`` with all but one line of every group of near-equal lines taken out of ``text``.
 
