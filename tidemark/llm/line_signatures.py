@@ -19,7 +19,7 @@ _U = np.uint64
 SHINGLE, SIGNED_SHINGLE = 5, 9
 MANY, FEW = 18, 24  # as 18 / 24 is the least similarity, a line below MANY has no similar line from FEW on
 ROWS, BANDS = 4, 16
-SKETCH = 16
+SKETCH = 32  # a power of two
 SLICE_CHARACTERS, SLICE_LINES = 1 << 17, 1 << 12
 HASH_BITS = 48  # the bits above number the lines of a slice
 _BASE = _U(0x9E3779B97F4A7C15)

@@ -19,7 +19,7 @@ from tidemark.llm import line_signatures
 from tidemark.llm.components import components
 from tidemark.llm.staging import discard, stage
 
-LEAST_SHARED = 6  # of a sketch's 16 numbers; fewer than one similar pair in a thousand shares less
+LEAST_SHARED = 16  # of a sketch's 32 numbers; fewer than one similar pair in a thousand shares less
 MOST_BROADCAST = 1_000_000
 BLOCK = 128
 
