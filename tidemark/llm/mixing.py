@@ -12,7 +12,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.staging import stage
+
 PART_RATE = 32.0
+MOST_BROADCAST = 100_000  # sources; with more, documents are shuffled by source
 MOST_DRAWN = 160  # a Poisson count of mean 32 passes this with a chance below 1e-50
 
 
@@ -72,7 +75,9 @@ def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, temperature
     column of that name in ``docs`` is replaced. Null and empty texts count by their ids. The
     order is a global shuffle: every copy goes to a random partition and to a random place in it.
     """
-    rates = source_rates(docs, weights, temperature).withColumnsRenamed({"source": "_source", "rate": "_rate"})
+    rates = stage(source_rates(docs, weights, temperature).withColumnsRenamed({"source": "_source", "rate": "_rate"}), "source-rates")
+    if rates.count() <= MOST_BROADCAST:
+        rates = F.broadcast(rates)
     key = (F.lit(seed), F.col("doc_id"), F.xxhash64("text"))
     drawn = docs.drop("copy").join(rates, F.col("source").eqNullSafe(F.col("_source")))
     drawn = drawn.withColumn("_copies", poisson_count(F.col("_rate"), *key)).where("_copies > 0")
