@@ -17,6 +17,7 @@ from tidemark.plans import (
     refresh,
     report,
     repositories,
+    revisions,
     seasonality,
 )
 
@@ -57,6 +58,8 @@ JOBS = [
     (inflow.creator_flow_monthly, inflow.CREATOR_FLOW_MONTHLY_SQL),
     (inflow.public_inflow_monthly, inflow.PUBLIC_INFLOW_MONTHLY_SQL),
     (quality.archive_completeness_daily, quality.ARCHIVE_COMPLETENESS_DAILY_SQL),
+    (quality.quarantine_bad_lines, quality.QUARANTINE_BAD_LINES_SQL),
+    (revisions.published_revisions, revisions.PUBLISHED_REVISIONS_SQL),
     (ledger.ledger_hours, ledger.LEDGER_HOURS_SQL),
     (ledger.high_water_mark, ledger.HIGH_WATER_MARK_SQL),
     (ledger.pending_hours, ledger.PENDING_HOURS_SQL),

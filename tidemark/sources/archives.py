@@ -107,17 +107,30 @@ def is_blank(line: Column | str) -> Column:
     return F.trim(c, F.lit(" \t\r\n\f\u000b")) == F.lit("")
 
 
+def line_variant(line: Column | str) -> Column:
+    """The line parsed as the first of two elements; null when that isn't JSON.
+
+    The JSON parser stops after the first value. The second element shows whether it read the
+    whole line. Of repeated names in an object, the last counts.
+    """
+    c = F.col(line) if isinstance(line, str) else line
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return F.try_parse_json(F.concat(F.lit("["), c, F.lit(f',"{AFTER_LINE}"]')))
+
+
+def one_object(line: Column, parsed: Column) -> Column:
+    """True when ``line``, parsed by ``line_variant``, is exactly one JSON object."""
+    whole = F.try_variant_get(parsed, "$[1]", "string") == AFTER_LINE
+    return F.coalesce(line.rlike(r"^[ \t\r\n]*\{") & whole, F.lit(False))
+
+
 def is_json_object(line: Column | str) -> Column:
     """True when the text is one complete JSON object, whatever the types of its fields.
 
-    White space around it and repeated names are allowed. The JSON parser stops after the first
-    value, so the line is parsed as the first of two elements, which leaves no text after it
-    unread.
+    White space around it and repeated names are allowed.
     """
     c = F.col(line) if isinstance(line, str) else line
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    both = F.try_parse_json(F.concat(F.lit("["), c, F.lit(f',"{AFTER_LINE}"]')))
-    return F.coalesce(c.rlike(r"^[ \t\r\n]*\{") & (F.try_variant_get(both, "$[1]", "string") == AFTER_LINE), F.lit(False))
+    return one_object(c, line_variant(c))
 
 
 def parse_events(lines: DataFrame, line: str = "line", schema: StructType = FEED_EVENT_SCHEMA) -> DataFrame:
