@@ -280,35 +280,23 @@ def test_language_model_matches_plain_recursion_and_sums_to_one(spark):
     texts = [sentence(i % 7, 30) for i in range(30)] + odd_texts()
     docs = frame(spark, texts)
     rows = {r["doc_id"]: r for r in language_model.score_texts(docs, F.col("doc_id") % 5 != 0).collect()}
-    learned = [words(t) for i, t in enumerate(texts) if i % 5]
-    counts = Counter(w for text in learned for w in [*text, None])
-    n, v, order, discount = sum(counts.values()), len(counts), language_model.ORDER, language_model.DISCOUNT
-    grams = {order: Counter()}
-    for text in learned:
-        data = b"\n" * (order - 1) + b" ".join(text) + b"\n"
-        grams[order].update(data[i:i + order] for i in range(len(data) - order + 1))
-    for k in range(order - 1, 1, -1):
-        grams[k] = Counter(g[1:] for g in grams[k + 1])
-    totals, kinds = defaultdict(int), defaultdict(int)
-    for of_order in grams.values():
-        for g, count in of_order.items():
-            totals[g[:-1]] += count
-            kinds[g[:-1]] += 1
-
-    def chance(context, byte):
+    learned = [[*words(t), None] for i, t in enumerate(texts) if i % 5]
+    grams = Counter(tuple(text[i:i + k]) for text in learned for k in range(1, language_model.ORDER + 1)
+                    for i in range(len(text) - k + 1))
+    counts = {g[0]: c for g, c in grams.items() if len(g) == 1}
+    n, v, prior = sum(counts.values()), len(counts), language_model.PRIOR
+
+    def chance(context, word):
         if not context:
-            return 1 / 256
-        if not totals[context]:
-            return chance(context[1:], byte)
-        seen = grams[len(context) + 1][context + byte]
-        return (max(seen - discount, 0) + discount * kinds[context] * chance(context[1:], byte)) / totals[context]
-
-    assert sum(chance(b"abca"[:order - 1], bytes([b])) for b in range(256)) == pytest.approx(1)
-    for i in (0, 1, 5, 30, 31, 33, 37, 41):
-        text, row = words(texts[i]), rows[i]
-        data = b"\n" * (order - 1) + b" ".join(text) + b"\n"
-        score = sum(np.log10(chance(data[j - order + 1:j], data[j:j + 1])) for j in range(order - 1, len(data)))
-        assert row["score"] == pytest.approx(score, rel=1e-5)
-        assert row["base_score"] == pytest.approx(sum(np.log10((counts[w] + 1) / (n + v + 1)) for w in [*text, None]))
-        assert (row["n_tokens"], row["train_tokens"]) == (len(text) + 1, n)
+            return (counts.get(word, 0) + 1) / (n + v + 1)
+        return (grams[(*context, word)] + prior * chance(context[1:], word)) / (grams[context] + prior)
+
+    for context in ((), tuple(learned[0][:1]), tuple(learned[0][:2]), (b"never", b"seen")):
+        assert sum(chance(context, w) for w in [*counts, b"unseen"]) == pytest.approx(1)
+    for i in range(len(texts)):
+        text, row = [*words(texts[i]), None], rows[i]
+        score = sum(np.log10(chance(tuple(text[max(0, j - language_model.ORDER + 1):j]), w)) for j, w in enumerate(text))
+        assert row["score"] == pytest.approx(score)
+        assert row["base_score"] == pytest.approx(sum(np.log10((counts.get(w, 0) + 1) / (n + v + 1)) for w in text))
+        assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(text), sum(w in counts for w in text), n)
     assert len(rows) == len(texts)

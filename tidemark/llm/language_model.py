@@ -1,12 +1,12 @@
-"""Scoring texts with a smoothed character n-gram model, run as a weighted backoff automaton.
+"""Scoring texts with a smoothed word n-gram model, run as a weighted backoff automaton.
 
-A text is its words, A-Z as a-z, joined by single spaces and closed by an end mark. Contexts of
-up to four bytes are states. A seen continuation is an arc with its log-probability; a failure
-arc with a backoff weight leads to the next shorter context. One pass from left to right
-carries the state and adds up the weights.
+A text is its words, A-Z as a-z, closed by an end mark. Seen contexts of up to two words are
+states. A seen continuation is an arc with its log-probability; a failure arc with a backoff
+weight leads to the next shorter context. One pass from left to right carries the state and
+adds up the weights.
 
 The model grows with the corpus and is never sent whole to a task. Documents are dealt into
-blocks; a block asks for the n-grams and words that it holds, and gets just those back.
+blocks; a block asks for the counts of the n-grams that it holds, and gets just those back.
 """
 
 from __future__ import annotations
@@ -17,230 +17,197 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.staging import stage
-from tidemark.llm.text import texts, window_hashes, words
+from tidemark.llm.text import mix, texts, window_hashes, words
 
 _U = np.uint64
-ORDER = 5
-NAME_BITS = 56  # an n-gram of up to 7 bytes fits below
+ORDER = 3
+PRIOR = 30.0
 END = b"\n"  # never part of a word
-END_WORD = _U(0x5EED)
-DISCOUNT = 0.75
 BLOCK_BYTES = 4 << 20
-WORD_PARTS = 256
-LANE = 256
-SYMBOLS = 256
-WORDS, GRAMS = 0, 1
-REQUEST = "block int, kind int, part int, keys binary, counts binary"
-ANSWER = "block int, kind int, part int, keys binary, weights binary, tokens long, types long"
-
-
-def _pack(a: np.ndarray, low: int, high: int) -> bytes:
-    return a[low:high].tobytes()
-
-
-def _word_keys(tokens: list[bytes]) -> np.ndarray:
-    """A hash per word, and the end as the last token."""
-    return np.append(window_hashes(tokens, 1) if tokens else np.empty(0, _U), END_WORD)
-
-
-def _grams(data: np.ndarray) -> np.ndarray:
-    """All windows of ORDER bytes as numbers, the first byte highest."""
-    keys = np.zeros(len(data) - ORDER + 1, np.int64)
-    for i in range(ORDER):
-        keys = (keys << 8) | data[i:len(data) - ORDER + 1 + i]
-    return keys
-
-
-def _encoded(tokens: list[bytes]) -> bytes:
-    return END * (ORDER - 1) + b" ".join(tokens) + END
-
-
-def _counted(keys: list[np.ndarray], learn: list[bool]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys of a block's texts and how often each occurs in those to learn from."""
-    none = [keys[0][:0]]
-    seen, n = np.unique(np.concatenate([k for k, ok in zip(keys, learn) if ok] or none), return_counts=True)
-    distinct = np.union1d(seen, np.concatenate([k for k, ok in zip(keys, learn) if not ok] or none))
-    counts = np.zeros(len(distinct), np.int64)
-    counts[np.searchsorted(distinct, seen)] = n
-    return distinct, counts
-
-
-def _ask(rows: pa.Table) -> pa.Table:
-    """What one block asks for: its distinct words and n-grams, with its own counts."""
-    out: list[tuple] = []
-    split = [words(t) for t in texts(rows["text"].combine_chunks())]
-    learn = rows["learn"].to_pylist()
-    block = rows["block"][0].as_py()
-    keys, counts = _counted([_word_keys(w) for w in split], learn)
-    edges = np.searchsorted((keys >> _U(56)).astype(np.int64), np.arange(WORD_PARTS + 1))
-    out += [(block, WORDS, p, _pack(keys, edges[p], edges[p + 1]), _pack(counts, edges[p], edges[p + 1]))
-            for p in np.flatnonzero(np.diff(edges)).tolist()]
-    keys, counts = _counted([_grams(np.frombuffer(_encoded(w), np.uint8)) for w in split], learn)
-    part = (keys >> 8) & 255  # all contexts of an n-gram end with this byte
-    order = np.argsort(part, kind="stable")
-    keys, counts, edges = keys[order], counts[order], np.searchsorted(part[order], np.arange(SYMBOLS + 1))
-    out += [(block, GRAMS, p, _pack(keys, edges[p], edges[p + 1]), _pack(counts, edges[p], edges[p + 1]))
-            for p in np.flatnonzero(np.diff(edges)).tolist()]
+LEAST_PARTS = 32
+LANE = 128
+REQUEST = "block int, words int, part int, keys binary, counts binary"
+ANSWER = "block int, words int, part int, counts binary, tokens long, types long"
+SCORES = "doc_id long, learn boolean, n_tokens long, n_known long, log_counts double, score double"
+
+
+class Tokens:
+    """The tokens of some texts, one after the other, and all n-grams that end at each."""
+
+    def __init__(self, column: pa.Array):
+        hashes = [window_hashes([*words(t), END], 1) for t in texts(column)]
+        self.sizes = np.fromiter(map(len, hashes), np.int64, len(hashes))
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.text = np.repeat(np.arange(len(hashes)), self.sizes)
+        self.place = np.arange(len(self.text)) - self.starts[self.text]
+        self._words = np.concatenate(hashes)
+
+    def grams(self):
+        """Per order from 1: where n-grams end, and their hashes."""
+        keys = self._words
+        for k in range(1, ORDER + 1):
+            ends = np.flatnonzero(self.place >= k - 1)
+            yield ends, keys[ends]
+            keys = np.append(_U(0), mix(keys[:-1] * _U(0x9E3779B97F4A7C15) + self._words[1:]))
+
+
+def _ask(rows: pa.Table, bits: int) -> pa.Table:
+    """What one block asks for: its distinct n-grams, with how often it has them in texts to learn from."""
+    tokens = Tokens(rows["text"].combine_chunks())
+    learn = np.asarray(rows["learn"].to_pylist(), bool)[tokens.text]
+    block, out = rows["block"][0].as_py(), []
+    for k, (ends, keys) in enumerate(tokens.grams(), 1):
+        keys, at = np.unique(keys, return_inverse=True)
+        counts = np.bincount(at, learn[ends], len(keys)).astype(np.int32)
+        edges = np.searchsorted(keys >> _U(64 - bits), np.arange((1 << bits) + 1).astype(_U))
+        out += [(block, k, p, keys[edges[p]:edges[p + 1]].tobytes(), counts[edges[p]:edges[p + 1]].tobytes())
+                for p in np.flatnonzero(np.diff(edges)).tolist()]
     kinds = [pa.int32()] * 3 + [pa.binary()] * 2
-    return pa.table([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=["block", "kind", "part", "keys", "counts"])
-
-
-def smoothed(keys: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, ...]]:
-    """Per order from 2: n-grams, log10 probabilities, contexts, log10 backoff weights.
-
-    Interpolated Kneser-Ney smoothing: every seen continuation gives DISCOUNT of its count to
-    the next shorter context, and there an n-gram counts once per different byte before it.
-    Below the shortest context, all bytes are equally likely.
-    """
-    levels = [(keys[counts > 0], counts[counts > 0])]
-    for k in range(ORDER - 1, 1, -1):
-        levels.append(np.unique(levels[-1][0] & ((1 << 8 * k) - 1), return_counts=True))
-    model, shorter, shorter_p = [], None, None
-    for k, (grams, n) in enumerate(reversed(levels), 2):
-        contexts, of = np.unique(grams >> 8, return_inverse=True)
-        total, kinds = np.bincount(of, n, len(contexts)), np.bincount(of, minlength=len(contexts))
-        below = 1 / SYMBOLS if shorter is None else shorter_p[np.searchsorted(shorter, grams & ((1 << 8 * (k - 1)) - 1))]
-        p = (n - DISCOUNT + DISCOUNT * kinds[of] * below) / total[of]
-        model.append((grams, np.log10(p), contexts, np.log10(DISCOUNT * kinds / total)))
-        shorter, shorter_p = grams, p
-    return model
-
-
-def _found(wanted: np.ndarray, have: np.ndarray) -> np.ndarray:
-    """Places in ``have`` of those wanted keys that it holds."""
-    at = np.searchsorted(have, wanted)
-    at = at[at < len(have)]
-    return at[have[at] == wanted[:len(at)]]
+    columns = list(zip(*out)) or [()] * len(kinds)
+    return pa.table([pa.array(c, t) for c, t in zip(columns, kinds)], names=["block", "words", "part", "keys", "counts"])
 
 
 def _answer(rows: pa.Table) -> pa.Table:
-    """Answer all blocks' requests for one part of the words or n-grams."""
-    kind, part = rows["kind"][0].as_py(), rows["part"][0].as_py()
-    asked = [np.frombuffer(k, np.int64 if kind == GRAMS else _U) for k in rows["keys"].to_pylist()]
+    """All blocks' counts of one part of the n-grams, added up and returned in the order asked."""
+    asked = [np.frombuffer(k, _U) for k in rows["keys"].to_pylist()]
     keys, at = np.unique(np.concatenate(asked), return_inverse=True)
-    counts = np.bincount(at, np.frombuffer(b"".join(rows["counts"].to_pylist()), np.int64), len(keys)).astype(np.int64)
-    blocks = rows["block"].to_pylist()
-    if kind == WORDS:
-        edges = np.cumsum([0] + [len(k) for k in asked])
-        out = [(b, kind, part, None, counts[at[i:j]].tobytes(), 0, 0) for b, i, j in zip(blocks, edges[:-1], edges[1:])]
-        out[0] = (*out[0][:-2], int(counts.sum()), int((counts > 0).sum()))
-    else:
-        model, out = smoothed(keys, counts), []
-        for b, wanted in zip(blocks, asked):
-            names, weights = [], []
-            for k, (grams, p, contexts, backoff) in enumerate(model, 2):
-                i = _found(np.unique(wanted & ((1 << 8 * k) - 1)), grams)
-                j = _found(np.unique((wanted >> 8) & ((1 << 8 * (k - 1)) - 1)), contexts)
-                # Bits above the bytes tell an n-gram of k bytes (k) from a context of k - 1 bytes (k + 8).
-                names += [grams[i] | (k << NAME_BITS), contexts[j] | ((k + 8) << NAME_BITS)]
-                weights += [p[i].astype(np.float32), backoff[j].astype(np.float32)]
-            out.append((b, kind, part, np.concatenate(names).tobytes(), np.concatenate(weights).tobytes(), 0, 0))
-    kinds = [pa.int32()] * 3 + [pa.binary()] * 2 + [pa.int64()] * 2
-    return pa.table([pa.array(c, k) for c, k in zip(zip(*out), kinds)],
-                    names=["block", "kind", "part", "keys", "weights", "tokens", "types"])
+    counts = np.bincount(at, np.frombuffer(b"".join(rows["counts"].to_pylist()), np.int32), len(keys)).astype(np.int64)
+    edges = np.cumsum([0] + [len(k) for k in asked])
+    single = rows["words"][0].as_py() == 1
+    totals = np.zeros((2, len(asked)), np.int64)
+    totals[:, 0] = (counts.sum(), (counts > 0).sum()) if single else 0
+    return pa.table({"block": rows["block"], "words": rows["words"], "part": rows["part"],
+                     "counts": pa.array([counts[at[i:j]].tobytes() for i, j in zip(edges[:-1], edges[1:])], pa.binary()),
+                     "tokens": totals[0], "types": totals[1]})
 
 
 class Automaton:
-    """States with every arc filled in: what a failure arc would lead to is stored in place."""
-
-    def __init__(self, names: np.ndarray, weights: np.ndarray, symbols: np.ndarray):
-        """``symbols`` numbers the bytes that texts use."""
-        kind, value = names >> NAME_BITS, names & ((1 << NAME_BITS) - 1)
-        width = int(symbols.max()) + 1
-        known = kind > 8
-        levels = [np.sort(value[kind == k + 9]) for k in range(1, ORDER)]  # contexts of 1, 2, .. bytes
-        first = np.cumsum([1] + [len(c) for c in levels])
-        self.next = np.zeros((first[-1], width), np.int32)
-        self.weight = np.zeros((first[-1], width), np.float32)
-        self.weight[0] = -np.log10(SYMBOLS)
-        self.symbols = symbols
-        if len(levels[0]):
-            self.next[0, symbols[levels[0]]] = 1 + np.arange(len(levels[0]))
-        for k, contexts in enumerate(levels, 1):
-            here = np.s_[first[k - 1]:first[k]]
-            fail = np.zeros(len(contexts), np.int64)
-            if k > 1:
-                fail = first[k - 2] + np.searchsorted(levels[k - 2], contexts & ((1 << 8 * (k - 1)) - 1))
-            of = known & (kind == k + 9)
-            backoff = weights[of][np.argsort(value[of])]
-            self.next[here] = self.next[fail]
-            self.weight[here] = self.weight[fail] + backoff[:, None]
-            arcs = kind == k + 1
-            state = first[k - 1] + np.searchsorted(contexts, value[arcs] >> 8)
-            self.weight[state, symbols[value[arcs] & 255]] = weights[arcs]
-            if k < ORDER - 1:  # a longer context is entered by the byte it ends with
-                longer = levels[k]
-                state = first[k - 1] + np.searchsorted(contexts, longer >> 8)
-                self.next[state, symbols[longer & 255]] = first[k] + np.arange(len(longer))
-
-    def scores(self, encoded: list[bytes]) -> np.ndarray:
-        """Log10 probability of each encoded text.
-
-        Long texts are read as several lanes side by side. A lane starts with the bytes before
-        it, after which it is in the very state that the lane before it ends in.
+    """Seen contexts as states, seen continuations as arcs, and failure arcs to shorter contexts.
+
+    A context's own counts are trusted as far as they outweigh ``prior`` words drawn from the
+    next shorter one: P(w | c) = (n(c w) + prior P(w | shorter c)) / (n(c) + prior). So an unseen
+    word costs log10(prior / (n(c) + prior)) more than in the shorter context. Without context,
+    a word has (n + 1) / ``total``, which leaves one share for all unseen words.
+    """
+
+    def __init__(self, tokens: Tokens, counts: list[np.ndarray], total: int, prior: float):
+        """``counts`` has, per order, the count of each distinct n-gram of ``tokens`` by ascending hash."""
+        self.tokens = tokens
+        fail, backoff, arcs, weights, leads_to = [np.zeros(1, np.int64)], [np.zeros(1)], [], [], []
+        states = 1
+        for k, ((ends, keys), n) in enumerate(zip(tokens.grams(), counts), 1):
+            _, first, inverse = np.unique(keys, return_index=True, return_inverse=True)
+            gram = np.full(len(tokens.text), -1)
+            gram[ends] = inverse
+            last, seen = ends[first], n > 0
+            if k == 1:
+                self.words, p, shorter_state = gram, (n + 1) / total, np.zeros(len(n), np.int64)
+            else:
+                context, suffix = before[last - 1], before[last]
+                p = (n + prior * before_p[suffix]) / (before_n[context] + prior)
+                shorter_state = state[suffix]
+                arcs.append(state[context[seen]] * len(counts[0]) + self.words[last[seen]])
+                weights.append(np.log10(p[seen]))
+            if k < ORDER:
+                here = np.where(seen, states + np.cumsum(seen) - 1, shorter_state)
+                fail.append(shorter_state[seen])
+                backoff.append(np.log10(prior / (n[seen] + prior)))
+                states += int(seen.sum())
+            else:
+                here = shorter_state
+            if k == 1:
+                self.root_weight, self.root_next = np.log10(p), here
+            else:
+                leads_to.append(here[seen])
+            before, before_n, before_p, state = gram, n, p, here
+        self.fail, self.backoff = np.concatenate(fail), np.concatenate(backoff)
+        arcs = np.concatenate(arcs)
+        order = np.argsort(arcs)
+        self.arcs = np.append(arcs[order], np.iinfo(np.int64).max)
+        self.weights, self.leads_to = np.concatenate(weights)[order], np.concatenate(leads_to)[order]
+
+    def step(self, state: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The next state and the weight of reading one word, for many readers at once."""
+        at, gained, following = state.copy(), np.zeros(len(state)), np.zeros(len(state), np.int64)
+        reading = np.flatnonzero(at)
+        while len(reading):
+            wanted = at[reading] * len(self.root_weight) + word[reading]
+            arc = np.searchsorted(self.arcs, wanted)
+            found = self.arcs[arc] == wanted
+            there, arc = reading[found], arc[found]
+            gained[there] += self.weights[arc]
+            following[there] = self.leads_to[arc]
+            reading = reading[~found]
+            gained[reading] += self.backoff[at[reading]]
+            at[reading] = self.fail[at[reading]]
+            reading = reading[at[reading] > 0]
+        root = np.flatnonzero(at == 0)
+        gained[root] += self.root_weight[word[root]]
+        following[root] = self.root_next[word[root]]
+        return following, gained
+
+    def scores(self) -> np.ndarray:
+        """Log10 probability of each text.
+
+        Long texts are read as several lanes side by side. A later lane starts with the words
+        before it, after which it is in the very state that the lane before it ends in.
         """
-        data = np.frombuffer(b"".join(encoded), np.uint8)
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) - (ORDER - 1)
+        sizes = self.tokens.sizes
         lanes = -(-sizes // LANE)
-        text = np.repeat(np.arange(len(encoded)), lanes)
+        text = np.repeat(np.arange(len(sizes)), lanes)
         number = np.arange(len(text)) - np.repeat(np.cumsum(lanes) - lanes, lanes)
-        starts = (np.cumsum(sizes + ORDER - 1) - sizes - (ORDER - 1))[text] + number * LANE
-        lengths = np.minimum(LANE, sizes[text] - number * LANE) + ORDER - 1
+        lead = np.where(number > 0, ORDER - 1, 0)
+        starts = self.tokens.starts[text] + number * LANE - lead
+        lengths = np.minimum(LANE, sizes[text] - number * LANE) + lead
         order = np.argsort(-lengths, kind="stable")
-        text, starts, lengths = text[order], starts[order], lengths[order]
+        text, lead, starts, lengths = text[order], lead[order], starts[order], lengths[order]
         active = np.searchsorted(-lengths, -np.arange(1, LANE + ORDER), side="right")
         state, total = np.zeros(len(text), np.int64), np.zeros(len(text))
-        width, next_, weight = self.next.shape[1], self.next.ravel(), self.weight.ravel()
-        symbols = self.symbols[data]
-        for step, n in enumerate(active.tolist()):
-            if not n:
-                break
-            arc = state[:n] * width + symbols[starts[:n] + step]
-            if step >= ORDER - 1:
-                total[:n] += weight[arc]
-            state[:n] = next_[arc]
-        return np.bincount(text, total, len(encoded))
-
-
-def _score(docs: pa.Table, answers: pa.Table) -> pa.Table:
-    split = [words(t) for t in texts(docs["text"].combine_chunks())]
-    answers = answers.sort_by([("kind", "ascending"), ("part", "ascending")])
-    kinds = np.asarray(answers["kind"].to_pylist())
-    weights = answers["weights"].to_pylist()
-    counts = np.frombuffer(b"".join(w for w, k in zip(weights, kinds) if k == WORDS), np.int64)
-    per_word = [_word_keys(w) for w in split]
-    n_tokens = np.fromiter(map(len, per_word), np.int64, len(per_word))
-    keys, at = np.unique(np.concatenate(per_word), return_inverse=True)
-    of = np.repeat(np.arange(len(split)), n_tokens)
-    encoded = [_encoded(w) for w in split]
-    used = np.bincount(np.frombuffer(b"".join(encoded), np.uint8), minlength=SYMBOLS) > 0
-    names = np.frombuffer(b"".join(k for k in answers["keys"].to_pylist() if k), np.int64)
-    arcs = np.frombuffer(b"".join(w for w, k in zip(weights, kinds) if k == GRAMS), np.float32)
-    model = Automaton(names, arcs, np.where(used, np.cumsum(used) - 1, 0).astype(np.uint8))
-    return pa.table({"doc_id": docs["doc_id"], "learn": docs["learn"], "n_tokens": n_tokens,
-                     "n_known": np.bincount(of, counts[at] > 0, len(split)).astype(np.int64),
-                     "log_counts": np.bincount(of, np.log10(counts[at] + 1.0), len(split)),
-                     "score": model.scores(encoded)})
-
-
-def score_texts(docs: DataFrame, learn: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+        for i, n in enumerate(active.tolist()):
+            state[:n], gained = self.step(state[:n], self.words[starts[:n] + i])
+            total[:n] += np.where(i >= lead[:n], gained, 0)
+        return np.bincount(text, total, len(sizes))
+
+
+def _score(docs: pa.Table, answers: pa.Table, total: int, prior: float) -> pa.Table:
+    tokens = Tokens(docs["text"].combine_chunks())
+    answers = answers.sort_by([("words", "ascending"), ("part", "ascending")])
+    order, blobs = answers["words"].to_pylist(), answers["counts"].to_pylist()
+    counts = [np.frombuffer(b"".join(b for b, o in zip(blobs, order) if o == k), np.int64) for k in range(1, ORDER + 1)]
+    model = Automaton(tokens, counts, total, prior)
+    known = counts[0][model.words]
+    return pa.table({"doc_id": docs["doc_id"], "learn": docs["learn"], "n_tokens": tokens.sizes,
+                     "n_known": np.bincount(tokens.text, known > 0, len(docs)).astype(np.int64),
+                     "log_counts": np.bincount(tokens.text, np.log10(known + 1.0), len(docs)), "score": model.scores()})
+
+
+def score_texts(docs: DataFrame, learn: Column, block_bytes: int = BLOCK_BYTES, prior: float = PRIOR) -> DataFrame:
     """Language-model scores of every document, learned from those where ``learn`` holds.
 
     One row per document: doc_id, learn, n_tokens (words and one end), n_known (tokens seen in
     learned documents), train_tokens, base_score (of an add-one unigram model over tokens) and
-    score, the automaton's log10 probability of the whole text. A null or empty text is just an
-    end. Repeated rows each count and are each scored; other columns are not read.
+    score, the automaton's log10 probability of the whole text. ``prior`` is how many words the next
+    shorter context counts for. A null or empty text is just an end. Repeated rows each count and
+    are each scored; other columns are not read.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(learn, F.lit(False)).alias("learn"), F.col("text").cast("string"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // block_bytes))
+    bits = (max(LEAST_PARTS, size // (4 * block_bytes)) - 1).bit_length()  # groups of n-grams grow in number, not in size
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).cast("int"))
-    asked = rows.groupBy("block").applyInArrow(_ask, REQUEST)
-    answers = stage(asked.groupBy("kind", "part").applyInArrow(_answer, ANSWER), "model-parts")
+
+    def ask(block: pa.Table) -> pa.Table:
+        return _ask(block, bits)
+
+    asked = rows.groupBy("block").applyInArrow(ask, REQUEST)
+    answers = stage(asked.groupBy("words", "part").applyInArrow(_answer, ANSWER), "model-parts")
     totals = answers.agg(F.sum("tokens").alias("n"), F.sum("types").alias("v")).first()
     n, v = totals["n"] or 0, totals["v"] or 0
-    scored = rows.groupBy("block").cogroup(answers.select("block", "kind", "part", "keys", "weights").groupBy("block")).applyInArrow(
-        _score, "doc_id long, learn boolean, n_tokens long, n_known long, log_counts double, score double")
+
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        return _score(block, answers, n + v + 1, prior)
+
+    scored = rows.groupBy("block").cogroup(answers.select("block", "words", "part", "counts").groupBy("block")).applyInArrow(score, SCORES)
     base = F.col("log_counts") - F.col("n_tokens") * F.lit(float(np.log10(n + v + 1)))
     return scored.select("doc_id", "learn", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"),
                          base.alias("base_score"), "score")
