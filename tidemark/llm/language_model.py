@@ -26,15 +26,38 @@ END = b"\n"  # never part of a word
 BLOCK_BYTES = 4 << 20
 LEAST_PARTS = 32
 LANE = 128
+KEY_BYTES = 5
 REQUEST = "block int, words int, part int, keys binary, counts binary"
 ANSWER = "block int, words int, part int, counts binary, tokens long, types long"
 SCORES = "doc_id long, learn boolean, n_tokens long, n_known long, log_counts double, score double"
 
 
+def _packed(a: np.ndarray, width: int = 8) -> bytes:
+    """The lowest ``width`` bytes of each number, those of equal rank together: sorted or small numbers compress well so."""
+    return a.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def _unpacked(data: bytes, width: int = 8) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(width, -1)
+    out = np.zeros((planes.shape[1], 8), np.uint8)
+    out[:, :width] = planes.T
+    return out.view(np.int64).ravel()
+
+
+def _width(k: int) -> int:
+    return 8 if k == 1 else KEY_BYTES
+
+
 class Tokens:
-    """The tokens of some texts, one after the other, and all n-grams that end at each."""
+    """The tokens of some texts, one after the other, and all n-grams that end at each.
+
+    N-grams are known by hashes, of which the first ``bits`` bits number a part. Words have 64 bits.
+    Longer n-grams have KEY_BYTES bytes besides the part's number. Parts grow in number with the
+    corpus, so two n-grams of millions in a part share a hash equally rarely at any size.
+    """
 
-    def __init__(self, column: pa.Array):
+    def __init__(self, column: pa.Array, bits: int):
+        self.bits = bits
         hashes = [window_hashes([*words(t), END], 1) for t in texts(column)]
         self.sizes = np.fromiter(map(len, hashes), np.int64, len(hashes))
         self.starts = np.cumsum(self.sizes) - self.sizes
@@ -47,20 +70,21 @@ class Tokens:
         keys = self._words
         for k in range(1, ORDER + 1):
             ends = np.flatnonzero(self.place >= k - 1)
-            yield ends, keys[ends]
+            yield ends, keys[ends] >> _U(max(0, 64 - self.bits - 8 * _width(k)))
             keys = np.append(_U(0), mix(keys[:-1] * _U(0x9E3779B97F4A7C15) + self._words[1:]))
 
 
 def _ask(rows: pa.Table, bits: int) -> pa.Table:
     """What one block asks for: its distinct n-grams, with how often it has them in texts to learn from."""
-    tokens = Tokens(rows["text"].combine_chunks())
+    tokens = Tokens(rows["text"].combine_chunks(), bits)
     learn = np.asarray(rows["learn"].to_pylist(), bool)[tokens.text]
     block, out = rows["block"][0].as_py(), []
     for k, (ends, keys) in enumerate(tokens.grams(), 1):
         keys, at = np.unique(keys, return_inverse=True)
-        counts = np.bincount(at, learn[ends], len(keys)).astype(np.int32)
-        edges = np.searchsorted(keys >> _U(64 - bits), np.arange((1 << bits) + 1).astype(_U))
-        out += [(block, k, p, keys[edges[p]:edges[p + 1]].tobytes(), counts[edges[p]:edges[p + 1]].tobytes())
+        counts = np.bincount(at, learn[ends], len(keys)).astype(np.int64)
+        top = 64 - bits if k == 1 else 8 * KEY_BYTES
+        edges = np.searchsorted(keys >> _U(top), np.arange((1 << bits) + 1).astype(_U))
+        out += [(block, k, p, _packed(keys[edges[p]:edges[p + 1]], _width(k)), _packed(counts[edges[p]:edges[p + 1]]))
                 for p in np.flatnonzero(np.diff(edges)).tolist()]
     kinds = [pa.int32()] * 3 + [pa.binary()] * 2
     columns = list(zip(*out)) or [()] * len(kinds)
@@ -69,15 +93,15 @@ def _ask(rows: pa.Table, bits: int) -> pa.Table:
 
 def _answer(rows: pa.Table) -> pa.Table:
     """All blocks' counts of one part of the n-grams, added up and returned in the order asked."""
-    asked = [np.frombuffer(k, _U) for k in rows["keys"].to_pylist()]
+    width = _width(rows["words"][0].as_py())
+    asked = [_unpacked(k, width) for k in rows["keys"].to_pylist()]
     keys, at = np.unique(np.concatenate(asked), return_inverse=True)
-    counts = np.bincount(at, np.frombuffer(b"".join(rows["counts"].to_pylist()), np.int32), len(keys)).astype(np.int64)
+    counts = np.bincount(at, np.concatenate([_unpacked(c) for c in rows["counts"].to_pylist()]), len(keys)).astype(np.int64)
     edges = np.cumsum([0] + [len(k) for k in asked])
-    single = rows["words"][0].as_py() == 1
     totals = np.zeros((2, len(asked)), np.int64)
-    totals[:, 0] = (counts.sum(), (counts > 0).sum()) if single else 0
+    totals[:, 0] = (counts.sum(), (counts > 0).sum()) if rows["words"][0].as_py() == 1 else 0
     return pa.table({"block": rows["block"], "words": rows["words"], "part": rows["part"],
-                     "counts": pa.array([counts[at[i:j]].tobytes() for i, j in zip(edges[:-1], edges[1:])], pa.binary()),
+                     "counts": pa.array([_packed(counts[at[i:j]]) for i, j in zip(edges[:-1], edges[1:])], pa.binary()),
                      "tokens": totals[0], "types": totals[1]})
 
 
@@ -169,11 +193,12 @@ class Automaton:
         return np.bincount(text, total, len(sizes))
 
 
-def _score(docs: pa.Table, answers: pa.Table, total: int, prior: float) -> pa.Table:
-    tokens = Tokens(docs["text"].combine_chunks())
+def _score(docs: pa.Table, answers: pa.Table, bits: int, total: int, prior: float) -> pa.Table:
+    tokens = Tokens(docs["text"].combine_chunks(), bits)
     answers = answers.sort_by([("words", "ascending"), ("part", "ascending")])
     order, blobs = answers["words"].to_pylist(), answers["counts"].to_pylist()
-    counts = [np.frombuffer(b"".join(b for b, o in zip(blobs, order) if o == k), np.int64) for k in range(1, ORDER + 1)]
+    counts = [np.concatenate([np.empty(0, np.int64), *[_unpacked(b) for b, o in zip(blobs, order) if o == k]])
+              for k in range(1, ORDER + 1)]
     model = Automaton(tokens, counts, total, prior)
     known = counts[0][model.words]
     return pa.table({"doc_id": docs["doc_id"], "learn": docs["learn"], "n_tokens": tokens.sizes,
@@ -205,7 +230,7 @@ def score_texts(docs: DataFrame, learn: Column, block_bytes: int = BLOCK_BYTES,
     n, v = totals["n"] or 0, totals["v"] or 0
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _score(block, answers, n + v + 1, prior)
+        return _score(block, answers, bits, n + v + 1, prior)
 
     scored = rows.groupBy("block").cogroup(answers.select("block", "words", "part", "counts").groupBy("block")).applyInArrow(score, SCORES)
     base = F.col("log_counts") - F.col("n_tokens") * F.lit(float(np.log10(n + v + 1)))
