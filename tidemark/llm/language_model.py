@@ -33,12 +33,12 @@ SCORES = "doc_id long, learn boolean, n_tokens long, n_known long, log_counts do
 
 
 def _packed(a: np.ndarray, width: int = 8) -> bytes:
-    """The lowest ``width`` bytes of each number, those of equal rank together: sorted or small numbers compress well so."""
-    return a.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    """The lowest ``width`` bytes of each number, compressed with those of equal rank together, as suits sorted or small numbers."""
+    return pa.compress(a.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes(), codec="zstd", asbytes=True)
 
 
 def _unpacked(data: bytes, width: int = 8) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(width, -1)
+    planes = np.frombuffer(pa.input_stream(pa.py_buffer(data), compression="zstd").read(), np.uint8).reshape(width, -1)
     out = np.zeros((planes.shape[1], 8), np.uint8)
     out[:, :width] = planes.T
     return out.view(np.int64).ravel()
