@@ -22,13 +22,17 @@ from tidemark.operators.events import select_creations
 from tidemark.operators.series import count_by, next_week, with_growth
 from tidemark.sources.archives import EVENT_SCHEMA, parse_events
 from tidemark.sources.snapshots import read_parts, write_parts
+from tidemark.streaming.state import start_with_few_partitions
 
 TOTALS_SCHEMA = "period_start DATE, event_count BIGINT"
 HEADLINE_SCHEMA = "period_start DATE, event_count BIGINT, count_label STRING"
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw lines of text files arriving in ``folder`` (column ``line``), oldest files first."""
+    """Raw lines of text files arriving in ``folder`` (column ``line``), oldest files first.
+
+    A batch has a fixed cost, so many small files want a higher ``files_per_batch``.
+    """
     return (spark.readStream.format("text").option("maxFilesPerTrigger", files_per_batch).load(folder)
             .select(F.col("value").alias("line")))
 
@@ -103,7 +107,7 @@ def start_daily_counts(spark: SparkSession, lines: DataFrame, totals_table: str,
     writer = (creation_day_counts(lines).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(write_batch))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_with_few_partitions(spark, writer)
 
 
 def daily_growth_with_stream(spark: SparkSession, history: DataFrame, totals_table: str) -> DataFrame:
