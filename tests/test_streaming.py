@@ -142,3 +142,18 @@ def test_streamed_archives_without_lines_are_recorded(spark, scratch_dir):
     start_landing(spark, folder, lroot, led, "http://h/", ckpt).awaitTermination()
     assert {r.url for r in read_ledger(spark, led).collect()} == {f"http://h/2019-02-01-{h}.json.gz" for h in (3, 4)}
     assert {r.source_file for r in landed_archives(spark, lroot).collect()} == {"2019-02-01-3.json", "2019-02-01-4.json"}
+
+
+def test_counts_keep_their_state_in_few_partitions(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "in")
+    _write_chunks(folder, _lines(), 1000)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        for name, start in (("totals", daily_counts.start_daily_counts), ("closed", watermarked.start_closed_day_counts)):
+            checkpoint = os.path.join(scratch_dir, f"{name}-checkpoint")
+            start(spark, daily_counts.stream_lines(spark, folder), os.path.join(scratch_dir, name), checkpoint).awaitTermination()
+            assert len([p for p in os.listdir(os.path.join(checkpoint, "state", "0")) if p.isdigit()]) == 8
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
