@@ -117,6 +117,17 @@ class Automaton:
     def __init__(self, tokens: Tokens, counts: list[np.ndarray], total: int, prior: float):
         """``counts`` has, per order, the count of each distinct n-gram of ``tokens`` by ascending hash."""
         self.tokens = tokens
+        arcs, weights, leads_to = self._read(counts, total, prior)
+        order = np.argsort(arcs)
+        self.arcs = np.append(arcs[order], np.iinfo(np.int64).max)
+        self.weights, self.leads_to = weights[order], leads_to[order]
+
+    def _read(self, counts: list[np.ndarray], total: int, prior: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Set all but the arcs, and return these in no order: what they read, weigh and lead to.
+
+        What an order of n-grams leaves behind is freed before the next, and all of it before arcs are sorted.
+        """
+        tokens = self.tokens
         fail, backoff, arcs, weights, leads_to = [np.zeros(1, np.int64)], [np.zeros(1)], [], [], []
         states = 1
         for k, ((ends, keys), n) in enumerate(zip(tokens.grams(), counts), 1):
@@ -144,11 +155,9 @@ class Automaton:
             else:
                 leads_to.append(here[seen])
             before, before_n, before_p, state = gram, n, p, here
+            del ends, keys, first, inverse, last, seen, shorter_state
         self.fail, self.backoff = np.concatenate(fail), np.concatenate(backoff)
-        arcs = np.concatenate(arcs)
-        order = np.argsort(arcs)
-        self.arcs = np.append(arcs[order], np.iinfo(np.int64).max)
-        self.weights, self.leads_to = np.concatenate(weights)[order], np.concatenate(leads_to)[order]
+        return np.concatenate(arcs), np.concatenate(weights), np.concatenate(leads_to)
 
     def step(self, state: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The next state and the weight of reading one word, for many readers at once."""
@@ -193,12 +202,17 @@ class Automaton:
         return np.bincount(text, total, len(sizes))
 
 
-def _score(docs: pa.Table, answers: pa.Table, bits: int, total: int, prior: float) -> pa.Table:
-    tokens = Tokens(docs["text"].combine_chunks(), bits)
+def _counts(answers: pa.Table) -> list[np.ndarray]:
+    """Per order, the counts of a block's distinct n-grams by ascending hash."""
     answers = answers.sort_by([("words", "ascending"), ("part", "ascending")])
     order, blobs = answers["words"].to_pylist(), answers["counts"].to_pylist()
-    counts = [np.concatenate([np.empty(0, np.int64), *[_unpacked(b) for b, o in zip(blobs, order) if o == k]])
-              for k in range(1, ORDER + 1)]
+    return [np.concatenate([np.empty(0, np.int64), *[_unpacked(b) for b, o in zip(blobs, order) if o == k]])
+            for k in range(1, ORDER + 1)]
+
+
+def _score(docs: pa.Table, answers: pa.Table, bits: int, total: int, prior: float) -> pa.Table:
+    tokens = Tokens(docs["text"].combine_chunks(), bits)
+    counts = _counts(answers)
     model = Automaton(tokens, counts, total, prior)
     known = counts[0][model.words]
     return pa.table({"doc_id": docs["doc_id"], "learn": docs["learn"], "n_tokens": tokens.sizes,
