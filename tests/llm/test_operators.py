@@ -1,6 +1,7 @@
 """Each corpus operator against a brute-force version or an exact round trip, with odd rows."""
 
 import os
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -300,3 +301,15 @@ def test_language_model_matches_plain_recursion_and_sums_to_one(spark):
         assert row["base_score"] == pytest.approx(sum(np.log10((counts.get(w, 0) + 1) / (n + v + 1)) for w in text))
         assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(text), sum(w in counts for w in text), n)
     assert len(rows) == len(texts)
+
+
+def test_idle_workers_let_go_of_the_tokenizer(monkeypatch):
+    monkeypatch.setattr(packing, "IDLE_SECONDS", 0.5)
+    with packing._tokenizer(TOKENIZER) as first:
+        assert b"".join(first.encode(["a b"]))
+    with packing._tokenizer(TOKENIZER) as second:
+        assert second is first
+        time.sleep(0.8)
+        assert TOKENIZER in packing._tokenizers
+    time.sleep(0.8)
+    assert TOKENIZER not in packing._tokenizers

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 ID_BYTES = 4
 CACHED_WORDS = 1 << 20
+IDLE_SECONDS = 5.0
 _PROBES = ["a b", "a  b", "One, two\n\nthree.", "it's 12 o'clock", "x\ny z"]
 
 
@@ -60,13 +63,25 @@ class WordwiseTokenizer:
 
 
 _tokenizers: dict[str, WordwiseTokenizer] = {}
+_releases: dict[str, Timer] = {}
 
 
-def _tokenizer(path: str) -> WordwiseTokenizer:
-    """One tokenizer for all tasks of a Python worker."""
-    if path not in _tokenizers:
-        _tokenizers[path] = WordwiseTokenizer(path)
-    return _tokenizers[path]
+@contextmanager
+def _tokenizer(path: str) -> Iterator[WordwiseTokenizer]:
+    """One tokenizer for all tasks of a Python worker.
+
+    With its words it takes some hundred MB, and the worker lives on for other steps. So it is
+    let go once no task has used it for IDLE_SECONDS.
+    """
+    if path in _releases:
+        _releases.pop(path).cancel()
+    tokenizer = _tokenizers[path] = _tokenizers.get(path) or WordwiseTokenizer(path)
+    try:
+        yield tokenizer
+    finally:
+        release = _releases[path] = Timer(IDLE_SECONDS, _tokenizers.pop, (path, None))
+        release.daemon = True
+        release.start()
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window: int = 2048) -> DataFrame:
@@ -80,19 +95,19 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window: int
     step, end = window * ID_BYTES, np.array([end_id], "<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(tokenizer_path)
-        for batch in batches:
-            rows: list[tuple] = []
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for doc_id, ids in zip(batch.column(0).to_pylist(), tokenizer.encode(texts)):
-                ids += end
-                total = len(ids) // ID_BYTES
-                rows += [(doc_id, at // ID_BYTES, min(window, total - at // ID_BYTES), total, ids[at:at + step])
-                         for at in range(0, len(ids), step)]
-            if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, kind) for c, kind in zip(zip(*rows), [pa.int64()] * 4 + [pa.binary()])],
-                    ["doc_id", "start", "length", "doc_tokens", "ids"])
+        with _tokenizer(tokenizer_path) as tokenizer:
+            for batch in batches:
+                rows: list[tuple] = []
+                texts = [t or "" for t in batch.column(1).to_pylist()]
+                for doc_id, ids in zip(batch.column(0).to_pylist(), tokenizer.encode(texts)):
+                    ids += end
+                    total = len(ids) // ID_BYTES
+                    rows += [(doc_id, at // ID_BYTES, min(window, total - at // ID_BYTES), total, ids[at:at + step])
+                             for at in range(0, len(ids), step)]
+                if rows:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c, kind) for c, kind in zip(zip(*rows), [pa.int64()] * 4 + [pa.binary()])],
+                        ["doc_id", "start", "length", "doc_tokens", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(pieces, PIECES)
 
